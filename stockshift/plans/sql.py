@@ -58,7 +58,7 @@ classified AS (
               THEN CAST(trunc(7 * avg_daily_sales - current_stock) AS BIGINT) ELSE 0 END AS needed_units
   FROM cover)"""
 
-CLASSIFIED_CTES = "WITH " + ",".join([DAILY_SALES_CTE, ITEMS_CTE, COVER_CTE])
+CLASSIFIED_CTES = "WITH RECURSIVE " + ",".join([DAILY_SALES_CTE, ITEMS_CTE, COVER_CTE])
 
 
 def with_classified(body: str) -> str:
