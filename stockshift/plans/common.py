@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockshift.operators import analysis, planning
 from stockshift.operators.lanes import lane_groups
-from stockshift.session import output_path
+from stockshift.session import cut_lineage, output_path
 from stockshift.sources.tables import Tables, write_table
 
 
@@ -31,8 +31,13 @@ def classified(t: Tables, min_days: float = analysis.MIN_DAYS, max_days: float =
     return analysis.analyze(t.inventory, t.sales, min_days, max_days)
 
 
-def gaps(t: Tables) -> tuple[DataFrame, DataFrame]:
-    c = classified(t)
+def classified_once(t: Tables) -> DataFrame:
+    """The classified items, checkpointed: one pass over the sales however many plans read them."""
+    return cut_lineage(classified(t))
+
+
+def gaps(t: Tables, c: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    c = classified_once(t) if c is None else c
     return analysis.excess_inventory(c), analysis.needed_inventory(c)
 
 
@@ -47,9 +52,10 @@ def repaired_requests(t: Tables) -> DataFrame:
     return planning.repair_plan(t.requests, excess, needed)
 
 
-def all_priced_plans(t: Tables) -> DataFrame:
-    excess, needed = gaps(t)
+def all_priced_plans(t: Tables, c: DataFrame | None = None) -> DataFrame:
+    """The greedy plan and every repaired proposal, priced and checkpointed."""
+    excess, needed = gaps(t, c)
     lanes = t.lanes
     plan = planning.greedy_plan(excess, needed, lanes, groups=lane_groups(lanes))
     repaired = planning.repair_plan(t.requests, excess, needed)
-    return planning.priced_plans(plan, repaired, lanes)
+    return cut_lineage(planning.priced_plans(plan, repaired, lanes))
