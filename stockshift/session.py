@@ -69,7 +69,11 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
+    checkpoint_dir(spark)
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    ).rstrip("/")
     root = f"{base}/stockshift-output"
     spark.conf.set(OUTPUT_DIR_KEY, root)
     return root
