@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockshift.operators import analysis, planning
+from stockshift.operators import analysis, genetic, planning
 from stockshift.operators.lanes import lane_groups
 from stockshift.plans.common import all_priced_plans, gaps, greedy, load, publish, repaired_requests
 from stockshift.plans.sql import CLASSIFIED_CTES
@@ -284,3 +284,20 @@ def top_transfers_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_transfers_by_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = greedy(load(spark, tables_dir))
     return analysis.top_k(plan, [F.col("transport_cost").desc(), F.col("product_id"), F.col("seq")], 5)
+
+
+# --- evolutionary search -------------------------------------------------------
+
+
+def genetic_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded evolutionary search per product for a feasible low-cost plan, priced like proposals."""
+    t = load(spark, tables_dir)
+    excess, needed = gaps(t)
+    return genetic.genetic_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes))
+
+
+def genetic_fitness_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best and mean fitness per generation and product of the evolutionary search."""
+    t = load(spark, tables_dir)
+    excess, needed = gaps(t)
+    return genetic.genetic_history(excess, needed, t.lanes, groups=lane_groups(t.lanes))
