@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockshift.operators import analysis, planning
 from stockshift.operators.lanes import lane_groups
-from stockshift.session import cut_lineage, output_path
+from stockshift.session import cut_lineage, output_path, ship_package
 from stockshift.sources.tables import Tables, write_table
 
 
 def load(spark: SparkSession, tables_dir: str) -> Tables:
+    """The folder's input tables; also ships this package to the Python workers once."""
+    ship_package(spark)
     return Tables(spark, tables_dir)
 
 

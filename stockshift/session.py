@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,3 +108,35 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``stockshift`` importable in the Python workers of this application.
+
+    Grouped pandas kernels are pickled by reference, so workers import this
+    package. When the output root is on a local filesystem (local runs), the
+    package is zipped there once per application and added with
+    ``addPyFile``; on a cluster the package is expected to be installed on the
+    executors or passed with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    target = local_path(output_path(spark, "_packages", app))
+    if target is None:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "stockshift.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
