@@ -11,26 +11,34 @@ import pandas as pd
 
 GREEDY_OUT = [
     "product_id",
-    "candidate_rank",
     "from_store_id",
     "to_store_id",
-    "units",
+    "excess_units",
+    "needed_units",
     "distance_km",
     "unit_cost",
+    "units",
 ]
 
+# The greedy order: largest need first, then receiver id, nearest donor (unknown
+# distance last), largest excess, donor id.
+GREEDY_ORDER = ["needed_units", "to_store_id", "distance_km", "excess_units", "from_store_id"]
+GREEDY_ASCENDING = [False, True, True, False, True]
+
 
 def greedy_scan(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walks candidates by rank, shipping min(remaining need, remaining excess).
+    """Walks one group's candidates in the greedy order, shipping min(remaining need, remaining excess).
 
-    Candidates arrive for one product (and one lane-connected store group), so
-    the rows of a receiver are contiguous in rank order. Each receiver's donors
-    are handled in one vectorised step: the first donors in order fill the need
-    from their remaining excess, the one that crosses the need ships the rest.
+    Candidates arrive for one product and one lane-connected store group, so
+    after sorting, the rows of a receiver are contiguous. Each receiver's
+    donors are handled in one vectorised step: the first donors in order fill
+    the need from their remaining excess, the one that crosses the need ships
+    the rest.
     """
     if pdf.empty:
         return pdf.assign(units=pd.Series(dtype="int64"))[GREEDY_OUT]
-    pdf = pdf.sort_values("candidate_rank", kind="stable").reset_index(drop=True)
+    pdf = pdf.sort_values(GREEDY_ORDER, ascending=GREEDY_ASCENDING, na_position="last", kind="stable")
+    pdf = pdf.reset_index(drop=True)
     receivers = pdf["to_store_id"].to_numpy()
     donor_codes, donor_ids = pd.factorize(pdf["from_store_id"].to_numpy())
     remaining = np.zeros(len(donor_ids), dtype=np.int64)
@@ -47,8 +55,7 @@ def greedy_scan(pdf: pd.DataFrame) -> pd.DataFrame:
         shipped[s:e] = units
         remaining[codes] -= units
     out = pdf.assign(units=shipped)
-    out = out[out["units"] > 0]
-    return out[GREEDY_OUT]
+    return out[out["units"] > 0][GREEDY_OUT]
 
 
 REPAIR_OUT = ["request_id", "plan_name", "product_id", "seq", "from_store_id", "to_store_id", "units"]

@@ -181,35 +181,37 @@ def uncovered_stores(excess: DataFrame, needed: DataFrame, lanes: DataFrame) ->
 def lane_groups(lanes: DataFrame, max_iterations: int = 64) -> DataFrame:
     """Connected groups of stores linked by any lane: ``store_id -> group_id`` (the smallest id).
 
-    Min-label propagation over the undirected lane graph. Lanes never join
-    stores of different regions, so each region converges in a couple of
-    iterations; the labels are checkpointed every iteration so a lost executor
-    never replays the loop. Transfers can only happen inside a group, which
-    lets planning split a product's work by group.
+    Min-label propagation over the undirected lane graph. The first round is a
+    plain aggregate (each store takes the smallest id among itself and its
+    neighbours); later rounds join the labels back through the edges until no
+    label changes. Lanes never join stores of different regions and a region's
+    lanes nearly form a clique, so this settles after one checking round. The
+    labels are checkpointed every round, so a lost executor never replays the
+    loop. Transfers only happen inside a group, which lets planning split a
+    product's work by group.
     """
     edges = (
         lanes.select(F.col("from_store_id").alias("src"), F.col("to_store_id").alias("dst"))
         .filter(F.col("src") != F.col("dst"))
     )
     edges = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = cut_lineage(edges)
-    labels = cut_lineage(
-        _lane_ids(lanes).select(F.col("store_id"), F.col("store_id").alias("group_id"))
-    )
+    own = _lane_ids(lanes).select(F.col("store_id"), F.col("store_id").alias("group_id"))
+    first = edges.groupBy(F.col("src").alias("store_id")).agg(F.min("dst").alias("group_id"))
+    labels = cut_lineage(own.union(first).groupBy("store_id").agg(F.min("group_id").alias("group_id")))
     for _ in range(max_iterations):
         proposed = (
-            edges.join(labels.withColumnRenamed("store_id", "src"), "src")
-            .groupBy(F.col("dst").alias("store_id"))
+            edges.join(labels.withColumnRenamed("store_id", "dst"), "dst")
+            .groupBy(F.col("src").alias("store_id"))
             .agg(F.min("group_id").alias("proposed"))
         )
-        updated = labels.join(proposed, "store_id", "left").select(
-            "store_id",
-            F.least("group_id", F.coalesce("proposed", "group_id")).alias("group_id"),
-            (F.coalesce("proposed", "group_id") < F.col("group_id")).alias("changed"),
+        updated = cut_lineage(
+            labels.join(proposed, "store_id", "left").select(
+                "store_id",
+                F.least("group_id", F.coalesce("proposed", "group_id")).alias("group_id"),
+                (F.coalesce("proposed", "group_id") < F.col("group_id")).alias("changed"),
+            )
         )
-        updated = cut_lineage(updated)
-        changed = updated.filter("changed").limit(1).count()
         labels = updated.select("store_id", "group_id")
-        if changed == 0:
+        if updated.filter("changed").isEmpty():
             break
     return labels

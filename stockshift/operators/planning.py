@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockshift.functions.columns import FALLBACK_UNIT_PRICE, fallback_unit_price, nan_to_null
+from stockshift.functions.columns import FALLBACK_UNIT_PRICE, fallback_unit_price
 from stockshift.operators import kernels
 from stockshift.operators.lanes import LANE_KEY, clean_lanes, lane_groups
 
@@ -80,9 +80,7 @@ def _rank_candidates(pairs: DataFrame) -> DataFrame:
     receivers ahead of its receiver (a running sum over the product's
     receivers, one row each) plus its position among its receiver's donors.
     """
-    within = Window.partitionBy("product_id", "to_store_id").orderBy(
-        F.col("distance_km").asc_nulls_last(), F.col("excess_units").desc(), F.col("from_store_id").asc()
-    )
+    within = Window.partitionBy("product_id", "to_store_id").orderBy(*greedy_order()[2:])
     ranked = pairs.withColumn("_within", F.row_number().over(within))
     per_receiver = ranked.groupBy("product_id", "to_store_id", "needed_units").agg(
         F.count(F.lit(1)).alias("_n")
@@ -121,16 +119,28 @@ def transfer_candidates(
 _GREEDY_SCHEMA = T.StructType(
     [
         T.StructField("product_id", T.LongType()),
-        T.StructField("candidate_rank", T.LongType()),
         T.StructField("from_store_id", T.LongType()),
         T.StructField("to_store_id", T.LongType()),
-        T.StructField("units", T.LongType()),
+        T.StructField("excess_units", T.LongType()),
+        T.StructField("needed_units", T.LongType()),
         T.StructField("distance_km", T.DoubleType()),
         T.StructField("unit_cost", T.DoubleType()),
+        T.StructField("units", T.LongType()),
     ]
 )
 
 
+def greedy_order() -> list:
+    """Need descending, receiver id, distance (unknown last), excess descending, donor id."""
+    return [
+        F.col("needed_units").desc(),
+        F.col("to_store_id").asc(),
+        F.col("distance_km").asc_nulls_last(),
+        F.col("excess_units").desc(),
+        F.col("from_store_id").asc(),
+    ]
+
+
 def _with_groups(df: DataFrame, groups: DataFrame, store_col: str) -> DataFrame:
     g = groups.select(F.col("store_id").alias(store_col), "group_id")
     return df.join(g, store_col, "left").withColumn(
@@ -147,19 +157,20 @@ def greedy_plan(
 ) -> DataFrame:
     """Greedy plan: largest needs first, nearest donors first, partial fills allowed.
 
-    Each candidate in rank order ships min(remaining need, remaining excess).
-    The scan runs per (product, lane group) in a grouped pandas kernel; ``seq``
-    is then the shipment's position within its product. ``groups`` maps stores
-    to lane groups (``lane_groups(lanes)`` when not given).
+    Each candidate in the greedy order ships min(remaining need, remaining
+    excess). The walk runs per (product, lane group) in a grouped kernel, which
+    sorts its own group; ``seq`` is then the shipment's position in the same
+    order within its product (a window over shipments, at most donors plus
+    receivers per product). ``groups`` maps stores to lane groups
+    (``lane_groups(lanes)`` when not given).
     """
-    cands = transfer_candidates(excess, needed, lanes, max_distance_km)
+    pairs = _candidate_pairs(excess, needed, usable_lanes(lanes, max_distance_km))
     if groups is None:
         groups = lane_groups(lanes)
-    grouped = _with_groups(cands, groups, "from_store_id")
+    grouped = _with_groups(pairs, groups, "from_store_id")
     shipments = grouped.select(
         "product_id",
         "group_id",
-        "candidate_rank",
         "from_store_id",
         "to_store_id",
         "excess_units",
@@ -167,14 +178,14 @@ def greedy_plan(
         "distance_km",
         "unit_cost",
     ).groupBy("product_id", "group_id").applyInPandas(kernels.greedy_scan, _GREEDY_SCHEMA)
-    seq = Window.partitionBy("product_id").orderBy("candidate_rank")
+    seq = Window.partitionBy("product_id").orderBy(*greedy_order())
     return shipments.select(
         "product_id",
         F.row_number().over(seq).cast("long").alias("seq"),
         "from_store_id",
         "to_store_id",
         "units",
-        "distance_km",
+        F.coalesce("distance_km", F.lit(0.0)).alias("distance_km"),
         (F.col("unit_cost") * F.col("units")).alias("transport_cost"),
     )
 

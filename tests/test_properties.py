@@ -143,7 +143,6 @@ def test_greedy_kernel_handles_exhausted_donors():
     pdf = pd.DataFrame(
         {
             "product_id": [1, 1, 1],
-            "candidate_rank": [1, 2, 3],
             "from_store_id": [10, 10, 11],
             "to_store_id": [1, 2, 2],
             "excess_units": [5, 5, 4],
@@ -153,4 +152,5 @@ def test_greedy_kernel_handles_exhausted_donors():
         }
     )
     out = kernels.greedy_scan(pdf)
-    assert list(zip(out.from_store_id, out.to_store_id, out.units)) == [(10, 1, 5), (11, 2, 4)]
+    # Store 2 needs more, so it is served first and drains donor 10.
+    assert list(zip(out.from_store_id, out.to_store_id, out.units)) == [(10, 2, 5), (11, 2, 1)]
