@@ -12,13 +12,16 @@ from stockshift.session import output_path
 from stockshift.sources.matrix import read_lane_matrices, write_matrix
 
 PAIRS_CTE = """
-WITH pairs AS (
+WITH hav AS (
   SELECT f.store_id AS from_store_id, t.store_id AS to_store_id, f.city AS from_city, t.city AS to_city,
-         CASE WHEN f.store_id = t.store_id THEN 0.0 ELSE 2 * 6371 * asin(sqrt(least(1.0,
-           pow(sin(radians(t.latitude - f.latitude) / 2), 2)
-           + cos(radians(f.latitude)) * cos(radians(t.latitude)) * pow(sin(radians(t.longitude - f.longitude) / 2), 2))))
-         END AS distance_km
-  FROM stores f CROSS JOIN stores t)"""
+         pow(sin(radians(t.latitude - f.latitude) / 2), 2)
+           + cos(radians(f.latitude)) * cos(radians(t.latitude)) * pow(sin(radians(t.longitude - f.longitude) / 2), 2) AS a
+  FROM stores f CROSS JOIN stores t),
+pairs AS (
+  SELECT from_store_id, to_store_id, from_city, to_city,
+         CASE WHEN from_store_id = to_store_id THEN 0.0
+              ELSE 2 * 6371 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END)) END AS distance_km
+  FROM hav)"""
 
 STORE_DISTANCES_SQL = PAIRS_CTE + "\nSELECT from_store_id, to_store_id, distance_km FROM pairs"
 

@@ -133,3 +133,40 @@ def test_incremental_merge_ignores_batching_and_replay(spark, tmp_path):
     for table in (monthly, daily, again):
         assert sorted(table.select(*expect[0].__fields__).collect()) == expect
     assert {r.quantity for r in daily.filter(F.col("date") == dt.date(2024, 1, 1)).collect()} == {6.0}
+
+
+def _feed(spark, rows):
+    return spark.createDataFrame(
+        rows,
+        "date date, store_id long, product_id long, quantity double, revenue double, cost double, recorded_at timestamp",
+    )
+
+
+def test_sales_stream_resumes_after_restart_without_double_counting(spark, tmp_path):
+    from stockshift.streaming.sales_stream import daily_sales_stream, stock_cover_stream
+
+    t = dt.datetime(2024, 1, 2)
+    first = [
+        (dt.date(2024, 1, 1), 1, 1, 5.0, 1.0, 1.0, t),
+        (dt.date(2024, 1, 1), 1, 1, 5.0, 1.0, 1.0, t),
+        (dt.date(2024, 1, 2), 1, 1, 3.0, 1.0, 1.0, t + dt.timedelta(days=1)),
+    ]
+    second = [
+        (dt.date(2024, 1, 1), 1, 1, 9.0, None, 1.0, t + dt.timedelta(days=30)),
+        (dt.date(2024, 1, 3), 2, 1, float("nan"), 1.0, None, t + dt.timedelta(days=2)),
+    ]
+    feed_dir = str(tmp_path / "feed")
+    _feed(spark, first).coalesce(1).write.mode("append").parquet(feed_dir)
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    daily_sales_stream(spark, feed_dir, table, ckpt)
+    _feed(spark, second).coalesce(1).write.mode("append").parquet(feed_dir)
+    out = {(r.date.day, r.store_id): r for r in daily_sales_stream(spark, feed_dir, table, ckpt).collect()}
+    assert (out[(1, 1)].quantity, out[(1, 1)].revenue, out[(1, 1)].lines) == (9.0, 0.0, 3)
+    assert (out[(2, 1)].quantity, out[(2, 1)].lines) == (3.0, 1)
+    assert (out[(3, 2)].quantity, out[(3, 2)].cost) == (0.0, 0.0)
+    again = daily_sales_stream(spark, feed_dir, table, ckpt)
+    assert sorted(again.collect()) == sorted(out.values())
+    items = spark.createDataFrame([(1, 1, 24.0), (3, 1, 5.0)], "store_id long, product_id long, current_stock double")
+    cover = {r.store_id: r for r in stock_cover_stream(spark, feed_dir, items, str(tmp_path / "c"), str(tmp_path / "cc")).collect()}
+    assert (cover[1].quantity_sum, cover[1].quantity_count, cover[1].avg_daily_sales) == (12.0, 2, 6.0)
+    assert cover[1].days_since_last_sale == 1 and cover[3].avg_daily_sales == 0.01
