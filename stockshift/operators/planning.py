@@ -335,3 +335,35 @@ def name_plan(plan: DataFrame, stores: DataFrame, products: DataFrame) -> DataFr
         )
         .join(pnames, "product_id", "left")
     )
+
+
+def plan_by_group(plan: DataFrame, needed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per lane-connected store group: stores, receivers, need, shipped units, unmet need, transfers and cost.
+
+    A store with no lane forms a group of its own. Everything is an aggregate
+    keyed by group; the group map has one row per store.
+    """
+    members = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("stores"))
+    need = _with_groups(
+        needed.filter(F.col("needed_units") > 0).select(F.col("store_id").alias("to_store_id"), "needed_units"),
+        groups,
+        "to_store_id",
+    ).groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("receivers"), F.sum("needed_units").cast("long").alias("needed_units")
+    )
+    shipped = _with_groups(plan, groups, "to_store_id").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.sum("units").cast("long").alias("shipped_units"),
+        F.sum("transport_cost").alias("total_cost"),
+    )
+    out = need.join(shipped, "group_id", "full_outer").join(members, "group_id", "left")
+    return out.select(
+        "group_id",
+        F.coalesce("stores", F.lit(1)).cast("long").alias("stores"),
+        F.coalesce("receivers", F.lit(0)).cast("long").alias("receivers"),
+        F.coalesce("needed_units", F.lit(0)).cast("long").alias("needed_units"),
+        F.coalesce("shipped_units", F.lit(0)).cast("long").alias("shipped_units"),
+        (F.coalesce("needed_units", F.lit(0)) - F.coalesce("shipped_units", F.lit(0))).cast("long").alias("unmet_units"),
+        F.coalesce("transfers", F.lit(0)).cast("long").alias("transfers"),
+        F.coalesce("total_cost", F.lit(0.0)).alias("total_cost"),
+    )

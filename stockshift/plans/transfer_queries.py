@@ -9,6 +9,7 @@ from stockshift.operators import analysis, genetic, planning
 from stockshift.operators.lanes import lane_groups
 from stockshift.plans.common import all_priced_plans, gaps, greedy, load, publish, repaired_requests
 from stockshift.plans.sql import CLASSIFIED_CTES
+from stockshift.session import cut_lineage
 
 # Lanes once per pair with NaN as null, usable lanes, donors and receivers.
 LANE_CTES = """,
@@ -301,3 +302,17 @@ def genetic_fitness_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load(spark, tables_dir)
     excess, needed = gaps(t)
     return genetic.genetic_history(excess, needed, t.lanes, groups=lane_groups(t.lanes))
+
+
+def plan_region_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greedy plan per lane-connected store group: need, units shipped, unmet need and cost.
+
+    Lanes only join stores of one region, so the groups are the regions as the
+    lanes table sees them; the report shows where rebalancing helps and where
+    need stays unmet.
+    """
+    t = load(spark, tables_dir)
+    excess, needed = gaps(t)
+    groups = cut_lineage(lane_groups(t.lanes))
+    plan = planning.greedy_plan(excess, needed, t.lanes, groups=groups)
+    return planning.plan_by_group(plan, needed, groups)

@@ -241,3 +241,18 @@ def test_latest_correction_wins_and_nan_counts_as_zero(spark):
     daily = {r.date.day: r for r in analysis.daily_sales(sales).collect()}
     assert (daily[1].quantity, daily[1].revenue) == (7.0, 0.0)
     assert daily[2].quantity == 0.0
+
+
+def test_plan_breakdown_by_lane_group(spark):
+    # Two regions: stores 1-3 linked by lanes, stores 7-8 linked by lanes, store 9 with no lane.
+    excess = spark.createDataFrame([(1, 1, 10), (7, 1, 2)], EXCESS)
+    needed = spark.createDataFrame([(2, 1, 4), (3, 1, 9), (8, 1, 5), (9, 1, 3)], NEEDED)
+    rows = [(a, b, 1.0, 10.0) for a in (1, 2, 3) for b in (1, 2, 3) if a != b]
+    rows += [(7, 8, 1.0, 10.0), (8, 7, 1.0, 10.0)]
+    lane = spark.createDataFrame(rows, LANES)
+    groups = lanes.lane_groups(lane)
+    plan = planning.greedy_plan(excess, needed, lane, groups=groups)
+    got = {r.group_id: r for r in planning.plan_by_group(plan, needed, groups).collect()}
+    assert (got[1].stores, got[1].needed_units, got[1].shipped_units, got[1].unmet_units) == (3, 13, 10, 3)
+    assert (got[7].stores, got[7].shipped_units, got[7].unmet_units, got[7].total_cost) == (2, 2, 3, 20.0)
+    assert (got[9].stores, got[9].receivers, got[9].shipped_units, got[9].unmet_units) == (1, 1, 0, 3)
