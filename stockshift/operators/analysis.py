@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from stockshift.functions.columns import as_id, nan_to_zero, trunc_long
+from stockshift.session import cut_lineage
 
 PAIR = ["store_id", "product_id"]
 DAY_KEY = ["date", "store_id", "product_id"]
@@ -159,19 +160,64 @@ def stock_cover(items: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> float | None:
+    """The exact median of a numeric column (mean of the two middle values for an even count).
+
+    No task ever holds the whole column. One pass counts the values and finds
+    an approximate bracket around the middle ranks; a second pass counts the
+    values below the bracket as one row and the values inside it (about
+    6 n / accuracy rows, ties collapsed to one row per value), and ranks those
+    rows in one small window. If the bracket misses the middle ranks it is
+    widened and the second pass repeated. The column is checkpointed first so
+    the passes read it, not its lineage. Returns None when there are no values.
+    """
+    values = cut_lineage(df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull()))
+    margin = 3.0 / accuracy
+    while True:
+        lo_p, hi_p = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
+        head = values.agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("v", [lo_p, hi_p], accuracy).alias("b")
+        ).first()
+        n = head["n"]
+        if n == 0:
+            return None
+        k1, k2 = (n - 1) // 2, n // 2
+        lo = head["b"][0] if lo_p > 0.0 else None
+        hi = head["b"][1] if hi_p < 1.0 else None
+        window = values if hi is None else values.filter(F.col("v") <= hi)
+        # Values below the bracket collapse into one row with a null key, ranked first.
+        key = F.col("v") if lo is None else F.when(F.col("v") >= lo, F.col("v"))
+        counts = window.groupBy(key.alias("k")).agg(F.count(F.lit(1)).alias("c"))
+        upto = F.sum("c").over(Window.orderBy(F.col("k").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))
+        ranked = counts.select("k", upto.alias("upto"))
+        # ``upto`` counts the values <= k; the value at 0-based rank r is the first k with upto > r.
+        picks = ranked.agg(
+            F.min(F.when(F.col("upto") > k1, F.col("k"))).alias("a"),
+            F.min(F.when(F.col("upto") > k2, F.col("k"))).alias("b"),
+            F.coalesce(F.max(F.when(F.col("k").isNull(), F.col("upto"))), F.lit(0)).alias("below"),
+            F.max("upto").alias("top"),
+        ).first()
+        if picks["below"] <= k1 and picks["top"] > k2 and picks["a"] is not None and picks["b"] is not None:
+            return (picks["a"] + picks["b"]) / 2.0
+        margin *= 4
+
+
 def sales_velocity(cover: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """``Fast`` when an item's rate is at or above the median rate over all items, else ``Slow``.
 
-    The exact median interpolates between the two middle values; Spark's exact
-    percentile keeps one count per distinct rate. ``approximate=True`` uses
-    ``percentile_approx`` instead, which returns an actual rate within
-    ``n / accuracy`` ranks of the middle and bounds memory for very large item counts.
+    The exact median interpolates between the two middle values and is found
+    without gathering the rates in one task (``exact_median``).
+    ``approximate=True`` uses ``percentile_approx`` instead, which returns an
+    actual rate within ``n / accuracy`` ranks of the middle in one pass.
     """
     rates = cover.select(*PAIR, F.col("avg_daily_sales").alias("rate"))
+    if not approximate:
+        rates = cut_lineage(rates)
     if approximate:
         median = rates.agg(F.percentile_approx("rate", 0.5, accuracy).alias("median_rate"))
     else:
-        median = rates.agg(F.percentile("rate", F.lit(0.5)).alias("median_rate"))
+        value = exact_median(rates, "rate")
+        median = cover.sparkSession.createDataFrame([(value,)], "median_rate double")
     return rates.crossJoin(F.broadcast(median)).select(
         *PAIR,
         "rate",

@@ -155,16 +155,21 @@ def missing_lane_pairs(lanes: DataFrame) -> DataFrame:
 
 def lane_statistics(lanes: DataFrame) -> DataFrame:
     """Count, min, max, mean and exact median of known costs; mean and max distance."""
+    from stockshift.operators.analysis import exact_median
+
     clean = clean_lanes(lanes)
-    return clean.agg(
+    median = clean.sparkSession.createDataFrame([(exact_median(clean, "unit_cost"),)], "cost_median double")
+    stats = clean.agg(
         F.count("unit_cost").alias("cost_count"),
         F.min("unit_cost").alias("cost_min"),
         F.max("unit_cost").alias("cost_max"),
         F.avg("unit_cost").alias("cost_mean"),
-        F.percentile("unit_cost", F.lit(0.5)).alias("cost_median"),
         F.avg("distance_km").alias("distance_mean"),
         F.max("distance_km").alias("distance_max"),
     )
+    return stats.crossJoin(median).select(
+        "cost_count", "cost_min", "cost_max", "cost_mean", "cost_median", "distance_mean", "distance_max"
+    )
 
 
 def uncovered_stores(excess: DataFrame, needed: DataFrame, lanes: DataFrame) -> DataFrame:
