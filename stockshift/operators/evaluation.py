@@ -206,38 +206,78 @@ def plan_summary(priced: DataFrame) -> DataFrame:
     )
 
 
+def grouped_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group`` with linear interpolation (position p x (n - 1)).
+
+    Rows are ranked by (group, value) with the distributed ``global_rank``; a
+    group's offset (the rows of earlier groups) turns that into a rank inside
+    the group. Only the rows at the wanted positions are kept and
+    interpolated, so no group's values are gathered in one task. Returns one
+    row per group with columns ``q0, q1, ...`` in the order of ``probs``.
+    """
+    rows = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = global_rank(rows, [F.col("_g").asc(), F.col("_v").asc()], name="_r")
+    sizes = ranked.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.min("_r").alias("_first"))
+    wanted = sizes.select(
+        "_g",
+        "_n",
+        "_first",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_q"), (F.lit(p) * (F.col("_n") - 1)).alias("_pos"))
+                    for i, p in enumerate(probs)
+                ]
+            )
+        ),
+    ).select(
+        "_g",
+        "_q",
+        "_pos",
+        (F.col("_first") + F.floor("_pos")).cast("long").alias("_lo"),
+        (F.col("_first") + F.ceil("_pos")).cast("long").alias("_hi"),
+    )
+    at = ranked.select("_g", "_r", "_v")
+    lo = at.select("_g", F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = at.select("_g", F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
+    picked = wanted.join(lo, ["_g", "_lo"]).join(hi, ["_g", "_hi"]).select(
+        "_g",
+        "_q",
+        (F.col("_vlo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_vhi") - F.col("_vlo"))).alias("_x"),
+    )
+    return picked.groupBy(F.col("_g").alias(group)).pivot("_q", list(range(len(probs)))).agg(F.first("_x")).select(
+        group, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))]
+    )
+
+
 def plan_statistics(priced: DataFrame) -> DataFrame:
     """Per plan: distinct products and stores; min, max, mean of units and cost; exact cost quartiles."""
-    q = F.percentile("transport_cost", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        priced.groupBy("plan_name")
-        .agg(
-            F.count_distinct("product_id").alias("products"),
-            F.count_distinct("from_store_id").alias("origins"),
-            F.count_distinct("to_store_id").alias("destinations"),
-            F.min("units").cast("long").alias("units_min"),
-            F.max("units").cast("long").alias("units_max"),
-            F.avg("units").alias("units_mean"),
-            F.min("transport_cost").alias("cost_min"),
-            F.max("transport_cost").alias("cost_max"),
-            F.avg("transport_cost").alias("cost_mean"),
-            q.alias("_q"),
-        )
-        .select(
-            "plan_name",
-            "products",
-            "origins",
-            "destinations",
-            "units_min",
-            "units_max",
-            "units_mean",
-            "cost_min",
-            "cost_max",
-            "cost_mean",
-            F.col("_q")[0].alias("cost_q1"),
-            F.col("_q")[1].alias("cost_median"),
-            F.col("_q")[2].alias("cost_q3"),
-        )
+    quartiles = grouped_quantiles(priced, "plan_name", "transport_cost", [0.25, 0.5, 0.75])
+    stats = priced.groupBy("plan_name").agg(
+        F.count_distinct("product_id").alias("products"),
+        F.count_distinct("from_store_id").alias("origins"),
+        F.count_distinct("to_store_id").alias("destinations"),
+        F.min("units").cast("long").alias("units_min"),
+        F.max("units").cast("long").alias("units_max"),
+        F.avg("units").alias("units_mean"),
+        F.min("transport_cost").alias("cost_min"),
+        F.max("transport_cost").alias("cost_max"),
+        F.avg("transport_cost").alias("cost_mean"),
+    )
+    return stats.join(quartiles, "plan_name", "left").select(
+        "plan_name",
+        "products",
+        "origins",
+        "destinations",
+        "units_min",
+        "units_max",
+        "units_mean",
+        "cost_min",
+        "cost_max",
+        "cost_mean",
+        F.col("q0").alias("cost_q1"),
+        F.col("q1").alias("cost_median"),
+        F.col("q2").alias("cost_q3"),
     )
 
 
