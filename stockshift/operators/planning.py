@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from stockshift.functions.columns import FALLBACK_UNIT_PRICE, fallback_unit_price
 from stockshift.operators import kernels
-from stockshift.operators.lanes import LANE_KEY, clean_lanes, lane_groups
+from stockshift.operators.lanes import LANE_KEY, clean_lanes, connected_groups, lane_groups
+from stockshift.session import cut_lineage
 
 CANDIDATE_COLUMNS = [
     "product_id",
@@ -278,6 +279,11 @@ def repair_plan(requests: DataFrame, excess: DataFrame, needed: DataFrame) -> Da
     Self-transfers are dropped; units are capped by the donor's remaining
     excess and the receiver's remaining need (unknown or non-positive is 0);
     rows left without units are dropped. Repairing the output again changes nothing.
+
+    Requests of one plan and product interact only through the stores they
+    share, so each plan and product is split into the connected groups of its
+    request graph and every group is walked by its own kernel call; a plan
+    that asks for one product everywhere still spreads over many tasks.
     """
     donor = excess.select(
         F.col("store_id").alias("from_store_id"),
@@ -289,14 +295,22 @@ def repair_plan(requests: DataFrame, excess: DataFrame, needed: DataFrame) -> Da
         "product_id",
         F.greatest(F.col("needed_units"), F.lit(0)).alias("receiver_need"),
     )
+    reqs = cut_lineage(
+        clean_requests(requests).select(
+            "request_id", "plan_name", "product_id", "seq", "from_store_id", "to_store_id", "units"
+        )
+    )
+    keys = ["plan_name", "product_id"]
+    comps = connected_groups(
+        reqs.select(*keys, F.col("from_store_id").alias("src"), F.col("to_store_id").alias("dst")), keys
+    ).select(*keys, F.col("node").alias("from_store_id"), "group_id")
     rows = (
-        clean_requests(requests)
-        .select("request_id", "plan_name", "product_id", "seq", "from_store_id", "to_store_id", "units")
+        reqs.join(comps, [*keys, "from_store_id"])
         .join(donor, ["from_store_id", "product_id"], "left")
         .join(receiver, ["to_store_id", "product_id"], "left")
         .fillna(0, subset=["donor_excess", "receiver_need"])
     )
-    return rows.groupBy("plan_name", "product_id").applyInPandas(
+    return rows.groupBy("plan_name", "product_id", "group_id").applyInPandas(
         kernels.capacity_repair, _REPAIR_SCHEMA
     )
 
