@@ -273,7 +273,14 @@ _REPAIR_SCHEMA = T.StructType(
 )
 
 
-def repair_plan(requests: DataFrame, excess: DataFrame, needed: DataFrame) -> DataFrame:
+# A (plan, product) with more requests than this is split into the connected
+# groups of its request graph before the capacity walk.
+SPLIT_REQUESTS_ABOVE = 50_000
+
+
+def repair_plan(
+    requests: DataFrame, excess: DataFrame, needed: DataFrame, split_above: int = SPLIT_REQUESTS_ABOVE
+) -> DataFrame:
     """Makes each proposed plan feasible, plan by plan and product by product in ``seq`` order.
 
     Self-transfers are dropped; units are capped by the donor's remaining
@@ -281,8 +288,9 @@ def repair_plan(requests: DataFrame, excess: DataFrame, needed: DataFrame) -> Da
     rows left without units are dropped. Repairing the output again changes nothing.
 
     Requests of one plan and product interact only through the stores they
-    share, so each plan and product is split into the connected groups of its
-    request graph and every group is walked by its own kernel call; a plan
+    share. A (plan, product) with more than ``split_above`` requests is split
+    into the connected groups of its request graph (checkpointed label
+    propagation) and every group is walked by its own kernel call, so a plan
     that asks for one product everywhere still spreads over many tasks.
     """
     donor = excess.select(
@@ -295,18 +303,25 @@ def repair_plan(requests: DataFrame, excess: DataFrame, needed: DataFrame) -> Da
         "product_id",
         F.greatest(F.col("needed_units"), F.lit(0)).alias("receiver_need"),
     )
+    keys = ["plan_name", "product_id"]
     reqs = cut_lineage(
         clean_requests(requests).select(
             "request_id", "plan_name", "product_id", "seq", "from_store_id", "to_store_id", "units"
         )
     )
-    keys = ["plan_name", "product_id"]
-    comps = connected_groups(
-        reqs.select(*keys, F.col("from_store_id").alias("src"), F.col("to_store_id").alias("dst")), keys
-    ).select(*keys, F.col("node").alias("from_store_id"), "group_id")
+    hot = reqs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > split_above).select(*keys)
+    if hot.isEmpty():
+        reqs = reqs.withColumn("group_id", F.lit(0).cast("long"))
+    else:
+        hot_reqs = reqs.join(hot, keys, "left_semi")
+        comps = connected_groups(
+            hot_reqs.select(*keys, F.col("from_store_id").alias("src"), F.col("to_store_id").alias("dst")), keys
+        ).select(*keys, F.col("node").alias("from_store_id"), "group_id")
+        reqs = reqs.join(comps, [*keys, "from_store_id"], "left").withColumn(
+            "group_id", F.coalesce("group_id", F.lit(0).cast("long"))
+        )
     rows = (
-        reqs.join(comps, [*keys, "from_store_id"])
-        .join(donor, ["from_store_id", "product_id"], "left")
+        reqs.join(donor, ["from_store_id", "product_id"], "left")
         .join(receiver, ["to_store_id", "product_id"], "left")
         .fillna(0, subset=["donor_excess", "receiver_need"])
     )

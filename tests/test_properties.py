@@ -154,3 +154,18 @@ def test_greedy_kernel_handles_exhausted_donors():
     out = kernels.greedy_scan(pdf)
     # Store 2 needs more, so it is served first and drains donor 10.
     assert list(zip(out.from_store_id, out.to_store_id, out.units)) == [(10, 2, 5), (11, 2, 1)]
+
+
+def test_repair_split_into_request_groups_matches_unsplit(spark):
+    # Two disconnected clusters of requests for one product in one plan, plus a chain linking three stores.
+    reqs = [
+        (1, "p", 1, 1, 2, 1, 5), (2, "p", 2, 3, 2, 1, 5), (3, "p", 3, 3, 4, 1, 9),
+        (4, "p", 1, 7, 8, 1, 4), (5, "p", 2, 7, 9, 1, 4), (6, "p", 1, 5, 5, 1, 3),
+    ]
+    schema = "request_id long, plan_name string, seq long, from_store_id long, to_store_id long, product_id long, units long"
+    r = spark.createDataFrame(reqs, schema).withColumn("requested_at", F.current_timestamp())
+    e = spark.createDataFrame([(1, 1, 4), (3, 1, 8), (7, 1, 6)], EXCESS)
+    n = spark.createDataFrame([(2, 1, 7), (4, 1, 3), (8, 1, 2), (9, 1, 9)], NEEDED)
+    whole = sorted((x.request_id, x.units) for x in planning.repair_plan(r, e, n).collect())
+    split = sorted((x.request_id, x.units) for x in planning.repair_plan(r, e, n, split_above=1).collect())
+    assert whole == split == reference_repair(reqs, [(1, 1, 4), (3, 1, 8), (7, 1, 6)], [(2, 1, 7), (4, 1, 3), (8, 1, 2), (9, 1, 9)])
