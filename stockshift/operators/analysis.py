@@ -35,10 +35,13 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 
     A correction line repeats the key with a later load time and replaces the
     earlier one; on a tie the largest quantity wins. Null or NaN quantity and
-    null revenue or cost count as 0. Written as a max over an ordered struct,
-    so Spark aggregates partially on each task before the shuffle.
+    null revenue or cost count as 0. Written as a max over an ordered struct.
     """
-    latest = sales.groupBy(*DAY_KEY).agg(
+    # Keys are nearly unique (repeats and corrections are rare), so a map-side
+    # partial aggregate saves little; shuffling the lines once by (store,
+    # product) instead lets this aggregate and every later per-pair aggregate
+    # and join reuse that partitioning without another exchange.
+    latest = sales.repartition(*PAIR).groupBy(*DAY_KEY).agg(
         _max_struct(
             F.col("recorded_at"),
             nan_to_zero("quantity").alias("quantity"),
