@@ -104,7 +104,10 @@ def transfer_candidates(
 
     Unknown distance sorts last and is reported as 0.
     """
-    ranked = _rank_candidates(_candidate_pairs(excess, needed, usable_lanes(lanes, max_distance_km)))
+    # The pairs feed both the per-receiver counts and the ranked rows; writing
+    # them once keeps the candidate join from running twice.
+    pairs = cut_lineage(_candidate_pairs(excess, needed, usable_lanes(lanes, max_distance_km)))
+    ranked = _rank_candidates(pairs)
     return ranked.select(
         "product_id",
         "from_store_id",

@@ -91,7 +91,19 @@ TRANSFER_REQUESTS = T.StructType(
     ]
 )
 
-# Schemas of the input tables by name; `read_table` uses them.
+PLAN = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("from_store_id", T.LongType()),
+        T.StructField("to_store_id", T.LongType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("distance_km", T.DoubleType()),
+        T.StructField("transport_cost", T.DoubleType()),
+    ]
+)
+
+# Schemas of the tables `read_table` reads by name: the inputs and a saved plan.
 TABLES = {
     "stores": STORES,
     "products": PRODUCTS,
@@ -101,6 +113,7 @@ TABLES = {
     "demand_signals": DEMAND_SIGNALS,
     "holiday_calendar": HOLIDAY_CALENDAR,
     "transfer_requests": TRANSFER_REQUESTS,
+    "plan": PLAN,
 }
 
 # Columns a table must carry; a missing one fails the run.
@@ -113,23 +126,12 @@ REQUIRED = {
     "demand_signals": ["date", "store_id", "product_id"],
     "holiday_calendar": ["ds", "holiday"],
     "transfer_requests": ["request_id", "plan_name", "from_store_id", "to_store_id", "product_id"],
+    "plan": ["from_store_id", "to_store_id", "product_id", "units"],
 }
 
 # Names under which a stock export may carry its stock column, in order of preference.
 STOCK_COLUMN_ALIASES = ["quantity", "current_stock", "stock_quantity", "inventory_level"]
 
-PLAN = T.StructType(
-    [
-        T.StructField("product_id", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("from_store_id", T.LongType()),
-        T.StructField("to_store_id", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("distance_km", T.DoubleType()),
-        T.StructField("transport_cost", T.DoubleType()),
-    ]
-)
-
 PRICED_PLANS = T.StructType(
     [
         T.StructField("plan_name", T.StringType()),

@@ -170,3 +170,16 @@ def test_sales_stream_resumes_after_restart_without_double_counting(spark, tmp_p
     cover = {r.store_id: r for r in stock_cover_stream(spark, feed_dir, items, str(tmp_path / "c"), str(tmp_path / "cc")).collect()}
     assert (cover[1].quantity_sum, cover[1].quantity_count, cover[1].avg_daily_sales) == (12.0, 2, 6.0)
     assert cover[1].days_since_last_sale == 1 and cover[3].avg_daily_sales == 0.01
+
+
+def test_saved_plan_round_trip_through_csv(spark, tmp_path):
+    from stockshift.operators import planning
+
+    plan = spark.createDataFrame(
+        [(5, 1, 1, 3, 12, 25.0, 30000.0), (6, 1, 2, 4, 10, None, 0.0)],
+        "product_id long, seq long, from_store_id long, to_store_id long, units long, distance_km double, "
+        "transport_cost double",
+    )
+    write_table(plan, str(tmp_path / "plan"), format="csv")
+    back = read_table(spark, str(tmp_path / "plan"), "plan", format="csv").select(*planning.PLAN_COLUMNS)
+    assert sorted(back.collect()) == sorted(plan.collect())
