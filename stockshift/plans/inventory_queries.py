@@ -7,7 +7,6 @@ returns a DataFrame. ``*_SQL`` constants state the same results in DuckDB SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockshift.operators import analysis, profiling
 from stockshift.plans.common import classified, load, publish

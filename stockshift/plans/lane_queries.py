@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockshift.operators import lanes as lane_ops
 from stockshift.plans.common import gaps, load, publish
