@@ -88,6 +88,7 @@ INVENTORY_KPIS_SQL = _greedy_ctes() + _kpi_sql("classified", "current_stock", "d
 
 
 def inventory_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of network stock indicators: status counts, cover mean and spread, turnover, stock values."""
     t = load(spark, tables_dir)
     return evaluation.inventory_kpis(classified(t), t.products)
 
@@ -157,6 +158,7 @@ PLAN_SUMMARY_SQL = priced_plans_ctes() + SUMMARY_CTE + "\nSELECT * FROM summary"
 
 
 def plan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan: transfers, units, cost, cost per unit, units and cost per transfer, mean distance."""
     return evaluation.plan_summary(_priced(load(spark, tables_dir))[1])
 
 
@@ -174,6 +176,7 @@ FROM priced GROUP BY plan_name"""
 
 
 def plan_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan: distinct products and stores, unit and cost ranges, exact cost quartiles."""
     return evaluation.plan_statistics(_priced(load(spark, tables_dir))[1])
 
 
@@ -191,6 +194,7 @@ FROM priced WHERE transport_cost = 0"""
 
 
 def zero_cost_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced transfers that cost nothing, a sign of a missing or zero lane quote."""
     return evaluation.zero_cost_transfers(_priced(load(spark, tables_dir))[1]).select(*planning.PRICED_COLUMNS)
 
 
@@ -208,6 +212,7 @@ FROM summary s JOIN (
 
 
 def plan_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans side by side with the products and stores each involves."""
     return evaluation.compare_plans(_priced(load(spark, tables_dir))[1])
 
 
@@ -283,6 +288,7 @@ def composite_choice(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def best_plan_composite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans scored by low cost, balance gained and few transfers; the winner marked."""
     return composite_choice(load(spark, tables_dir))[0]
 
 
@@ -296,6 +302,7 @@ ORDER BY total_cost, plan_name <> 'greedy', plan_name LIMIT 1"""
 
 
 def best_plan_cheapest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The non-empty plan with the lowest total cost."""
     return evaluation.best_plan_cheapest(evaluation.plan_summary(_priced(load(spark, tables_dir))[1]))
 
 

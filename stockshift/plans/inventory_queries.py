@@ -41,6 +41,7 @@ FROM daily GROUP BY store_id, product_id"""
 
 
 def pair_sales_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and product: quantity sum, mean, sample deviation, count and variation, revenue sum and mean."""
     t = load(spark, tables_dir)
     return analysis.sales_metrics(analysis.daily_sales(t.sales)).select(
         "store_id",
@@ -62,6 +63,7 @@ FROM store_sales GROUP BY store_id, product_id"""
 
 
 def sales_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and product: the last sale date and the days from it to the latest date in the sales."""
     return analysis.sales_recency(load(spark, tables_dir).sales)
 
 
@@ -92,6 +94,7 @@ FROM classified, (SELECT quantile_cont(avg_daily_sales, 0.5) AS median_rate FROM
 
 
 def sales_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fast or Slow per stocked pair against the exact median sales rate over all pairs."""
     return analysis.sales_velocity(_cover(spark, tables_dir))
 
 
@@ -159,6 +162,7 @@ FROM classified"""
 
 
 def imbalance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: items per status, total excess and needed units and their ratio."""
     return analysis.imbalance_summary(classified(load(spark, tables_dir)))
 
 
@@ -187,18 +191,21 @@ FROM classified GROUP BY store_id"""
 
 
 def status_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled status counts per product category, categories exactly as stored."""
     t = load(spark, tables_dir)
     cats = t.products.select("product_id", "category").dropDuplicates(["product_id"])
     return analysis.status_breakdown(classified(t).join(cats, "product_id"), "category")
 
 
 def status_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled status counts per store city, cities exactly as stored."""
     t = load(spark, tables_dir)
     cities = t.stores.select("store_id", "city").dropDuplicates(["store_id"])
     return analysis.status_breakdown(classified(t).join(cities, "store_id"), "city")
 
 
 def status_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled status counts per store."""
     return analysis.status_breakdown(classified(load(spark, tables_dir)), "store_id")
 
 
@@ -210,6 +217,7 @@ FROM classified GROUP BY inventory_status"""
 
 
 def status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items and their percentage per stock status."""
     return analysis.status_distribution(classified(load(spark, tables_dir)))
 
 
@@ -228,6 +236,7 @@ FROM classified GROUP BY product_id"""
 
 
 def product_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: excess and needed units, store counts on each side and their unit ratio."""
     return analysis.product_imbalance(classified(load(spark, tables_dir)))
 
 
@@ -243,6 +252,7 @@ HAVING count(*) FILTER (WHERE inventory_status = 'Excess') > 0
 
 
 def transferable_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products in excess at one store and needed at another."""
     return analysis.transferable_products(classified(load(spark, tables_dir)))
 
 
@@ -262,6 +272,7 @@ ORDER BY rank LIMIT 5"""
 
 
 def balanced_product_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products with an excess-to-need ratio in [1, 3] closest to 2 (at least 100 excess units)."""
     return analysis.balanced_product_shortlist(classified(load(spark, tables_dir)))
 
 
@@ -275,6 +286,7 @@ GROUP BY store_id ORDER BY rank LIMIT 10"""
 
 
 def problem_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stores with the most items out of balance."""
     return analysis.problem_stores(classified(load(spark, tables_dir)))
 
 
@@ -297,6 +309,7 @@ FROM (SELECT count(*) AS sales_rows, count(DISTINCT store_id) AS sales_stores,
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row profile of the raw inputs: row counts, stores and products sold, dates, revenue, units, stock."""
     t = load(spark, tables_dir)
     return profiling.dataset_profile(t.sales, t.inventory, t.stores, t.products)
 
@@ -337,5 +350,6 @@ FROM daily GROUP BY store_id ORDER BY rank LIMIT 10"""
 
 
 def top_stores_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stores with the most units sold."""
     daily = analysis.daily_sales(load(spark, tables_dir).sales)
     return profiling.top_stores(daily, "quantity", 10, alias="units")

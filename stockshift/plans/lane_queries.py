@@ -111,6 +111,7 @@ FROM pairs WHERE from_store_id <> to_store_id AND cost_count = 0"""
 
 
 def missing_lane_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Off-diagonal store pairs of the lane matrix without a lane row or without a cost."""
     return lane_ops.missing_lane_pairs(load(spark, tables_dir).lanes)
 
 
@@ -127,6 +128,7 @@ FROM lanes_u"""
 
 
 def lane_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, min, max, mean and median of quoted costs; mean and maximum distance."""
     return lane_ops.lane_statistics(load(spark, tables_dir).lanes)
 
 

@@ -64,6 +64,7 @@ NETWORK_EDGES_SQL = NETWORK_CTES + "\nSELECT * FROM edges"
 
 
 def network_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed store-to-store edges of the greedy plan with units, products, cost and distance."""
     t = load(spark, tables_dir)
     return network.network_edges(named_plan(t))
 
@@ -72,6 +73,7 @@ NETWORK_NODES_SQL = NETWORK_CTES + "\nSELECT * FROM nodes"
 
 
 def network_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores of the greedy plan's network with units in and out and the products they move."""
     t = load(spark, tables_dir)
     return network.network_nodes(named_plan(t), t.stores)
 
@@ -89,6 +91,7 @@ NETWORK_SUMMARY_SQL = NETWORK_CTES + SUMMARY_CTE + "\nSELECT * FROM summary"
 
 
 def network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes, edges, density, mean degree and units per edge of the greedy plan's network."""
     nodes, edges = _network(load(spark, tables_dir))
     return network.network_summary(nodes, edges)
 
@@ -103,6 +106,7 @@ FROM nodes ORDER BY rank LIMIT 10"""
 
 
 def top_network_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stores moving the most units in the greedy plan."""
     nodes, _ = _network(load(spark, tables_dir))
     return network.top_network_stores(nodes, 10)
 
@@ -117,6 +121,7 @@ FROM edges ORDER BY rank LIMIT 15"""
 
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen routes carrying the most units in the greedy plan."""
     _, edges = _network(load(spark, tables_dir))
     return network.top_routes(edges, 15)
 
@@ -132,6 +137,7 @@ FROM nodes"""
 
 
 def store_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net units each store gains or gives in the greedy plan, labelled supplier, receiver or balanced."""
     nodes, _ = _network(load(spark, tables_dir))
     return network.net_flow(nodes)
 
@@ -152,6 +158,7 @@ HUB_STORES_SQL = NETWORK_CTES + HUBS_CTE + "\nSELECT * FROM hubs"
 
 
 def hub_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hub stores of the greedy plan's network by degree centrality."""
     nodes, edges = _network(load(spark, tables_dir))
     return network.hub_stores(edges, nodes, 10)
 
@@ -169,6 +176,7 @@ WHERE e.from_store_id IN (SELECT store_id FROM hubs) OR e.to_store_id IN (SELECT
 
 
 def hub_subgraph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges of the greedy plan's network with a hub at either end."""
     nodes, edges = _network(load(spark, tables_dir))
     return network.hub_subgraph(edges, network.hub_stores(edges, nodes, 10))
 
@@ -184,6 +192,7 @@ FROM nodes, (SELECT CAST(min(total_units) AS DOUBLE) AS lo, CAST(max(total_units
 
 
 def flow_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's transfer volume scaled to [0, 1] by min-max and as a share of the largest."""
     nodes, _ = _network(load(spark, tables_dir))
     return network.flow_intensity(nodes, "total_units")
 

@@ -117,6 +117,7 @@ WHERE n.needed_units > 0 AND n.needed_units > coalesce(r.received, 0)"""
 
 
 def unmet_need(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receivers whose need the greedy plan does not fully cover, with the shortfall."""
     t = load(spark, tables_dir)
     excess, needed = gaps(t)
     plan = planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes))
@@ -161,6 +162,7 @@ WHERE r.units > 0 AND r.from_store_id <> r.to_store_id"""
 
 
 def request_plan_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each proposed transfer with positive units between two stores, priced by its lane."""
     t = load(spark, tables_dir)
     return planning.request_plan_pricing(t.requests, t.lanes)
 
@@ -278,11 +280,13 @@ TOP_TRANSFERS_BY_COST_SQL = _top_sql("transport_cost DESC", 5)
 
 
 def top_transfers_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest transfers of the greedy plan by units."""
     plan = greedy(load(spark, tables_dir))
     return analysis.top_k(plan, [F.col("units").desc(), F.col("product_id"), F.col("seq")], 10)
 
 
 def top_transfers_by_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five dearest transfers of the greedy plan."""
     plan = greedy(load(spark, tables_dir))
     return analysis.top_k(plan, [F.col("transport_cost").desc(), F.col("product_id"), F.col("seq")], 5)
 
