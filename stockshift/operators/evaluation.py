@@ -333,6 +333,11 @@ def balance_gain(classified: DataFrame, plans: DataFrame, min_days=MIN_DAYS, max
     return touched.groupBy("plan_name").agg(F.sum(delta).cast("long").alias("delta_balanced"))
 
 
+def severity(share: Column) -> Column:
+    """``HIGH`` when more than 40% of items are out of balance, ``MEDIUM`` above 20%, else ``LOW``."""
+    return F.when(share > 0.4, F.lit("HIGH")).when(share > 0.2, F.lit("MEDIUM")).otherwise(F.lit("LOW"))
+
+
 def _mark_best(df: DataFrame, score: str = "score") -> DataFrame:
     """``is_best`` on the highest score; ties go to 'greedy', then the smaller plan name.
 

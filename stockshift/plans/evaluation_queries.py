@@ -412,7 +412,7 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "needed_items",
         "balanced_items",
         F.round(F.lit(100.0) * F.col("excess_items") / F.col("items"), 1).alias("excess_pct"),
-        F.when(share > 0.4, F.lit("HIGH")).when(share > 0.2, F.lit("MEDIUM")).otherwise(F.lit("LOW")).alias("severity"),
+        evaluation.severity(share).alias("severity"),
         "best_plan",
         "best_transfers",
         "best_cost",

@@ -256,3 +256,9 @@ def test_plan_breakdown_by_lane_group(spark):
     assert (got[1].stores, got[1].needed_units, got[1].shipped_units, got[1].unmet_units) == (3, 13, 10, 3)
     assert (got[7].stores, got[7].shipped_units, got[7].unmet_units, got[7].total_cost) == (2, 2, 3, 20.0)
     assert (got[9].stores, got[9].receivers, got[9].shipped_units, got[9].unmet_units) == (1, 1, 0, 3)
+
+
+@pytest.mark.parametrize("share,label", [(0.41, "HIGH"), (0.4, "MEDIUM"), (0.21, "MEDIUM"), (0.2, "LOW"), (0.0, "LOW")])
+def test_severity_thresholds(spark, share, label):
+    row = spark.createDataFrame([(share,)], "s double").select(evaluation.severity(F.col("s")).alias("x")).first()
+    assert row.x == label
