@@ -297,15 +297,18 @@ def zero_cost_transfers(priced: DataFrame) -> DataFrame:
     return priced.filter(F.col("transport_cost") == 0)
 
 
-def compare_plans(priced: DataFrame) -> DataFrame:
-    """Summary figures with the number of products and of stores (origins and destinations) per plan."""
+def compare_plans(priced: DataFrame, timings: DataFrame | None = None) -> DataFrame:
+    """Summary figures with the number of products and of stores (origins and destinations) per plan.
+
+    ``timings`` (``plan_name``, ``run_seconds``), when given, adds each planner's run time.
+    """
     involved = priced.select(
         "plan_name", "product_id", F.explode(F.array("from_store_id", "to_store_id")).alias("store_id")
     ).groupBy("plan_name").agg(
         F.count_distinct("product_id").alias("products_involved"),
         F.count_distinct("store_id").alias("stores_involved"),
     )
-    return plan_summary(priced).join(involved, "plan_name").select(
+    out = plan_summary(priced).join(involved, "plan_name").select(
         "plan_name",
         "transfers",
         "units",
@@ -315,6 +318,9 @@ def compare_plans(priced: DataFrame) -> DataFrame:
         "products_involved",
         "stores_involved",
     )
+    if timings is not None:
+        out = out.join(timings.select("plan_name", "run_seconds"), "plan_name", "left")
+    return out
 
 
 def balance_gain(classified: DataFrame, plans: DataFrame, min_days=MIN_DAYS, max_days=MAX_DAYS) -> DataFrame:
@@ -427,3 +433,21 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "priority", part
     return tagged.join(F.broadcast(offsets), "_pid").select(
         (F.col("_offset") + F.col("_pos") + 1).cast("long").alias(name), *df.columns
     )
+
+
+def top_transfers(plan: DataFrame, by: str = "units", k: int = 10) -> DataFrame:
+    """The ``k`` largest transfers by ``by`` (units or transport_cost), ties by product and seq, ranked 1..k."""
+    from stockshift.operators.analysis import top_k
+
+    return top_k(plan, [F.col(by).desc(), F.col("product_id").asc(), F.col("seq").asc()], k)
+
+
+def prioritized_plan(plan: DataFrame, stores: DataFrame, products: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """The plan with store and product names, numbered 1..n as ``priority`` (dearest first by default).
+
+    The numbering is a distributed rank (``global_rank``), never a single-task sort.
+    """
+    from stockshift.operators.planning import name_plan
+
+    order = order or [F.col("transport_cost").desc(), F.col("product_id").asc(), F.col("seq").asc()]
+    return global_rank(name_plan(plan, stores, products), order)

@@ -218,13 +218,13 @@ def clean_requests(requests: DataFrame) -> DataFrame:
     return requests.distinct().withColumn("units", F.coalesce("units", F.lit(0).cast("long")))
 
 
-def request_plan_costs(requests: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Total cost of each proposed plan as submitted.
+def score_plans(plans: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Total cost per ``plan_name`` of any table of transfers, with fallback prices.
 
     Unit price: the lane's cost when known (0 included), else 1,000 per km,
-    else 999,999 per unit.
+    else 999,999 per unit. Also counts transfers and units.
     """
-    priced = clean_requests(requests).join(clean_lanes(lanes), LANE_KEY, "left")
+    priced = plans.join(clean_lanes(lanes), LANE_KEY, "left")
     price = fallback_unit_price("unit_cost", "distance_km", FALLBACK_UNIT_PRICE)
     return priced.groupBy("plan_name").agg(
         F.count(F.lit(1)).alias("transfers"),
@@ -233,6 +233,11 @@ def request_plan_costs(requests: DataFrame, lanes: DataFrame) -> DataFrame:
     )
 
 
+def request_plan_costs(requests: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Each proposed plan's cost as submitted (exact repeats once, null units as 0), see ``score_plans``."""
+    return score_plans(clean_requests(requests), lanes)
+
+
 def price_plan(plan: DataFrame, lanes: DataFrame) -> DataFrame:
     """Adds ``distance_km`` (0 if unknown) and ``transport_cost`` (lane cost, else 1,000 per km, times units).
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockshift.operators import analysis, genetic, planning
+from stockshift.operators import evaluation, genetic, planning
 from stockshift.operators.lanes import lane_groups
 from stockshift.plans.common import all_priced_plans, gaps, greedy, load, publish, repaired_requests
 from stockshift.plans.sql import CLASSIFIED_CTES
@@ -281,14 +280,12 @@ TOP_TRANSFERS_BY_COST_SQL = _top_sql("transport_cost DESC", 5)
 
 def top_transfers_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest transfers of the greedy plan by units."""
-    plan = greedy(load(spark, tables_dir))
-    return analysis.top_k(plan, [F.col("units").desc(), F.col("product_id"), F.col("seq")], 10)
+    return evaluation.top_transfers(greedy(load(spark, tables_dir)), "units", 10)
 
 
 def top_transfers_by_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five dearest transfers of the greedy plan."""
-    plan = greedy(load(spark, tables_dir))
-    return analysis.top_k(plan, [F.col("transport_cost").desc(), F.col("product_id"), F.col("seq")], 5)
+    return evaluation.top_transfers(greedy(load(spark, tables_dir)), "transport_cost", 5)
 
 
 # --- evolutionary search -------------------------------------------------------

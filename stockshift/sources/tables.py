@@ -83,6 +83,41 @@ def read_table(spark: SparkSession, path: str, kind: str, format: str = "parquet
     return df
 
 
+def normalize_table(df: DataFrame, kind: str) -> DataFrame:
+    """Brings a table of any column types (text from a CSV, say) to its declared schema.
+
+    Checks the required columns, takes the stock column from its first present
+    alias, casts ids through double (so ``3.0`` becomes 3), parses dates and
+    timestamps, and turns an unparseable or NaN quantity or stock into 0.
+    """
+    present = df.columns
+    missing = [c for c in schemas.REQUIRED[kind] if c not in present]
+    if missing:
+        raise MissingColumnError(f"{kind} lacks required columns {missing}")
+    declared = _declared(kind, present)
+    cols = []
+    for f in declared.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f"`{f.name}`").cast("string")
+        if isinstance(f.dataType, T.LongType):
+            cols.append(F.expr(f"try_cast(try_cast(`{f.name}` AS DOUBLE) AS BIGINT)").alias(f.name))
+        elif isinstance(f.dataType, T.DoubleType):
+            cols.append(F.expr(f"try_cast(`{f.name}` AS DOUBLE)").alias(f.name))
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    out = df.select(*cols)
+    if kind == "inventory":
+        stock = next(a for a in schemas.STOCK_COLUMN_ALIASES if a in present)
+        out = out.withColumnRenamed(stock, "current_stock")
+    for value in ("quantity", "current_stock"):
+        if value in out.columns and kind in ("store_sales", "inventory"):
+            v = F.col(value)
+            out = out.withColumn(value, F.coalesce(F.when(~F.isnan(v), v), F.lit(0.0)))
+    return out
+
+
 def write_table(df: DataFrame, path: str, format: str = "parquet", partition_by=None) -> None:
     """Write ``df``, replacing any earlier output at ``path`` (a rerun never appends)."""
     writer = df.write.mode("overwrite").format(format)

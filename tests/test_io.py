@@ -183,3 +183,21 @@ def test_saved_plan_round_trip_through_csv(spark, tmp_path):
     write_table(plan, str(tmp_path / "plan"), format="csv")
     back = read_table(spark, str(tmp_path / "plan"), "plan", format="csv").select(*planning.PLAN_COLUMNS)
     assert sorted(back.collect()) == sorted(plan.collect())
+
+
+def test_normalize_table_casts_text_columns(spark):
+    from stockshift.sources.tables import normalize_table
+
+    # Text as a spreadsheet export would give it, made up for the test.
+    raw = spark.createDataFrame(
+        [("2024-01-03", "3.0", "7.0", "abc", "1.5", None, "2024-01-04 01:00:00"),
+         ("2024-01-03", "4", "8", "NaN", "x", "2", "2024-01-04 01:00:00")],
+        "date string, store_id string, product_id string, quantity string, revenue string, cost string, "
+        "recorded_at string",
+    )
+    rows = normalize_table(raw, "store_sales").orderBy("store_id").collect()
+    assert [(r.store_id, r.product_id, r.quantity, r.revenue) for r in rows] == [(3, 7, 0.0, 1.5), (4, 8, 0.0, None)]
+    assert rows[0].date == dt.date(2024, 1, 3) and rows[0].recorded_at == dt.datetime(2024, 1, 4, 1)
+    inv = spark.createDataFrame([("1.0", "2.0", "oops", "2024-01-01")], "store_id string, product_id string, inventory_level string, last_updated string")
+    out = normalize_table(inv, "inventory").first()
+    assert (out.store_id, out.product_id, out.current_stock) == (1, 2, 0.0)
