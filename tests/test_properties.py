@@ -1,4 +1,4 @@
-"""Property tests of the planners and the repair against straightforward reference loops.
+"""Property tests of the planners and the repair against straightforward brute-force loops.
 
 Gap and lane tables are generated at random for the tests.
 """
@@ -40,7 +40,7 @@ def problems(draw):
     return excess, needed, lanes
 
 
-def reference_greedy(excess, needed, lanes):
+def brute_force_greedy(excess, needed, lanes):
     """The greedy walk written as a plain loop over all candidates in rank order."""
     lane = {(a, b): (km, c) for a, b, km, c in lanes}
     cands = []
@@ -72,7 +72,7 @@ def test_greedy_matches_reference_and_is_feasible(spark, problem):
     lane = spark.createDataFrame(lanes, LANES)
     plan = planning.greedy_plan(e, n, lane).collect()
     got = sorted((r.product_id, r.from_store_id, r.to_store_id, r.units, r.distance_km, r.transport_cost) for r in plan)
-    assert got == reference_greedy(excess, needed, lanes)
+    assert got == brute_force_greedy(excess, needed, lanes)
     for r in plan:
         assert r.units > 0 and r.from_store_id != r.to_store_id
     seqs = {}
@@ -104,7 +104,7 @@ def requests(draw):
     return rows
 
 
-def reference_repair(reqs, excess, needed):
+def brute_force_repair(reqs, excess, needed):
     out = []
     for name in sorted({r[1] for r in reqs}):
         for p in sorted({r[5] for r in reqs}):
@@ -134,7 +134,7 @@ def test_repair_matches_reference_and_is_idempotent(spark, reqs, problem):
     n = spark.createDataFrame(needed, NEEDED)
     repaired = planning.repair_plan(r, e, n)
     got = sorted((x.request_id, x.units) for x in repaired.collect())
-    assert got == reference_repair(reqs, excess, needed)
+    assert got == brute_force_repair(reqs, excess, needed)
     again = planning.repair_plan(repaired.withColumn("requested_at", F.current_timestamp()), e, n)
     assert sorted((x.request_id, x.units) for x in again.collect()) == got
 
@@ -168,4 +168,4 @@ def test_repair_split_into_request_groups_matches_unsplit(spark):
     n = spark.createDataFrame([(2, 1, 7), (4, 1, 3), (8, 1, 2), (9, 1, 9)], NEEDED)
     whole = sorted((x.request_id, x.units) for x in planning.repair_plan(r, e, n).collect())
     split = sorted((x.request_id, x.units) for x in planning.repair_plan(r, e, n, split_above=1).collect())
-    assert whole == split == reference_repair(reqs, [(1, 1, 4), (3, 1, 8), (7, 1, 6)], [(2, 1, 7), (4, 1, 3), (8, 1, 2), (9, 1, 9)])
+    assert whole == split == brute_force_repair(reqs, [(1, 1, 4), (3, 1, 8), (7, 1, 6)], [(2, 1, 7), (4, 1, 3), (8, 1, 2), (9, 1, 9)])
