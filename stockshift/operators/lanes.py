@@ -213,17 +213,17 @@ def connected_groups(edges: DataFrame, keys: list[str] | None = None, max_iterat
             .groupBy(*keys, F.col("src").alias("node"))
             .agg(F.min("group_id").alias("proposed"))
         )
-        updated = cut_lineage(
-            labels.join(proposed, [*keys, "node"], "left").select(
-                *keys,
-                "node",
-                F.least("group_id", F.coalesce("proposed", "group_id")).alias("group_id"),
-                (F.coalesce("proposed", "group_id") < F.col("group_id")).alias("changed"),
-            )
+        updated = labels.join(proposed, [*keys, "node"], "left").select(
+            *keys,
+            "node",
+            F.least("group_id", F.coalesce("proposed", "group_id")).alias("group_id"),
+            (F.coalesce("proposed", "group_id") < F.col("group_id")).alias("changed"),
         )
-        labels = updated.select(*keys, "node", "group_id")
+        # The check reads the checkpointed labels; only a round that changes
+        # something is written out as the next round's labels.
         if updated.filter("changed").isEmpty():
             break
+        labels = cut_lineage(updated).select(*keys, "node", "group_id")
     return labels
 
 

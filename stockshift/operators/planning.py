@@ -312,10 +312,8 @@ def repair_plan(
         F.greatest(F.col("needed_units"), F.lit(0)).alias("receiver_need"),
     )
     keys = ["plan_name", "product_id"]
-    reqs = cut_lineage(
-        clean_requests(requests).select(
-            "request_id", "plan_name", "product_id", "seq", "from_store_id", "to_store_id", "units"
-        )
+    reqs = clean_requests(requests).select(
+        "request_id", "plan_name", "product_id", "seq", "from_store_id", "to_store_id", "units"
     )
     hot = reqs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > split_above).select(*keys)
     if hot.isEmpty():
