@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockshift.operators import analysis, planning
@@ -16,14 +18,28 @@ def load(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def publish(df: DataFrame, *parts: str, format: str = "parquet") -> DataFrame:
-    """Writes ``df`` under the output root (replacing an earlier run) and returns the written table.
+def folder_tag(tables_dir: str) -> str:
+    """A short stable tag of an input folder; results of different folders never share a path."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def result_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where a query over ``tables_dir`` writes ``parts``: ``<output root>/<folder tag>/<parts>``.
+
+    A rerun over the same folder replaces its earlier outputs; another folder's
+    outputs are never touched.
+    """
+    return output_path(spark, folder_tag(tables_dir), *parts)
+
+
+def publish(tables_dir: str, df: DataFrame, *parts: str, format: str = "parquet") -> DataFrame:
+    """Writes ``df`` under the folder's result path (replacing an earlier run) and returns the written table.
 
     Reading the written files back cuts the lineage: later steps and a lost
     executor start from the table, not from the raw inputs.
     """
     spark = df.sparkSession
-    path = output_path(spark, *parts)
+    path = result_path(spark, tables_dir, *parts)
     write_table(df, path, format=format)
     return spark.read.format(format).load(path)
 

@@ -133,9 +133,9 @@ def greedy_plan_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Before, after, improvement and plan metrics of the greedy plan; writes both tables."""
     t = load(spark, tables_dir)
     c, plan = _greedy_inputs(t)
-    plan = publish(plan, "impact", "plan")
-    post = publish(evaluation.post_transfer_status(c, plan), "impact", "post_transfer_analysis")
-    return publish(evaluation.plan_impact(post, plan, t.products), "impact", "greedy")
+    plan = publish(tables_dir, plan, "impact", "plan")
+    post = publish(tables_dir, evaluation.post_transfer_status(c, plan), "impact", "post_transfer_analysis")
+    return publish(tables_dir, evaluation.plan_impact(post, plan, t.products), "impact", "greedy")
 
 
 # --- comparing plans -------------------------------------------------------
@@ -361,7 +361,7 @@ def prioritized_transfer_list(spark: SparkSession, tables_dir: str) -> DataFrame
     """The weighted winner as a named work list for the stores; writes it."""
     t = load(spark, tables_dir)
     weighted, priced = weighted_choice(t)
-    return publish(prioritized_list(t, weighted, priced), "prioritized_plan")
+    return publish(tables_dir, prioritized_list(t, weighted, priced), "prioritized_plan")
 
 
 EXECUTIVE_SUMMARY_SQL = (

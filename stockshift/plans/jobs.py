@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from stockshift.operators import analysis, evaluation, genetic, planning
 from stockshift.operators.lanes import lane_groups
-from stockshift.plans.common import load, publish
+from stockshift.plans.common import load, publish, result_path
 from stockshift.plans.evaluation_queries import PRIORITIZED_COLUMNS, priority_order
 from stockshift.plans.transfer_queries import _greedy_ctes
-from stockshift.session import output_path
 from stockshift.sources.ingest import inventory_ingest, sales_ingest
 from stockshift.sources.tables import Tables
 
@@ -65,17 +64,17 @@ SELECT 'greedy' AS best_method, coalesce((SELECT sum(transport_cost) FROM plan),
 def run_summary_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greedy rebalancing summarised as one JSON record with its run time."""
     t = load(spark, tables_dir)
-    c = publish(analysis.analyze(t.inventory, t.sales), "run_summary", "analysis")
+    c = publish(tables_dir, analysis.analyze(t.inventory, t.sales), "run_summary", "analysis")
     excess, needed = analysis.excess_inventory(c), analysis.needed_inventory(c)
     plan = planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes))
-    return write_run_record(run_summary(plan, c, "greedy"), output_path(spark, "run_summary", "record"))
+    return write_run_record(run_summary(plan, c, "greedy"), result_path(spark, tables_dir, "run_summary", "record"))
 
 
 def _validated(spark: SparkSession, tables_dir: str, run: str) -> tuple[Tables, DataFrame, DataFrame]:
     """Input tables plus the sales and stock as validated by the ingest jobs (quarantine written aside)."""
     t = load(spark, tables_dir)
-    sales = sales_ingest(spark, f"{tables_dir}/store_sales.parquet", output_path(spark, run, "ingest", "store_sales"))
-    inventory = inventory_ingest(spark, f"{tables_dir}/inventory.parquet", output_path(spark, run, "ingest", "inventory"))
+    sales = sales_ingest(spark, f"{tables_dir}/store_sales.parquet", result_path(spark, tables_dir, run, "ingest", "store_sales"))
+    inventory = inventory_ingest(spark, f"{tables_dir}/inventory.parquet", result_path(spark, tables_dir, run, "ingest", "inventory"))
     return t, sales, inventory
 
 
@@ -112,17 +111,17 @@ def rebalance_greedy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = "rebalance_greedy"
     t, sales, inventory = _validated(spark, tables_dir, run)
-    c = publish(analysis.analyze(inventory, sales), run, "analysis")
-    excess = publish(analysis.excess_inventory(c), run, "excess")
-    needed = publish(analysis.needed_inventory(c), run, "needed")
-    plan = publish(planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes)), run, "plan")
-    post = publish(evaluation.post_transfer_status(c, plan), run, "post_transfer_analysis")
-    publish(evaluation.plan_impact(post, plan, t.products), run, "impact")
-    write_run_record(run_summary(plan, c, "greedy"), output_path(spark, run, "run_record"))
+    c = publish(tables_dir, analysis.analyze(inventory, sales), run, "analysis")
+    excess = publish(tables_dir, analysis.excess_inventory(c), run, "excess")
+    needed = publish(tables_dir, analysis.needed_inventory(c), run, "needed")
+    plan = publish(tables_dir, planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes)), run, "plan")
+    post = publish(tables_dir, evaluation.post_transfer_status(c, plan), run, "post_transfer_analysis")
+    publish(tables_dir, evaluation.plan_impact(post, plan, t.products), run, "impact")
+    write_run_record(run_summary(plan, c, "greedy"), result_path(spark, tables_dir, run, "run_record"))
     named = planning.name_plan(plan, t.stores, t.products)
     order = [F.col("transport_cost").desc(), F.col("product_id").asc(), F.col("seq").asc()]
     prioritized = evaluation.global_rank(named, order).select(*GREEDY_JOB_COLUMNS)
-    return publish(prioritized, run, "prioritized_plan")
+    return publish(tables_dir, prioritized, run, "prioritized_plan")
 
 
 def rebalance_all_methods_job(
@@ -135,15 +134,15 @@ def rebalance_all_methods_job(
     """
     run = "rebalance_all"
     t, sales, inventory = _validated(spark, tables_dir, run)
-    c = publish(analysis.analyze(inventory, sales), run, "analysis")
-    excess = publish(analysis.excess_inventory(c), run, "excess")
-    needed = publish(analysis.needed_inventory(c), run, "needed")
+    c = publish(tables_dir, analysis.analyze(inventory, sales), run, "analysis")
+    excess = publish(tables_dir, analysis.excess_inventory(c), run, "excess")
+    needed = publish(tables_dir, analysis.needed_inventory(c), run, "needed")
     groups = lane_groups(t.lanes)
     greedy_plan = planning.greedy_plan(excess, needed, t.lanes, groups=groups)
     ga_plan = genetic.genetic_plan(
         excess, needed, t.lanes, groups=groups, population=population, generations=generations
     )
-    plans = publish(
+    plans = publish(tables_dir, 
         greedy_plan.withColumn("plan_name", F.lit("greedy"))
         .unionByName(ga_plan.withColumn("plan_name", F.lit("genetic")))
         .withColumn("request_id", F.lit(None).cast("long")),
@@ -153,9 +152,9 @@ def rebalance_all_methods_job(
     for method in ("greedy", "genetic"):
         one = plans.filter(F.col("plan_name") == method)
         post = evaluation.post_transfer_status(c, one)
-        publish(evaluation.plan_impact(post, one, t.products), run, "impact", method)
+        publish(tables_dir, evaluation.plan_impact(post, one, t.products), run, "impact", method)
     names = spark.createDataFrame([("greedy",), ("genetic",)], "plan_name string")
-    weighted = publish(
+    weighted = publish(tables_dir, 
         evaluation.best_plan_weighted(evaluation.plan_summary(plans), evaluation.balance_gain(c, plans), names),
         run,
         "scores",
@@ -163,5 +162,5 @@ def rebalance_all_methods_job(
     winner = plans.join(weighted.filter("is_best").select("plan_name"), "plan_name", "left_semi")
     named = planning.name_plan(winner, t.stores, t.products)
     prioritized = evaluation.global_rank(named, priority_order()).select(*PRIORITIZED_COLUMNS)
-    return publish(prioritized, run, "prioritized_plan")
+    return publish(tables_dir, prioritized, run, "prioritized_plan")
 

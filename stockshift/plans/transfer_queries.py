@@ -96,7 +96,7 @@ GREEDY_PLAN_CAPPED_SQL = _greedy_ctes(500.0) + "\n" + PLAN_SELECT
 
 def greedy_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The greedy plan; writes the plan table."""
-    return publish(greedy(load(spark, tables_dir)), "plans", "greedy").select(*planning.PLAN_COLUMNS)
+    return publish(tables_dir, greedy(load(spark, tables_dir)), "plans", "greedy").select(*planning.PLAN_COLUMNS)
 
 
 def greedy_plan_capped(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,30 +5,30 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 
 from stockshift.plans import forecast_queries, jobs
-from stockshift.session import output_path
+from stockshift.plans.common import result_path
 
 
 def test_all_methods_run_publishes_a_consecutive_work_list(spark, small):
     work = jobs.rebalance_all_methods_job(spark, small, population=10, generations=5).toPandas()
     work = work.sort_values("priority")
     assert list(work["priority"]) == list(range(1, len(work) + 1))
-    scores = spark.read.parquet(output_path(spark, "rebalance_all", "scores")).toPandas()
+    scores = spark.read.parquet(result_path(spark, small, "rebalance_all", "scores")).toPandas()
     assert scores["is_best"].sum() == 1
     winner = scores.loc[scores["is_best"], "plan_name"].iloc[0]
     assert set(work["plan_name"]) <= {winner}
     assert (work["transport_cost"].diff().dropna() <= 0).all()
     for method in ("greedy", "genetic"):
-        impact = spark.read.parquet(output_path(spark, "rebalance_all", "impact", method))
+        impact = spark.read.parquet(result_path(spark, small, "rebalance_all", "impact", method))
         assert impact.count() == 26
 
 
 def test_forecast_run_returns_the_cheapest_feasible_plan(spark, small):
     winner = forecast_queries.forecast_rebalance_job(spark, small).toPandas()
-    plans = spark.read.parquet(output_path(spark, "forecast_run", "plans"))
+    plans = spark.read.parquet(result_path(spark, small, "forecast_run", "plans"))
     totals = {r.plan_name: r.c for r in plans.groupBy("plan_name").agg(F.sum("transport_cost").alias("c")).collect()}
     if len(winner):
         assert winner["plan_name"].nunique() == 1
         assert (winner["units"] > 0).all()
         assert winner["transport_cost"].sum() == min(totals.values())
-    gaps = spark.read.parquet(output_path(spark, "forecast_run", "gaps"))
+    gaps = spark.read.parquet(result_path(spark, small, "forecast_run", "gaps"))
     assert gaps.select("source").distinct().count() == 1
