@@ -169,3 +169,33 @@ def test_repair_split_into_request_groups_matches_unsplit(spark):
     whole = sorted((x.request_id, x.units) for x in planning.repair_plan(r, e, n).collect())
     split = sorted((x.request_id, x.units) for x in planning.repair_plan(r, e, n, split_above=1).collect())
     assert whole == split == brute_force_repair(reqs, [(1, 1, 4), (3, 1, 8), (7, 1, 6)], [(2, 1, 7), (4, 1, 3), (8, 1, 2), (9, 1, 9)])
+
+
+def _union_find_groups(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for k, a, b in edges:
+        ra, rb = find((k, a)), find((k, b))
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(find(node), []).append(node)
+    return {node: min(n[1] for n in members) for members in groups.values() for node in members}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(1, 12), st.integers(1, 12)), min_size=1, max_size=25))
+def test_connected_groups_match_union_find(spark, edges):
+    from stockshift.operators.lanes import connected_groups
+
+    df = spark.createDataFrame(edges, "k string, src long, dst long")
+    got = {(r.k, r.node): r.group_id for r in connected_groups(df, ["k"]).collect()}
+    assert got == _union_find_groups(edges)
