@@ -163,7 +163,7 @@ def stock_cover(items: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> float | None:
+def exact_median(df: DataFrame, column: str, accuracy: int = 100_000, checkpoint: bool = True) -> float | None:
     """The exact median of a numeric column (mean of the two middle values for an even count).
 
     No task ever holds the whole column. One pass counts the values and finds
@@ -172,9 +172,12 @@ def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> float |
     6 n / accuracy rows, ties collapsed to one row per value), and ranks those
     rows in one small window. If the bracket misses the middle ranks it is
     widened and the second pass repeated. The column is checkpointed first so
-    the passes read it, not its lineage. Returns None when there are no values.
+    the passes read it, not its lineage (``checkpoint=False`` when ``df`` is
+    already a written table). Returns None when there are no values.
     """
-    values = cut_lineage(df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull()))
+    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    if checkpoint:
+        values = cut_lineage(values)
     margin = 3.0 / accuracy
     while True:
         lo_p, hi_p = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
@@ -219,7 +222,7 @@ def sales_velocity(cover: DataFrame, approximate: bool = False, accuracy: int =
     if approximate:
         median = rates.agg(F.percentile_approx("rate", 0.5, accuracy).alias("median_rate"))
     else:
-        value = exact_median(rates, "rate")
+        value = exact_median(rates, "rate", checkpoint=False)
         median = cover.sparkSession.createDataFrame([(value,)], "median_rate double")
     return rates.crossJoin(F.broadcast(median)).select(
         *PAIR,
