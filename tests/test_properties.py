@@ -199,3 +199,16 @@ def test_connected_groups_match_union_find(spark, edges):
     df = spark.createDataFrame(edges, "k string, src long, dst long")
     got = {(r.k, r.node): r.group_id for r in connected_groups(df, ["k"]).collect()}
     assert got == _union_find_groups(edges)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 5), st.floats(-10, 10, allow_nan=False)), min_size=1, max_size=60))
+def test_global_rank_matches_a_sorted_list(spark, rows):
+    from stockshift.operators.evaluation import global_rank
+
+    data = [(i, k, v) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, k long, v double").repartition(4)
+    ranked = global_rank(df, [F.col("v").desc(), F.col("k").asc(), F.col("id").asc()], partitions=3).collect()
+    expect = sorted(data, key=lambda r: (-r[2], r[1], r[0]))
+    assert [r.id for r in sorted(ranked, key=lambda r: r.priority)] == [r[0] for r in expect]
+    assert sorted(r.priority for r in ranked) == list(range(1, len(data) + 1))
