@@ -212,3 +212,14 @@ def test_global_rank_matches_a_sorted_list(spark, rows):
     expect = sorted(data, key=lambda r: (-r[2], r[1], r[0]))
     assert [r.id for r in sorted(ranked, key=lambda r: r.priority)] == [r[0] for r in expect]
     assert sorted(r.priority for r in ranked) == list(range(1, len(data) + 1))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-100, 100, allow_nan=False)), min_size=1, max_size=80))
+def test_exact_median_matches_the_sorted_middle(spark, values):
+    import statistics
+
+    from stockshift.operators.analysis import exact_median
+
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
+    assert exact_median(df, "x", accuracy=50) == statistics.median(values)
