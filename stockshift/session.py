@@ -41,7 +41,7 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The folder that checkpoints go to, inside the shared folder of ``spark.checkpoint.dir``.
 
     A local session without the setting gets a fresh private folder; a cluster
     session without it is an error, because lineage cuts and side outputs must
@@ -51,9 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         if not _is_local(spark):
             raise RuntimeError(
@@ -61,9 +59,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 "(for example an object-store or HDFS path) before running stockshift jobs"
             )
         configured = tempfile.mkdtemp(prefix="stockshift-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return sc.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
@@ -71,11 +68,8 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    checkpoint_dir(spark)
-    base = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    ).rstrip("/")
+    checkpoints = checkpoint_dir(spark)
+    base = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoints).rstrip("/")
     root = f"{base}/stockshift-output"
     spark.conf.set(OUTPUT_DIR_KEY, root)
     return root

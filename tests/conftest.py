@@ -12,8 +12,8 @@ from stockshift.session import OUTPUT_DIR_KEY, local_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(cores=8, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.conf.set(OUTPUT_DIR_KEY, str(tmp_path_factory.mktemp("output")))
     yield session
 
