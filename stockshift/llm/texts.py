@@ -6,6 +6,7 @@ form feed and carriage return. A null text counts as an empty one.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -38,6 +39,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tokenizer_path(name: str) -> str:
+    """A public tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def id_remainder(doc_id: Column, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``; a null id counts as an empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % divisor
