@@ -67,7 +67,7 @@ class ToxicityModel:
     scores: np.ndarray
     other: float
     scale: float = 1.0
-    bar: float = 0.0
+    bar: float = 5.0
 
     def passages(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, float]]]]:
         """Number of words per text, and its passages as (first word, end, score)."""
