@@ -37,8 +37,8 @@ def nan_to_zero(c: Column | str) -> Column:
 
 
 def as_id(c: Column | str) -> Column:
-    """An integer id from a value that may have been written as a float (``100123.0``)."""
-    return _col(c).cast("double").cast("long")
+    """An integer id from a value that may have been written as a float (``100123.0``); NaN or text gives null."""
+    return _col(c).try_cast("double").try_cast("long")
 
 
 def is_whole(c: Column | str) -> Column:

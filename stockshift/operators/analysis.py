@@ -30,13 +30,15 @@ def _max_struct(*cols: Column) -> Column:
     return F.max(F.struct(*cols))
 
 
-def daily_sales(sales: DataFrame) -> DataFrame:
+def daily_sales(sales: DataFrame, money: bool = True) -> DataFrame:
     """One row per (date, store_id, product_id): the line with the latest ``recorded_at``.
 
     A correction line repeats the key with a later load time and replaces the
     earlier one; on a tie the largest quantity wins. Null or NaN quantity and
     null revenue or cost count as 0. Written as a max over an ordered struct.
+    ``money=False`` leaves revenue and cost out of the shuffle and the result.
     """
+    amounts = ["revenue", "cost"] if money else []
     # Keys are nearly unique (repeats and corrections are rare), so a map-side
     # partial aggregate saves little; shuffling the lines once by (store,
     # product) instead lets this aggregate and every later per-pair aggregate
@@ -45,17 +47,10 @@ def daily_sales(sales: DataFrame) -> DataFrame:
         _max_struct(
             F.col("recorded_at"),
             nan_to_zero("quantity").alias("quantity"),
-            F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
-            F.coalesce(F.col("cost"), F.lit(0.0)).alias("cost"),
+            *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in amounts],
         ).alias("r")
     )
-    return latest.select(
-        *DAY_KEY,
-        F.col("r.quantity").alias("quantity"),
-        F.col("r.revenue").alias("revenue"),
-        F.col("r.cost").alias("cost"),
-        F.col("r.recorded_at").alias("recorded_at"),
-    )
+    return latest.select(*DAY_KEY, *[f"r.{c}" for c in ("quantity", *amounts, "recorded_at")])
 
 
 def current_stock(inventory: DataFrame) -> DataFrame:
@@ -133,13 +128,14 @@ def _rate(mean: Column) -> Column:
     return F.when(m == 0, F.lit(ZERO_RATE)).otherwise(m)
 
 
-def stock_cover(items: DataFrame, daily: DataFrame) -> DataFrame:
+def stock_cover(items: DataFrame, sales: DataFrame) -> DataFrame:
     """Days of stock cover per item: stock / mean daily-sales quantity (0.01 when 0 or unsold).
 
     Items without sales keep zero metrics and null recency; pairs sold but not
-    stocked are absent.
+    stocked are absent. The latest date comes from the raw ``sales`` lines, so
+    only the daily figures need a shuffle of them.
     """
-    stats = daily.groupBy(*PAIR).agg(
+    stats = daily_sales(sales, money=False).groupBy(*PAIR).agg(
         F.sum("quantity").alias("quantity_sum"),
         F.count(F.lit(1)).alias("quantity_count"),
         F.avg("quantity").alias("quantity_mean"),
@@ -148,7 +144,7 @@ def stock_cover(items: DataFrame, daily: DataFrame) -> DataFrame:
     joined = (
         items.select(*PAIR, "current_stock")
         .join(stats, PAIR, "left")
-        .crossJoin(F.broadcast(_latest_date(daily)))
+        .crossJoin(F.broadcast(_latest_date(sales)))
     )
     rate = _rate(F.col("quantity_mean"))
     return joined.select(
@@ -270,7 +266,7 @@ def classify_inventory(cover: DataFrame, min_days: float = MIN_DAYS, max_days: f
 
 def analyze(inventory: DataFrame, sales: DataFrame, min_days=MIN_DAYS, max_days=MAX_DAYS) -> DataFrame:
     """Raw inventory and sales to the classified analysis table (one row per item)."""
-    return classify_inventory(stock_cover(current_stock(inventory), daily_sales(sales)), min_days, max_days)
+    return classify_inventory(stock_cover(current_stock(inventory), sales), min_days, max_days)
 
 
 def excess_inventory(classified: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockshift.functions.columns import haversine_km, nan_to_null, tariff_unit_cost
-from stockshift.session import cut_lineage
+from stockshift.operators.graphs import connected_groups
 
 LANE_KEY = ["from_store_id", "to_store_id"]
 
@@ -183,59 +183,11 @@ def uncovered_stores(excess: DataFrame, needed: DataFrame, lanes: DataFrame) ->
     )
 
 
-def connected_groups(edges: DataFrame, keys: list[str] | None = None, max_iterations: int = 64) -> DataFrame:
-    """Connected components of an undirected graph, separately for each value of ``keys``.
-
-    ``edges`` has ``keys``, ``src`` and ``dst`` (node ids; a row with
-    ``src == dst`` only declares a node). Returns ``keys``, ``node`` and
-    ``group_id``, the smallest node id of the node's component.
-
-    Min-label propagation: the first round is a plain aggregate (each node
-    takes the smallest id among itself and its neighbours); later rounds join
-    the labels back through the edges until no label changes. The labels are
-    checkpointed every round, so a lost executor never replays the loop, and
-    each round is a join and an aggregate keyed by (keys, node).
-    """
-    keys = keys or []
-    nodes = (
-        edges.select(*keys, F.col("src").alias("node"))
-        .union(edges.select(*keys, F.col("dst").alias("node")))
-        .distinct()
-    )
-    links = edges.select(*keys, "src", "dst").filter(F.col("src") != F.col("dst"))
-    links = links.union(links.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    own = nodes.select(*keys, "node", F.col("node").alias("group_id"))
-    first = links.groupBy(*keys, F.col("src").alias("node")).agg(F.min("dst").alias("group_id"))
-    labels = cut_lineage(own.union(first).groupBy(*keys, "node").agg(F.min("group_id").alias("group_id")))
-    for _ in range(max_iterations):
-        proposed = (
-            links.join(labels.withColumnRenamed("node", "dst"), [*keys, "dst"])
-            .groupBy(*keys, F.col("src").alias("node"))
-            .agg(F.min("group_id").alias("proposed"))
-        )
-        updated = labels.join(proposed, [*keys, "node"], "left").select(
-            *keys,
-            "node",
-            F.least("group_id", F.coalesce("proposed", "group_id")).alias("group_id"),
-            (F.coalesce("proposed", "group_id") < F.col("group_id")).alias("changed"),
-        )
-        # The check reads the checkpointed labels; only a round that changes
-        # something is written out as the next round's labels.
-        if updated.filter("changed").isEmpty():
-            break
-        labels = cut_lineage(updated).select(*keys, "node", "group_id")
-    return labels
-
-
-def lane_groups(lanes: DataFrame, max_iterations: int = 64) -> DataFrame:
+def lane_groups(lanes: DataFrame) -> DataFrame:
     """Connected groups of stores linked by any lane: ``store_id -> group_id`` (the smallest id).
 
-    Lanes never join stores of different regions and a region's lanes nearly
-    form a clique, so the propagation settles after one checking round.
     Transfers only happen inside a group, which lets planning split a
     product's work by group.
     """
     edges = lanes.select(F.col("from_store_id").alias("src"), F.col("to_store_id").alias("dst"))
-    return connected_groups(edges, max_iterations=max_iterations).select(
-        F.col("node").alias("store_id"), "group_id"
-    )
+    return connected_groups(edges).select(F.col("node").alias("store_id"), "group_id")

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from stockshift.functions.columns import FALLBACK_UNIT_PRICE, fallback_unit_price
 from stockshift.operators import kernels
-from stockshift.operators.lanes import LANE_KEY, clean_lanes, connected_groups, lane_groups
+from stockshift.operators.graphs import connected_groups
+from stockshift.operators.lanes import LANE_KEY, clean_lanes, lane_groups
 from stockshift.session import cut_lineage
 
 CANDIDATE_COLUMNS = [
@@ -53,12 +54,13 @@ def usable_lanes(lanes: DataFrame, max_distance_km: float | None = None) -> Data
     return clean
 
 
-def _candidate_pairs(excess: DataFrame, needed: DataFrame, lanes: DataFrame) -> DataFrame:
+def candidate_pairs(excess: DataFrame, needed: DataFrame, lanes: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Donor-receiver pairs with a lane, before ranking; ``distance_km`` still raw (may be null).
 
     Donors join their outgoing lanes by store, then receivers by (store,
     product): both are equi-joins on store keys, so no product, however
-    popular, gathers its candidates on one task.
+    popular, gathers its candidates on one task. With ``groups`` (store to lane
+    group) the pairs carry their ``group_id``.
     """
     donors = excess.filter(F.col("excess_units") > 0).select(
         F.col("store_id").alias("from_store_id"), "product_id", "excess_units"
@@ -66,6 +68,10 @@ def _candidate_pairs(excess: DataFrame, needed: DataFrame, lanes: DataFrame) ->
     receivers = needed.filter(F.col("needed_units") > 0).select(
         F.col("store_id").alias("to_store_id"), "product_id", "needed_units"
     )
+    if groups is not None:
+        # A donor without a receiver of the product in its group never meets a lane.
+        wanted = _with_groups(receivers, groups, "to_store_id").select("product_id", "group_id").distinct()
+        donors = _with_groups(donors, groups, "from_store_id").join(wanted, ["product_id", "group_id"], "left_semi")
     return (
         donors.join(lanes, "from_store_id")
         .filter(F.col("from_store_id") != F.col("to_store_id"))
@@ -106,7 +112,7 @@ def transfer_candidates(
     """
     # The pairs feed both the per-receiver counts and the ranked rows; writing
     # them once keeps the candidate join from running twice.
-    pairs = cut_lineage(_candidate_pairs(excess, needed, usable_lanes(lanes, max_distance_km)))
+    pairs = cut_lineage(candidate_pairs(excess, needed, usable_lanes(lanes, max_distance_km)))
     ranked = _rank_candidates(pairs)
     return ranked.select(
         "product_id",
@@ -164,15 +170,13 @@ def greedy_plan(
     Each candidate in the greedy order ships min(remaining need, remaining
     excess). The walk runs per (product, lane group) in a grouped kernel, which
     sorts its own group; ``seq`` is then the shipment's position in the same
-    order within its product (a window over shipments, at most donors plus
-    receivers per product). ``groups`` maps stores to lane groups
+    order within its product, numbered receiver by receiver. ``groups`` maps stores to lane groups
     (``lane_groups(lanes)`` when not given).
     """
-    pairs = _candidate_pairs(excess, needed, usable_lanes(lanes, max_distance_km))
     if groups is None:
         groups = lane_groups(lanes)
-    grouped = _with_groups(pairs, groups, "from_store_id")
-    shipments = grouped.select(
+    pairs = candidate_pairs(excess, needed, usable_lanes(lanes, max_distance_km), groups)
+    shipments = pairs.select(
         "product_id",
         "group_id",
         "from_store_id",
@@ -182,10 +186,9 @@ def greedy_plan(
         "distance_km",
         "unit_cost",
     ).groupBy("product_id", "group_id").applyInPandas(kernels.greedy_scan, _GREEDY_SCHEMA)
-    seq = Window.partitionBy("product_id").orderBy(*greedy_order())
-    return shipments.select(
+    return _rank_candidates(cut_lineage(shipments)).select(
         "product_id",
-        F.row_number().over(seq).cast("long").alias("seq"),
+        F.col("candidate_rank").alias("seq"),
         "from_store_id",
         "to_store_id",
         "units",
@@ -281,14 +284,7 @@ _REPAIR_SCHEMA = T.StructType(
 )
 
 
-# A (plan, product) with more requests than this is split into the connected
-# groups of its request graph before the capacity walk.
-SPLIT_REQUESTS_ABOVE = 50_000
-
-
-def repair_plan(
-    requests: DataFrame, excess: DataFrame, needed: DataFrame, split_above: int = SPLIT_REQUESTS_ABOVE
-) -> DataFrame:
+def repair_plan(requests: DataFrame, excess: DataFrame, needed: DataFrame) -> DataFrame:
     """Makes each proposed plan feasible, plan by plan and product by product in ``seq`` order.
 
     Self-transfers are dropped; units are capped by the donor's remaining
@@ -296,10 +292,8 @@ def repair_plan(
     rows left without units are dropped. Repairing the output again changes nothing.
 
     Requests of one plan and product interact only through the stores they
-    share. A (plan, product) with more than ``split_above`` requests is split
-    into the connected groups of its request graph (checkpointed label
-    propagation) and every group is walked by its own kernel call, so a plan
-    that asks for one product everywhere still spreads over many tasks.
+    share, so each connected group of their request graph is walked by its own
+    kernel call: a plan that asks for one product everywhere spreads over many tasks.
     """
     donor = excess.select(
         F.col("store_id").alias("from_store_id"),
@@ -315,17 +309,10 @@ def repair_plan(
     reqs = clean_requests(requests).select(
         "request_id", "plan_name", "product_id", "seq", "from_store_id", "to_store_id", "units"
     )
-    hot = reqs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > split_above).select(*keys)
-    if hot.isEmpty():
-        reqs = reqs.withColumn("group_id", F.lit(0).cast("long"))
-    else:
-        hot_reqs = reqs.join(hot, keys, "left_semi")
-        comps = connected_groups(
-            hot_reqs.select(*keys, F.col("from_store_id").alias("src"), F.col("to_store_id").alias("dst")), keys
-        ).select(*keys, F.col("node").alias("from_store_id"), "group_id")
-        reqs = reqs.join(comps, [*keys, "from_store_id"], "left").withColumn(
-            "group_id", F.coalesce("group_id", F.lit(0).cast("long"))
-        )
+    groups = connected_groups(
+        reqs.select(*keys, F.col("from_store_id").alias("src"), F.col("to_store_id").alias("dst")), keys
+    ).withColumnRenamed("node", "from_store_id")
+    reqs = reqs.join(groups, [*keys, "from_store_id"])
     rows = (
         reqs.join(donor, ["from_store_id", "product_id"], "left")
         .join(receiver, ["to_store_id", "product_id"], "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,22 +25,26 @@ def folder_tag(tables_dir: str) -> str:
 
 
 def result_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Where a query over ``tables_dir`` writes ``parts``: ``<output root>/<folder tag>/<parts>``.
+    """Where a query over ``tables_dir`` keeps ``parts``: ``<output root>/<folder tag>/<parts>``.
 
-    A rerun over the same folder replaces its earlier outputs; another folder's
-    outputs are never touched.
+    Tables that are merged into, and the progress of streams, stay at such a path between runs.
     """
     return output_path(spark, folder_tag(tables_dir), *parts)
 
 
-def publish(tables_dir: str, df: DataFrame, *parts: str, format: str = "parquet") -> DataFrame:
-    """Writes ``df`` under the folder's result path (replacing an earlier run) and returns the written table.
+def new_run(name: str) -> str:
+    """A folder of its own for what one run of ``name`` writes; earlier results stay as they are."""
+    return f"{name}/{uuid.uuid4().hex[:12]}"
+
+
+def publish(tables_dir: str, df: DataFrame, run: str, *parts: str, format: str = "parquet") -> DataFrame:
+    """Writes ``df`` into the folder of ``run`` (see ``new_run``) and returns the written table.
 
     Reading the written files back cuts the lineage: later steps and a lost
     executor start from the table, not from the raw inputs.
     """
     spark = df.sparkSession
-    path = result_path(spark, tables_dir, *parts)
+    path = result_path(spark, tables_dir, run, *parts)
     write_table(df, path, format=format)
     return spark.read.format(format).load(path)
 

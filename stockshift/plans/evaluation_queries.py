@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockshift.operators import analysis, evaluation, planning
 from stockshift.operators.lanes import lane_groups
-from stockshift.plans.common import all_priced_plans, classified, classified_once, load, publish
+from stockshift.plans.common import all_priced_plans, classified, classified_once, load, new_run, publish
 from stockshift.plans.transfer_queries import _greedy_ctes, priced_plans_ctes
 from stockshift.sources.tables import Tables
 
@@ -133,9 +133,10 @@ def greedy_plan_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Before, after, improvement and plan metrics of the greedy plan; writes both tables."""
     t = load(spark, tables_dir)
     c, plan = _greedy_inputs(t)
-    plan = publish(tables_dir, plan, "impact", "plan")
-    post = publish(tables_dir, evaluation.post_transfer_status(c, plan), "impact", "post_transfer_analysis")
-    return publish(tables_dir, evaluation.plan_impact(post, plan, t.products), "impact", "greedy")
+    run = new_run("impact")
+    plan = publish(tables_dir, plan, run, "plan")
+    post = publish(tables_dir, evaluation.post_transfer_status(c, plan), run, "post_transfer_analysis")
+    return publish(tables_dir, evaluation.plan_impact(post, plan, t.products), run, "greedy")
 
 
 # --- comparing plans -------------------------------------------------------
@@ -361,7 +362,7 @@ def prioritized_transfer_list(spark: SparkSession, tables_dir: str) -> DataFrame
     """The weighted winner as a named work list for the stores; writes it."""
     t = load(spark, tables_dir)
     weighted, priced = weighted_choice(t)
-    return publish(tables_dir, prioritized_list(t, weighted, priced), "prioritized_plan")
+    return publish(tables_dir, prioritized_list(t, weighted, priced), new_run("prioritized_plan"))
 
 
 EXECUTIVE_SUMMARY_SQL = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockshift.operators import analysis, profiling
-from stockshift.plans.common import classified, load, publish
+from stockshift.plans.common import classified, load, new_run, publish
 from stockshift.plans.sql import with_classified, with_daily
 
 # --- daily sales -------------------------------------------------------------
@@ -69,7 +69,7 @@ def sales_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load(spark, tables_dir)
-    return analysis.stock_cover(analysis.current_stock(t.inventory), analysis.daily_sales(t.sales))
+    return analysis.stock_cover(analysis.current_stock(t.inventory), t.sales)
 
 
 STOCK_COVER_SQL = with_classified(
@@ -115,7 +115,7 @@ FROM classified"""
 
 def inventory_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classifies every stocked pair and writes the analysis table."""
-    analysed = publish(tables_dir, classified(load(spark, tables_dir)), "analysis")
+    analysed = publish(tables_dir, classified(load(spark, tables_dir)), new_run("analysis"))
     return analysed.select(
         "store_id",
         "product_id",
@@ -135,7 +135,7 @@ EXCESS_INVENTORY_SQL = with_classified(
 
 def excess_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs above 21 days of cover with their excess units; writes the excess table."""
-    return publish(tables_dir, analysis.excess_inventory(classified(load(spark, tables_dir))), "excess")
+    return publish(tables_dir, analysis.excess_inventory(classified(load(spark, tables_dir))), new_run("excess"))
 
 
 NEEDED_INVENTORY_SQL = with_classified(
@@ -145,7 +145,7 @@ NEEDED_INVENTORY_SQL = with_classified(
 
 def needed_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs under 7 days of cover with the units to reach 7 days; writes the needed table."""
-    return publish(tables_dir, analysis.needed_inventory(classified(load(spark, tables_dir))), "needed")
+    return publish(tables_dir, analysis.needed_inventory(classified(load(spark, tables_dir))), new_run("needed"))
 
 
 IMBALANCE_SUMMARY_SQL = with_classified(

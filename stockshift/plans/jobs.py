@@ -1,7 +1,8 @@
 """End-to-end rebalancing runs: load and validate, analyse, plan, evaluate and publish.
 
-Every table a run writes goes under ``<output root>/<run name>/`` and replaces
-what an earlier (possibly failed) run left there, so a rerun never appends.
+Every table a run writes goes into the run's own folder under ``<output
+root>/<folder tag>/<run name>/``, so a rerun never appends to earlier results or
+takes them away.
 Large intermediate tables are written once and read back, which both cuts
 lineage and lets later steps start from them if an executor is lost.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockshift.operators import analysis, evaluation, genetic, planning
 from stockshift.operators.lanes import lane_groups
-from stockshift.plans.common import load, publish, result_path
+from stockshift.plans.common import load, new_run, publish, result_path
 from stockshift.plans.evaluation_queries import PRIORITIZED_COLUMNS, priority_order
 from stockshift.plans.transfer_queries import _greedy_ctes
 from stockshift.sources.ingest import inventory_ingest, sales_ingest
@@ -64,10 +65,11 @@ SELECT 'greedy' AS best_method, coalesce((SELECT sum(transport_cost) FROM plan),
 def run_summary_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greedy rebalancing summarised as one JSON record with its run time."""
     t = load(spark, tables_dir)
-    c = publish(tables_dir, analysis.analyze(t.inventory, t.sales), "run_summary", "analysis")
+    run = new_run("run_summary")
+    c = publish(tables_dir, analysis.analyze(t.inventory, t.sales), run, "analysis")
     excess, needed = analysis.excess_inventory(c), analysis.needed_inventory(c)
     plan = planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes))
-    return write_run_record(run_summary(plan, c, "greedy"), result_path(spark, tables_dir, "run_summary", "record"))
+    return write_run_record(run_summary(plan, c, "greedy"), result_path(spark, tables_dir, run, "record"))
 
 
 def _validated(spark: SparkSession, tables_dir: str, run: str) -> tuple[Tables, DataFrame, DataFrame]:
@@ -105,11 +107,11 @@ GREEDY_JOB_COLUMNS = [
 def rebalance_greedy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greedy rebalancing end to end; returns the prioritised plan for the stores.
 
-    Writes, under ``rebalance_greedy/``: the validated inputs and quarantine,
+    Writes, into its run folder: the validated inputs and quarantine,
     the analysis, excess and needed tables, the plan, the post-transfer
     analysis and impact, the run record and the prioritised plan.
     """
-    run = "rebalance_greedy"
+    run = new_run("rebalance_greedy")
     t, sales, inventory = _validated(spark, tables_dir, run)
     c = publish(tables_dir, analysis.analyze(inventory, sales), run, "analysis")
     excess = publish(tables_dir, analysis.excess_inventory(c), run, "excess")
@@ -129,10 +131,10 @@ def rebalance_all_methods_job(
 ) -> DataFrame:
     """Greedy and evolutionary planning end to end, weighted winner, prioritised winning plan.
 
-    Each plan's impact is written under ``rebalance_all/impact/<method>``;
+    Each plan's impact is written under ``impact/<method>`` in the run folder;
     the weighted scores, the plans and the prioritised winner are written too.
     """
-    run = "rebalance_all"
+    run = new_run("rebalance_all")
     t, sales, inventory = _validated(spark, tables_dir, run)
     c = publish(tables_dir, analysis.analyze(inventory, sales), run, "analysis")
     excess = publish(tables_dir, analysis.excess_inventory(c), run, "excess")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockshift.operators import lanes as lane_ops
-from stockshift.plans.common import gaps, load, publish, result_path
+from stockshift.plans.common import gaps, load, new_run, publish, result_path
 from stockshift.plans.sql import with_classified
 from stockshift.sources.matrix import read_lane_matrices, write_matrix
 
@@ -44,7 +44,7 @@ TARIFF_LANE_COSTS_SQL = PAIRS_CTE + _tariff_sql("pairs")
 
 def tariff_lane_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every store pair priced by the tariff; writes the lanes table."""
-    return publish(tables_dir, lane_ops.tariff_lanes(load(spark, tables_dir).stores), "lanes", "tariff")
+    return publish(tables_dir, lane_ops.tariff_lanes(load(spark, tables_dir).stores), new_run("lanes"), "tariff")
 
 
 ROAD_LANE_COSTS_SQL = """
@@ -151,8 +151,8 @@ def uncovered_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lane_matrix_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes distance and cost matrices of the lanes; returns the cost matrix as written."""
     lanes = load(spark, tables_dir).lanes
-    write_matrix(lanes, "distance_km", result_path(spark, tables_dir, "matrices", "distance"))
-    cost_path = write_matrix(lanes, "unit_cost", result_path(spark, tables_dir, "matrices", "cost"))
+    write_matrix(lanes, "distance_km", result_path(spark, tables_dir, new_run("matrices"), "distance"))
+    cost_path = write_matrix(lanes, "unit_cost", result_path(spark, tables_dir, new_run("matrices"), "cost"))
     return spark.read.option("header", True).csv(cost_path)
 
 
@@ -171,6 +171,6 @@ LEFT JOIN lanes_u l ON l.from_store_id = f.store_id AND l.to_store_id = t.store_
 def lane_matrix_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the two lane matrices, reads them back and returns one long lanes table."""
     lanes = load(spark, tables_dir).lanes
-    d = write_matrix(lanes, "distance_km", result_path(spark, tables_dir, "matrices", "import_distance"))
-    c = write_matrix(lanes, "unit_cost", result_path(spark, tables_dir, "matrices", "import_cost"))
+    d = write_matrix(lanes, "distance_km", result_path(spark, tables_dir, new_run("matrices"), "import_distance"))
+    c = write_matrix(lanes, "unit_cost", result_path(spark, tables_dir, new_run("matrices"), "import_cost"))
     return read_lane_matrices(spark, d, c)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockshift.operators import network, planning
-from stockshift.plans.common import load, publish, result_path
+from stockshift.plans.common import load, new_run, publish, result_path
 from stockshift.plans.transfer_queries import _greedy_ctes, named_plan
 from stockshift.session import cut_lineage
 from stockshift.sources.graphml import read_graphml, write_graphml
@@ -211,7 +211,7 @@ def graphml_export(spark: SparkSession, tables_dir: str, plan_name: str = "legac
     """Writes a proposed plan's network as one GraphML document; returns its lines with their part file."""
     t = load(spark, tables_dir)
     nodes, edges = _request_network(t, plan_name)
-    path = write_graphml(nodes, edges, result_path(spark, tables_dir, "graphml", "export"))
+    path = write_graphml(nodes, edges, result_path(spark, tables_dir, new_run("graphml"), "export"))
     return spark.read.text(path).select(F.input_file_name().alias("part_file"), "value")
 
 
@@ -237,7 +237,7 @@ def graphml_reload(spark: SparkSession, tables_dir: str, plan_name: str = "legac
     """Writes a proposed plan's network as GraphML, reads the files back and returns the typed edge table."""
     t = load(spark, tables_dir)
     nodes, edges = _request_network(t, plan_name)
-    path = write_graphml(nodes, edges, result_path(spark, tables_dir, "graphml", "reload"))
+    path = write_graphml(nodes, edges, result_path(spark, tables_dir, new_run("graphml"), "reload"))
     _, back = read_graphml(spark, path)
     return back.select(
         "from_store_id",
@@ -255,11 +255,12 @@ TRANSFER_NETWORK_JOB_SQL = NETWORK_CTES + SUMMARY_CTE + "\nSELECT * FROM summary
 def transfer_network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the chosen (greedy) plan's network, writes nodes, edges, GraphML, summary and rankings."""
     t = load(spark, tables_dir)
-    named = publish(tables_dir, named_plan(t), "network", "named_plan")
-    nodes = publish(tables_dir, network.network_nodes(named, t.stores), "network", "nodes")
-    edges = publish(tables_dir, network.network_edges(named), "network", "edges")
-    write_graphml(nodes, edges, result_path(spark, tables_dir, "network", "graphml"))
-    summary = publish(tables_dir, network.network_summary(nodes, edges), "network", "summary")
-    write_table(network.top_network_stores(nodes, 10), result_path(spark, tables_dir, "network", "top_stores"))
-    write_table(network.top_routes(edges, 15), result_path(spark, tables_dir, "network", "top_routes"))
+    run = new_run("network")
+    named = publish(tables_dir, named_plan(t), run, "named_plan")
+    nodes = publish(tables_dir, network.network_nodes(named, t.stores), run, "nodes")
+    edges = publish(tables_dir, network.network_edges(named), run, "edges")
+    write_graphml(nodes, edges, result_path(spark, tables_dir, run, "graphml"))
+    summary = publish(tables_dir, network.network_summary(nodes, edges), run, "summary")
+    write_table(network.top_network_stores(nodes, 10), result_path(spark, tables_dir, run, "top_stores"))
+    write_table(network.top_routes(edges, 15), result_path(spark, tables_dir, run, "top_routes"))
     return summary

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockshift.operators import evaluation, genetic, planning
 from stockshift.operators.lanes import lane_groups
-from stockshift.plans.common import all_priced_plans, gaps, greedy, load, publish, repaired_requests
+from stockshift.plans.common import all_priced_plans, gaps, greedy, load, new_run, publish, repaired_requests
 from stockshift.plans.sql import CLASSIFIED_CTES
 from stockshift.session import cut_lineage
 
@@ -96,7 +96,7 @@ GREEDY_PLAN_CAPPED_SQL = _greedy_ctes(500.0) + "\n" + PLAN_SELECT
 
 def greedy_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The greedy plan; writes the plan table."""
-    return publish(tables_dir, greedy(load(spark, tables_dir)), "plans", "greedy").select(*planning.PLAN_COLUMNS)
+    return publish(tables_dir, greedy(load(spark, tables_dir)), new_run("plans"), "greedy").select(*planning.PLAN_COLUMNS)
 
 
 def greedy_plan_capped(spark: SparkSession, tables_dir: str) -> DataFrame:

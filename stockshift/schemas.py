@@ -46,15 +46,6 @@ INVENTORY_RAW = T.StructType(
     ]
 )
 
-INVENTORY = T.StructType(
-    [
-        T.StructField("store_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("current_stock", T.DoubleType()),
-        T.StructField("last_updated", T.DateType()),
-    ]
-)
-
 LANES = T.StructType(
     [
         T.StructField("from_store_id", T.LongType()),
@@ -120,9 +111,9 @@ TABLES = {
 REQUIRED = {
     "stores": ["store_id"],
     "products": ["product_id"],
-    "store_sales": ["date", "store_id", "product_id", "quantity"],
-    "inventory": ["store_id", "product_id"],
-    "lanes": ["from_store_id", "to_store_id"],
+    "store_sales": ["date", "store_id", "product_id", "quantity", "recorded_at"],
+    "inventory": ["store_id", "product_id", "last_updated"],
+    "lanes": ["from_store_id", "to_store_id", "unit_cost"],
     "demand_signals": ["date", "store_id", "product_id"],
     "holiday_calendar": ["ds", "holiday"],
     "transfer_requests": ["request_id", "plan_name", "from_store_id", "to_store_id", "product_id"],
@@ -131,17 +122,3 @@ REQUIRED = {
 
 # Names under which a stock export may carry its stock column, in order of preference.
 STOCK_COLUMN_ALIASES = ["quantity", "current_stock", "stock_quantity", "inventory_level"]
-
-PRICED_PLANS = T.StructType(
-    [
-        T.StructField("plan_name", T.StringType()),
-        T.StructField("request_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("from_store_id", T.LongType()),
-        T.StructField("to_store_id", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("distance_km", T.DoubleType()),
-        T.StructField("transport_cost", T.DoubleType()),
-    ]
-)

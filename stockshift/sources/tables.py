@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,12 @@ def _declared(kind: str, present: list[str]) -> T.StructType:
     return T.StructType(fields)
 
 
+def _converted(df: DataFrame, field: T.StructField) -> Column:
+    """The column in its declared type; a value that has none there (a NaN id, say) becomes null."""
+    column = F.col(f"`{field.name}`")
+    return column if df.schema[field.name].dataType == field.dataType else column.try_cast(field.dataType).alias(field.name)
+
+
 def read_table(spark: SparkSession, path: str, kind: str, format: str = "parquet") -> DataFrame:
     """Scan one input table with its declared schema and required-column check.
 
@@ -67,14 +73,10 @@ def read_table(spark: SparkSession, path: str, kind: str, format: str = "parquet
                 )
         df = text.select(*cols)
     else:
-        # Only the declared columns that the file has are requested; the rest are null.
-        available = T.StructType([f for f in declared.fields if f.name in present])
-        df = spark.read.schema(available).format(format).load(path)
-        df = df.select(
-            *[
-                F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in declared.fields
-            ]
+        # The file's own types are kept for the scan; a column is only converted where they differ.
+        found = spark.read.format(format).load(path)
+        df = found.select(
+            *[_converted(found, f) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in declared.fields]
         )
     if kind == "inventory":
         stock = next(a for a in schemas.STOCK_COLUMN_ALIASES if a in present)

@@ -125,7 +125,7 @@ def test_classification_boundaries(spark):
 
 def test_velocity_median_interpolates(spark):
     sales, inventory = _boundary_inputs(spark)
-    cover = analysis.stock_cover(analysis.current_stock(inventory), analysis.daily_sales(sales))
+    cover = analysis.stock_cover(analysis.current_stock(inventory), sales)
     v = {r.store_id: r for r in analysis.sales_velocity(cover).collect()}
     assert v[1].median_rate == 3.75
     assert {s for s, r in v.items() if r.sales_velocity == "Fast"} == {1, 3, 4}

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockshift.operators import analysis
+from stockshift.plans.ingest_queries import snapshot_upsert
 from stockshift.sources.graphml import read_graphml, write_graphml
 from stockshift.sources.ingest import inventory_ingest, quarantined, sales_ingest
 from stockshift.sources.matrix import read_lane_matrices, write_matrix
@@ -201,3 +202,43 @@ def test_normalize_table_casts_text_columns(spark):
     inv = spark.createDataFrame([("1.0", "2.0", "oops", "2024-01-01")], "store_id string, product_id string, inventory_level string, last_updated string")
     out = normalize_table(inv, "inventory").first()
     assert (out.store_id, out.product_id, out.current_stock) == (1, 2, 0.0)
+
+
+def test_parts_of_a_month_merge_in_any_order_and_again(spark, tmp_path):
+    day = dt.date(2024, 1, 2)
+    lines = [
+        (day, 1, 1, float(q), 1.0, 1.0, dt.datetime(2024, 1, loaded, 8)) for q, loaded in [(5, 3), (7, 9), (6, 5)]
+    ] + [(day, 2, 1, 4.0, None, None, dt.datetime(2024, 1, 20)), (day, 3, 1, 2.0, None, None, None)]
+    schema = "date date, store_id long, product_id long, quantity double, revenue double, cost double, recorded_at timestamp"
+    feed = lambda rows: spark.createDataFrame(rows, schema)
+    whole = sorted(merge_sales_batches(feed(lines), str(tmp_path / "whole")).collect(), key=lambda r: r.store_id)
+    assert [r.quantity for r in whole] == [7.0, 4.0, 2.0]
+    for name, parts in {"forward": [lines[:2], lines[2:], lines[:2]], "back": [lines[3:], lines[1:3], lines[:1]], "grown": [lines[:1], lines]}.items():
+        for part in parts:
+            table = merge_sales_batches(feed(part), str(tmp_path / name))
+        assert sorted(table.collect(), key=lambda r: r.store_id) == whole, name
+
+
+def test_stock_batches_under_their_ids(spark, tmp_path):
+    counts = [(1.0, 1.0, 5.0, dt.date(2024, 1, 3)), (1.0, 1.0, 9.0, dt.date(2024, 1, 2)), (1.0, 1.0, 6.0, dt.date(2024, 1, 3)), (2.0, 1.0, None, dt.date(2024, 1, 3))]
+    export = lambda rows: spark.createDataFrame(rows, "store_id double, product_id double, current_stock double, last_updated date")
+    want = [(1, 1, 6.0, dt.date(2024, 1, 3), 3), (2, 1, 0.0, dt.date(2024, 1, 3), 1)]
+    for name, parts in {"once": [("a", counts)], "back": [("b", counts[2:]), ("a", counts[:2]), ("b", counts[2:])]}.items():
+        for batch_id, part in parts:
+            table = snapshot_upsert(export(part), str(tmp_path / name), batch_id)
+        assert sorted(map(tuple, table.collect())) == want, name
+    again = snapshot_upsert(export(counts[:1]), str(tmp_path / "once"), "new")
+    assert sorted(map(tuple, again.collect())) == [(*want[0][:4], 4), want[1]]
+
+
+def test_parquet_with_other_number_types_and_nan_ids(spark, tmp_path):
+    spark.sql("SELECT 3 AS store_id, 7L AS product_id, 4 AS current_stock, DATE'2024-01-03' AS last_updated").write.parquet(str(tmp_path / "i"))
+    assert [tuple(r)[:3] for r in analysis.current_stock(read_table(spark, str(tmp_path / "i"), "inventory")).collect()] == [(3, 7, 4.0)]
+    odd = spark.createDataFrame([(float("nan"), 7.0, 1.0, dt.date(2024, 1, 3))], "store_id double, product_id double, current_stock double, last_updated date")
+    assert analysis.current_stock(odd).first().store_id is None
+
+
+def test_lanes_without_cost_fail(spark, tmp_path):
+    spark.createDataFrame([(1, 2, 3.0)], "from_store_id long, to_store_id long, distance_km double").write.parquet(str(tmp_path / "l"))
+    with pytest.raises(MissingColumnError):
+        read_table(spark, str(tmp_path / "l"), "lanes")

@@ -4,15 +4,7 @@ from __future__ import annotations
 
 import re
 
-import pytest
-
-from stockshift.plans import (
-    evaluation_queries,
-    inventory_queries,
-    lane_queries,
-    network_queries,
-    transfer_queries,
-)
+from stockshift.plans import inventory_queries
 
 
 def plan_text(df) -> str:
@@ -36,24 +28,30 @@ def test_plan_filter_reaches_the_request_scan(spark, small):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(plan_name,legacy_tool\)", text)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        inventory_queries.inventory_classification,
-        inventory_queries.sales_velocity,
-        lane_queries.lane_audit,
-        evaluation_queries.inventory_kpis,
-        network_queries.network_edges,
-        transfer_queries.request_plan_costs,
-    ],
-)
-def test_no_row_at_a_time_python(spark, small, query):
-    text = plan_text(query(spark, small))
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-
-
-def test_python_only_in_the_planner_kernel(spark, small):
-    text = plan_text(transfer_queries.greedy_transfer_plan(spark, small))
-    assert "BatchEvalPython" not in text
-    text = plan_text(inventory_queries.stock_cover(spark, small))
-    assert "FlatMapGroupsInPandas" not in text
+def operator_frames(spark, small):
+    """The operators' own frames, before anything is written and read back."""
+    from stockshift.operators import analysis, lanes, planning
+    from stockshift.plans.common import load
+
+    t = load(spark, small)
+    classified = analysis.analyze(t.inventory, t.sales)
+    return {
+        "classified": classified,
+        "excess": analysis.excess_inventory(classified),
+        "summary": analysis.imbalance_summary(classified),
+        "audit": lanes.lane_audit(t.lanes),
+        "costs": planning.request_plan_pricing(t.requests, t.lanes),
+    }
+
+
+def test_no_python_outside_the_planning_kernels(spark, small):
+    for name, df in operator_frames(spark, small).items():
+        assert "Python" not in plan_text(df) and "Pandas" not in plan_text(df), name
+
+
+def test_sales_are_shuffled_once_for_stock_cover(spark, small):
+    frames = operator_frames(spark, small)
+    for name in ("classified", "excess"):
+        scans = re.findall(r"ReadSchema: (struct<date:[^\n]*>)", plan_text(frames[name]))
+        assert sorted(s.count(":") for s in scans) == [1, 5], (name, scans)
+        assert all("revenue" not in s for s in scans)

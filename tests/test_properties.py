@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockshift.operators import kernels, planning
+from stockshift.operators import genetic, kernels, planning
 
 EXCESS = "store_id long, product_id long, excess_units long"
 NEEDED = "store_id long, product_id long, needed_units long"
@@ -156,7 +156,7 @@ def test_greedy_kernel_handles_exhausted_donors():
     assert list(zip(out.from_store_id, out.to_store_id, out.units)) == [(10, 2, 5), (11, 2, 1)]
 
 
-def test_repair_split_into_request_groups_matches_unsplit(spark):
+def test_repair_of_separate_request_groups(spark):
     # Two disconnected clusters of requests for one product in one plan, plus a chain linking three stores.
     reqs = [
         (1, "p", 1, 1, 2, 1, 5), (2, "p", 2, 3, 2, 1, 5), (3, "p", 3, 3, 4, 1, 9),
@@ -166,9 +166,8 @@ def test_repair_split_into_request_groups_matches_unsplit(spark):
     r = spark.createDataFrame(reqs, schema).withColumn("requested_at", F.current_timestamp())
     e = spark.createDataFrame([(1, 1, 4), (3, 1, 8), (7, 1, 6)], EXCESS)
     n = spark.createDataFrame([(2, 1, 7), (4, 1, 3), (8, 1, 2), (9, 1, 9)], NEEDED)
-    whole = sorted((x.request_id, x.units) for x in planning.repair_plan(r, e, n).collect())
-    split = sorted((x.request_id, x.units) for x in planning.repair_plan(r, e, n, split_above=1).collect())
-    assert whole == split == brute_force_repair(reqs, [(1, 1, 4), (3, 1, 8), (7, 1, 6)], [(2, 1, 7), (4, 1, 3), (8, 1, 2), (9, 1, 9)])
+    repaired = sorted((x.request_id, x.units) for x in planning.repair_plan(r, e, n).collect())
+    assert repaired == brute_force_repair(reqs, [(1, 1, 4), (3, 1, 8), (7, 1, 6)], [(2, 1, 7), (4, 1, 3), (8, 1, 2), (9, 1, 9)])
 
 
 def _union_find_groups(edges):
@@ -194,7 +193,7 @@ def _union_find_groups(edges):
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(1, 12), st.integers(1, 12)), min_size=1, max_size=25))
 def test_connected_groups_match_union_find(spark, edges):
-    from stockshift.operators.lanes import connected_groups
+    from stockshift.operators.graphs import connected_groups
 
     df = spark.createDataFrame(edges, "k string, src long, dst long")
     got = {(r.k, r.node): r.group_id for r in connected_groups(df, ["k"]).collect()}
@@ -223,3 +222,24 @@ def test_exact_median_matches_the_sorted_middle(spark, values):
 
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
     assert exact_median(df, "x", accuracy=50) == statistics.median(values)
+
+
+def test_a_long_lane_chain_is_one_group(spark):
+    # Stores 1..130 in a row; 119 and 121 have more than enough for store 120.
+    lanes = spark.createDataFrame(
+        [(a, b, 1.0, 1.0) for i in range(1, 130) for a, b in ((i, i + 1), (i + 1, i))],
+        "from_store_id long, to_store_id long, distance_km double, unit_cost double",
+    )
+    excess, needed = spark.createDataFrame([(119, 1, 10), (121, 1, 10)], EXCESS), spark.createDataFrame([(120, 1, 10)], NEEDED)
+    plans = [planning.greedy_plan(excess, needed, lanes), genetic.genetic_plan(excess, needed, lanes, population=8, generations=3)]
+    assert [sum(r.units for r in plan.collect()) for plan in plans] == [10, 10]
+
+
+def test_repair_along_a_long_chain_of_requests(spark):
+    # Each store is asked by its neighbour; store 120 is offered its need twice.
+    reqs = [(i, "p", i, i, i + 1, 1, 10) for i in range(1, 130)] + [(500, "p", 500, 121, 120, 1, 10)]
+    schema = "request_id long, plan_name string, seq long, from_store_id long, to_store_id long, product_id long, units long"
+    r = spark.createDataFrame(reqs, schema).withColumn("requested_at", F.current_timestamp())
+    excess, needed = [(119, 1, 10), (121, 1, 10)], [(120, 1, 10)]
+    got = planning.repair_plan(r, spark.createDataFrame(excess, EXCESS), spark.createDataFrame(needed, NEEDED)).collect()
+    assert [(x.request_id, x.units) for x in got] == [(119, 10)]
