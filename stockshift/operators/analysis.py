@@ -382,3 +382,14 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("long").alias("rank"), *df.columns)
+
+
+def arrival_delay(sales: DataFrame) -> DataFrame:
+    """Lines per number of days between the business day and loading (UTC), and the percentage arrived by then.
+
+    Lines sent twice count once. There is one row per delay, so the running total is small.
+    """
+    loaded_day = F.floor(F.unix_micros("recorded_at") / F.lit(86_400_000_000))
+    delays = sales.distinct().groupBy((loaded_day - F.unix_date("date")).cast("long").alias("delay_days")).agg(F.count("*").alias("lines"))
+    so_far = F.sum("lines").over(Window.orderBy("delay_days"))
+    return delays.select("delay_days", "lines", (100.0 * so_far / F.sum("lines").over(Window.partitionBy())).alias("arrived_pct"))

@@ -29,7 +29,7 @@ def connected_groups(edges: DataFrame, keys: list[str] | None = None) -> DataFra
     links = cut_lineage(edges.union(turned).distinct())
     # The first parent is the smallest neighbour; it needs no join.
     parents = links.groupBy(*keys, F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("parent"))
-    labels = _with_grandparents(cut_lineage(parents), keys)
+    labels = _with_grandparents(parents, keys)
     seen = _fingerprint(labels, keys)
     while True:
         nearest = (
@@ -45,7 +45,7 @@ def connected_groups(edges: DataFrame, keys: list[str] | None = None) -> DataFra
             )).alias("offer"),
         )
         parents = offers.select(*keys, "offer.*").groupBy(*keys, "node").agg(F.min("parent").alias("parent"))
-        updated = _with_grandparents(cut_lineage(parents), keys)
+        updated = _with_grandparents(parents, keys)
         before, seen = seen, _fingerprint(updated, keys)
         if before == seen:
             return updated.select(*keys, "node", F.col("grand").alias("group_id"))

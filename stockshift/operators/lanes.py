@@ -10,11 +10,6 @@ from stockshift.operators.graphs import connected_groups
 
 LANE_KEY = ["from_store_id", "to_store_id"]
 
-# Largest store table that is broadcast to build the all-pairs distance table;
-# above it the pairs come from a partitioned cartesian product.
-BROADCAST_STORE_LIMIT = 200_000
-
-
 def clean_lanes(lanes: DataFrame) -> DataFrame:
     """Lanes with exact repeats once and NaN distance or cost turned into null."""
     return lanes.distinct().select(
@@ -36,16 +31,10 @@ def _stores_side(stores: DataFrame, prefix: str) -> DataFrame:
 def store_distances(stores: DataFrame, with_cities: bool = False) -> DataFrame:
     """Great-circle distance for every ordered pair of stores, 0 on the diagonal.
 
-    The output has n^2 rows by definition. The store dimension is broadcast to
-    every task of the other side when its row count is under
-    ``BROADCAST_STORE_LIMIT``; otherwise both sides are repartitioned and
-    Spark runs a cartesian product.
+    The output has n^2 rows by definition.
     """
-    n = stores.count()
     left = _stores_side(stores, "from")
     right = _stores_side(stores, "to")
-    if n <= BROADCAST_STORE_LIMIT:
-        right = F.broadcast(right)
     pairs = left.crossJoin(right)
     diagonal = F.col("from_store_id") == F.col("to_store_id")
     dist = F.when(diagonal, F.lit(0.0)).otherwise(
@@ -95,6 +84,32 @@ def road_lane_costs(lanes: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def quote_outliers(priced: DataFrame, factor: float = 1.25) -> DataFrame:
+    """Lanes of ``road_lane_costs`` whose quote departs from the tariff by more than ``factor`` either way.
+
+    Lanes without a quote or a positive tariff price have no ratio and are left out.
+    """
+    margin = 1e-9
+    ratio = F.when((F.col("tariff_cost") > 0) & ~F.isnan("tariff_cost"), F.col("quoted_cost") / F.col("tariff_cost"))
+    direction = F.when(F.col("ratio") > factor + margin, "high").when(F.col("ratio") < 1 / factor - margin, "low")
+    return priced.withColumn("ratio", ratio).withColumn("direction", direction).filter(F.col("direction").isNotNull())
+
+
+def agreed_cities(stores: DataFrame) -> DataFrame:
+    """``store_id``, ``city``, ``clean_city`` and ``changed``: the spelling that most stores of a city use.
+
+    Names that differ in case or outer spaces only mean one city; ties go to the
+    first spelling by code point. A blank name has no spelling.
+    """
+    named = stores.select("store_id", "city", F.nullif(F.trim("city"), F.lit("")).alias("spelling"))
+    place = F.lower("spelling").alias("place")
+    counts = named.filter(F.col("spelling").isNotNull()).groupBy(place, "spelling").agg(F.count("*").alias("n"))
+    agreed = counts.groupBy("place").agg(F.min(F.struct(-F.col("n"), "spelling")).alias("best"))
+    return named.withColumn("place", place).join(agreed, "place", "left").select(
+        "store_id", "city", F.col("best.spelling").alias("clean_city"), (~F.col("city").eqNullSafe(F.col("best.spelling"))).alias("changed")
+    )
+
+
 def _lane_ids(lanes: DataFrame) -> DataFrame:
     return (
         lanes.select(F.col("from_store_id").alias("store_id"))

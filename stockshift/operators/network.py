@@ -164,11 +164,21 @@ def hub_subgraph(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
-def flow_intensity(df: DataFrame, value: str = "total_units", key: str = "store_id") -> DataFrame:
-    """``value`` scaled to [0, 1]: min-max (null when flat) and as a share of the maximum (null when 0)."""
+def hub_map_stores(subgraph: DataFrame, nodes: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The stores at either end of ``hub_subgraph``'s edges with their units, flagged ``is_hub`` (hubs are at most ``k`` rows)."""
+    ends = subgraph.select(F.explode(F.array("from_store_id", "to_store_id")).alias("store_id")).distinct()
+    flags = F.broadcast(hubs.select("store_id", F.lit(True).alias("hub")))
+    units = ["total_units_in", "total_units_out", "total_units"]
+    return nodes.select("store_id", "store_name", *units).join(ends, "store_id", "left_semi").join(flags, "store_id", "left").select(
+        "store_id", "store_name", *units, F.coalesce("hub", F.lit(False)).alias("is_hub")
+    )
+
+
+def flow_intensity(df: DataFrame, value: str = "total_units", keys: tuple[str, ...] = ("store_id",)) -> DataFrame:
+    """``value`` of each row (a store or a route, named by ``keys``) scaled to [0, 1]: min-max (null when flat) and as a share of the maximum (null when 0)."""
     rng = df.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     return df.crossJoin(F.broadcast(rng)).select(
-        key,
+        *keys,
         value,
         F.when(F.col("_hi") == F.col("_lo"), F.lit(None).cast("double"))
         .otherwise((F.col(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))

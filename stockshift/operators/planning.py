@@ -164,6 +164,7 @@ def greedy_plan(
     lanes: DataFrame,
     max_distance_km: float | None = None,
     groups: DataFrame | None = None,
+    most_worth: DataFrame | None = None,
 ) -> DataFrame:
     """Greedy plan: largest needs first, nearest donors first, partial fills allowed.
 
@@ -171,11 +172,15 @@ def greedy_plan(
     excess). The walk runs per (product, lane group) in a grouped kernel, which
     sorts its own group; ``seq`` is then the shipment's position in the same
     order within its product, numbered receiver by receiver. ``groups`` maps stores to lane groups
-    (``lane_groups(lanes)`` when not given).
+    (``lane_groups(lanes)`` when not given). ``most_worth`` (``product_id``,
+    ``buying_cost``) leaves out lanes that cost as much per unit or more.
     """
     if groups is None:
         groups = lane_groups(lanes)
     pairs = candidate_pairs(excess, needed, usable_lanes(lanes, max_distance_km), groups)
+    if most_worth is not None:
+        cheaper = F.coalesce(F.col("unit_cost") < F.col("buying_cost"), F.lit(True))
+        pairs = pairs.join(most_worth, "product_id", "left").filter(cheaper)
     shipments = pairs.select(
         "product_id",
         "group_id",
@@ -197,6 +202,30 @@ def greedy_plan(
     )
 
 
+def buying_costs(products: DataFrame) -> DataFrame:
+    """``product_id`` and ``buying_cost`` of the products with a known, positive cost."""
+    known = products.filter((F.col("cost") > 0) & ~F.isnan("cost"))
+    return known.select("product_id", F.col("cost").alias("buying_cost")).dropDuplicates(["product_id"])
+
+
+def purchases(needed: DataFrame, plan: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per need: what the plan ships and at what cost, and what is left to buy (its cost null where unknown)."""
+    shipped = plan.groupBy(F.col("to_store_id").alias("store_id"), "product_id").agg(
+        F.sum("units").alias("shipped_units"), F.sum("transport_cost").alias("transport_cost")
+    )
+    rows = needed.filter("needed_units > 0").join(shipped, ["store_id", "product_id"], "left").join(prices, "product_id", "left")
+    bought = F.col("needed_units") - F.coalesce("shipped_units", F.lit(0))
+    return rows.select(
+        "store_id",
+        "product_id",
+        "needed_units",
+        F.coalesce("shipped_units", F.lit(0)).cast("long").alias("shipped_units"),
+        F.coalesce("transport_cost", F.lit(0.0)).alias("transport_cost"),
+        bought.alias("bought_units"),
+        F.when(bought == 0, 0.0).otherwise(bought * F.col("buying_cost")).alias("purchase_cost"),
+    )
+
+
 def unmet_need(needed: DataFrame, plan: DataFrame) -> DataFrame:
     """Receivers whose need exceeds what the plan delivers, with the shortfall."""
     received = plan.groupBy(F.col("to_store_id").alias("store_id"), "product_id").agg(

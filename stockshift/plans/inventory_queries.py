@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockshift.operators import analysis, profiling
-from stockshift.plans.common import classified, load, new_run, publish
+from stockshift.operators import analysis, profiling, readiness
+from stockshift.plans.common import classified, classified_once, load, new_run, publish
 from stockshift.plans.sql import with_classified, with_daily
 
 # --- daily sales -------------------------------------------------------------
@@ -353,3 +353,34 @@ def top_stores_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten stores with the most units sold."""
     daily = analysis.daily_sales(load(spark, tables_dir).sales)
     return profiling.top_stores(daily, "quantity", 10, alias="units")
+
+
+RUN_READINESS_REPORT_SQL = with_classified(
+    """,
+known AS (SELECT DISTINCT * FROM lanes WHERE from_store_id <> to_store_id),
+roles AS (
+  SELECT DISTINCT store_id, CASE inventory_status WHEN 'Excess' THEN 'donor' ELSE 'receiver' END AS role
+  FROM classified WHERE inventory_status <> 'Balanced'),
+checks AS (
+  SELECT 'transferable_products' AS "check",
+         (SELECT count(*) FROM (SELECT product_id FROM classified GROUP BY product_id
+           HAVING bool_or(inventory_status = 'Excess') AND bool_or(inventory_status = 'Needed'))) AS affected,
+         (SELECT count(DISTINCT product_id) FROM classified) AS total
+  UNION ALL SELECT 'sales_unknown_store', count(*) FILTER (WHERE store_id NOT IN (SELECT store_id FROM stores)), count(*) FROM store_sales
+  UNION ALL SELECT 'sales_unknown_product', count(*) FILTER (WHERE product_id NOT IN (SELECT product_id FROM products)), count(*) FROM store_sales
+  UNION ALL SELECT 'stock_unknown_store', count(*) FILTER (WHERE store_id NOT IN (SELECT store_id FROM stores)), count(*) FROM classified
+  UNION ALL SELECT 'stock_unknown_product', count(*) FILTER (WHERE product_id NOT IN (SELECT product_id FROM products)), count(*) FROM classified
+  UNION ALL SELECT 'unusable_lanes', count(*) FILTER (WHERE unit_cost IS NULL OR isnan(unit_cost) OR unit_cost <= 0), count(*) FROM known
+  UNION ALL SELECT 'uncovered_stores',
+         count(*) FILTER (WHERE CASE role WHEN 'donor' THEN store_id NOT IN (SELECT from_store_id FROM lanes)
+                                ELSE store_id NOT IN (SELECT to_store_id FROM lanes) END), count(*) FROM roles)
+SELECT "check", affected, total, CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * affected / total END AS share_pct,
+       CASE "check" WHEN 'transferable_products' THEN affected < 10 ELSE affected > 0 END AS warning
+FROM checks"""
+)
+
+
+def run_readiness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven checks of the inputs before a run: ids, lanes, uncovered stores and products that can be transferred."""
+    t = load(spark, tables_dir)
+    return readiness.report(classified_once(t), t.sales, t.stores, t.products, t.lanes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockshift.operators import lanes as lane_ops
 from stockshift.plans.common import gaps, load, new_run, publish, result_path
@@ -174,3 +175,38 @@ def lane_matrix_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = write_matrix(lanes, "distance_km", result_path(spark, tables_dir, new_run("matrices"), "import_distance"))
     c = write_matrix(lanes, "unit_cost", result_path(spark, tables_dir, new_run("matrices"), "import_cost"))
     return read_lane_matrices(spark, d, c)
+
+
+LANE_QUOTE_OUTLIERS_SQL = f"""
+WITH quoted AS ({ROAD_LANE_COSTS_SQL}),
+rated AS (
+  SELECT *, quoted_cost / tariff_cost AS ratio FROM quoted
+  WHERE quoted_cost IS NOT NULL AND tariff_cost > 0 AND NOT isnan(tariff_cost))
+SELECT from_store_id, to_store_id, distance_km, tariff_cost, quoted_cost, ratio,
+       CASE WHEN ratio > 1 THEN 'high' ELSE 'low' END AS direction
+FROM rated WHERE ratio > 1.25 + 1e-9 OR ratio < 0.8 - 1e-9"""
+
+
+def lane_quote_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quoted lanes priced over 1.25 times the tariff of their road distance, or under its inverse."""
+    t = load(spark, tables_dir)
+    return lane_ops.quote_outliers(lane_ops.road_lane_costs(t.lanes, t.stores))
+
+
+STORE_CITY_CLEANUP_SQL = """
+WITH spelled AS (SELECT store_id, city, nullif(trim(city), '') AS trimmed FROM stores),
+counted AS (SELECT lower(trimmed) AS place, trimmed, count(*) AS n FROM spelled WHERE trimmed IS NOT NULL GROUP BY ALL),
+agreed AS (
+  SELECT place, trimmed AS clean_city FROM counted
+  QUALIFY row_number() OVER (PARTITION BY place ORDER BY n DESC, trimmed) = 1)
+SELECT s.store_id, s.city, a.clean_city, s.city IS DISTINCT FROM a.clean_city AS changed
+FROM spelled s LEFT JOIN agreed a ON a.place = lower(s.trimmed)"""
+
+
+def store_city_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's city in the spelling that most stores of the city use; writes the stores table with it."""
+    stores = load(spark, tables_dir).stores
+    cleaned = lane_ops.agreed_cities(stores)
+    clean = cleaned.select("store_id", F.col("clean_city").alias("city"))
+    publish(tables_dir, stores.drop("city").join(clean, "store_id"), new_run("clean_stores"))
+    return cleaned

@@ -181,6 +181,41 @@ def hub_subgraph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.hub_subgraph(edges, network.hub_stores(edges, nodes, 10))
 
 
+HUB_SUBGRAPH_STORES_SQL = (
+    NETWORK_CTES
+    + HUBS_CTE
+    + """,
+map_edges AS (
+  SELECT * FROM edges
+  WHERE from_store_id IN (SELECT store_id FROM hubs) OR to_store_id IN (SELECT store_id FROM hubs))
+SELECT store_id, store_name, total_units_in, total_units_out, total_units, store_id IN (SELECT store_id FROM hubs) AS is_hub
+FROM nodes WHERE store_id IN (SELECT from_store_id FROM map_edges UNION SELECT to_store_id FROM map_edges)"""
+)
+
+
+def hub_subgraph_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hub of the greedy plan's network and every store that trades with one, with its whole trade."""
+    nodes, edges = _network(load(spark, tables_dir))
+    hubs = cut_lineage(network.hub_stores(edges, nodes, 10))
+    return network.hub_map_stores(network.hub_subgraph(edges, hubs), nodes, hubs)
+
+
+ROUTE_FLOW_INTENSITY_SQL = (
+    NETWORK_CTES
+    + """
+SELECT from_store_id, to_store_id, units_transferred,
+       CASE WHEN r.hi = r.lo THEN NULL ELSE (units_transferred - r.lo) / (r.hi - r.lo) END AS minmax_scaled,
+       units_transferred / r.hi AS share_of_max
+FROM edges, (SELECT CAST(min(units_transferred) AS DOUBLE) AS lo, CAST(max(units_transferred) AS DOUBLE) AS hi FROM edges) r"""
+)
+
+
+def route_flow_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route's units scaled to [0, 1], for the weight of its line on a network map."""
+    _, edges = _network(load(spark, tables_dir))
+    return network.flow_intensity(edges, "units_transferred", ("from_store_id", "to_store_id"))
+
+
 FLOW_INTENSITY_SQL = (
     NETWORK_CTES
     + """
@@ -240,8 +275,8 @@ def graphml_reload(spark: SparkSession, tables_dir: str, plan_name: str = "legac
     path = write_graphml(nodes, edges, result_path(spark, tables_dir, new_run("graphml"), "reload"))
     _, back = read_graphml(spark, path)
     return back.select(
-        "from_store_id",
-        "to_store_id",
+        F.col("source").cast("long").alias("from_store_id"),
+        F.col("target").cast("long").alias("to_store_id"),
         "units_transferred",
         "number_of_products",
         "total_transport_cost",

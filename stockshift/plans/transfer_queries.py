@@ -21,7 +21,7 @@ excess AS (SELECT store_id, product_id, excess_units FROM classified WHERE inven
 needed AS (SELECT store_id, product_id, needed_units FROM classified WHERE inventory_status = 'Needed')"""
 
 
-def _candidates_cte(cap_km: float | None) -> str:
+def _candidates_cte(cap_km: float | None, only: str = "") -> str:
     cap = "" if cap_km is None else f" AND distance_km IS NOT NULL AND distance_km <= {cap_km}"
     return f""",
 usable AS (SELECT * FROM lanes_u WHERE unit_cost IS NOT NULL AND unit_cost > 0{cap}),
@@ -33,15 +33,18 @@ cands AS (
            AS BIGINT) AS candidate_rank
   FROM excess d JOIN needed r ON d.product_id = r.product_id AND d.store_id <> r.store_id
   JOIN usable l ON l.from_store_id = d.store_id AND l.to_store_id = r.store_id
-  WHERE d.excess_units > 0 AND r.needed_units > 0)"""
+  WHERE d.excess_units > 0 AND r.needed_units > 0{only})"""
 
 
-def _greedy_ctes(cap_km: float | None = None) -> str:
-    """CTEs ending in ``plan``: the greedy walk as a recursive CTE, one candidate per product per step."""
+def _greedy_ctes(cap_km: float | None = None, only: str = "") -> str:
+    """CTEs ending in ``plan``: the greedy walk as a recursive CTE, one candidate per product per step.
+
+    ``only`` is a further condition on a candidate's donor ``d``, receiver ``r`` and lane ``l``.
+    """
     return (
         CLASSIFIED_CTES
         + LANE_CTES
-        + _candidates_cte(cap_km)
+        + _candidates_cte(cap_km, only)
         + """,
 walk AS (
   SELECT product_id, CAST(0 AS BIGINT) AS step,
@@ -317,3 +320,32 @@ def plan_region_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = cut_lineage(lane_groups(t.lanes))
     plan = planning.greedy_plan(excess, needed, t.lanes, groups=groups)
     return planning.plan_by_group(plan, needed, groups)
+
+
+BUYING_CTE = """,
+buying AS (SELECT product_id, cost FROM products WHERE cost > 0 AND NOT isnan(cost)),
+shipped AS (
+  SELECT to_store_id AS store_id, product_id, CAST(sum(units) AS BIGINT) AS units, sum(transport_cost) AS cost
+  FROM plan GROUP BY ALL)"""
+
+SHIP_OR_BUY_JOB_SQL = (
+    _greedy_ctes(only=" AND coalesce(l.unit_cost < (SELECT cost FROM products p WHERE p.product_id = d.product_id AND p.cost > 0 AND NOT isnan(p.cost)), true)")
+    + BUYING_CTE
+    + """
+SELECT n.store_id, n.product_id, n.needed_units, coalesce(s.units, 0) AS shipped_units, coalesce(s.cost, 0.0) AS transport_cost,
+       n.needed_units - coalesce(s.units, 0) AS bought_units,
+       CASE WHEN n.needed_units = coalesce(s.units, 0) THEN 0.0 ELSE (n.needed_units - coalesce(s.units, 0)) * b.cost END AS purchase_cost
+FROM needed n LEFT JOIN shipped s USING (store_id, product_id) LEFT JOIN buying b USING (product_id)
+WHERE n.needed_units > 0"""
+)
+
+
+def ship_or_buy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Covers every need by transfers that cost less than buying, and by purchases for the rest; writes both lists."""
+    t = load(spark, tables_dir)
+    run = new_run("ship_or_buy")
+    excess, needed = gaps(t)
+    prices = planning.buying_costs(t.products)
+    plan = publish(tables_dir, planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes), most_worth=prices), run, "plan")
+    covered = planning.purchases(needed, plan, prices)
+    return publish(tables_dir, covered, run, "purchases")

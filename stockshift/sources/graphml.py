@@ -4,8 +4,8 @@ The document is written by the executors: every node and edge becomes one
 line of XML, the lines are range-partitioned in document order and each task
 writes its part file. The part files of the output folder, concatenated in
 name order, form one GraphML document (``cat part-* > network.graphml``).
-Reading scans the written files as text in parallel, one row per ``<edge>``
-or ``<node>`` line, and restores numeric attributes from the key table.
+Reading takes any GraphML document: files are split at closing tags and parsed
+in parallel, and attributes get their names and types from the key elements.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 # Node and edge attributes: (name, GraphML type).
 NODE_ATTRS = [
+    ("store_id", "long"),
     ("store_name", "string"),
     ("total_units_in", "long"),
     ("total_units_out", "long"),
@@ -33,7 +34,7 @@ EDGE_ATTRS = [
     ("weight", "long"),
 ]
 
-_SPARK_TYPES = {"string": "string", "long": "bigint", "double": "double"}
+_SPARK_TYPES = {"string": "string", "int": "int", "long": "bigint", "float": "float", "double": "double", "boolean": "boolean"}
 
 
 def _escape(c: Column) -> Column:
@@ -116,52 +117,55 @@ def write_graphml(nodes: DataFrame, edges: DataFrame, path: str, partitions: int
 
 
 def _unescape(c: Column) -> Column:
+    """Text with its entities resolved; ``&amp;`` last, so that an escaped entity stays text."""
+    for code in (9, 10, 13):
+        c = F.regexp_replace(c, F.lit(f"&#(0*{code}|[xX]0*{code:X});"), F.lit(chr(code)))
     for raw, entity in [("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;"), ("&", "&amp;")]:
         c = F.replace(c, F.lit(entity), F.lit(raw))
     return c
 
 
-def _attr(name: str) -> Column:
-    return F.regexp_extract(F.col("value"), f'{name}="([^"]*)"', 1)
+def _attr(tag: Column, name: str) -> Column:
+    """The attribute ``name`` of an opening tag, whatever its place and kind of quotes."""
+    return _unescape(F.regexp_replace(F.regexp_extract(tag, rf"""\s{name}\s*=\s*("[^"]*"|'[^']*')""", 1), F.lit("^.|.$"), F.lit("")))
 
 
-def _keys(lines: DataFrame) -> dict[str, tuple[str, str, str]]:
-    """Key id -> (domain, attribute name, type) from the document's ``<key>`` lines (a few rows)."""
-    keys = lines.filter(F.col("value").startswith("<key ")).select(
-        _attr("id").alias("id"), _attr("for").alias("for"), _attr("attr.name").alias("name"), _attr("attr.type").alias("type")
-    )
-    return {r["id"]: (r["for"], r["name"], r["type"]) for r in keys.collect()}
+def _records(spark: SparkSession, path: str, element: str) -> DataFrame:
+    """``tag`` and ``body`` of every ``element``, split at its closing tags, so large files are read in parallel."""
+    text = spark.read.option("lineSep", f"</{element}>").text(path)
+    pattern = rf"(?s)<{element}\s[^>]*/>|<{element}\s(?:(?!<{element}\s).)*"
+    found = text.select(F.explode(F.regexp_extract_all("value", F.lit(pattern), 0)).alias("record"))
+    return found.select(F.regexp_extract("record", "(?s)^<[^>]*>", 0).alias("tag"), "record")
+
 
+def _keys(spark: SparkSession, path: str) -> list[tuple[str, str, str, str]]:
+    """(domain, key id, attribute name, type) from the document's ``<key>`` elements, a few rows."""
+    text = spark.read.option("lineSep", ">").text(path).filter(F.col("value").rlike(r"<key\s"))
+    tag = F.col("value")
+    return sorted(map(tuple, text.select(_attr(tag, "for"), _attr(tag, "id"), _attr(tag, "attr\\.name"), _attr(tag, "attr\\.type")).collect()))
 
-def _attributes(keys: dict[str, tuple[str, str, str]], domain: str) -> list[Column]:
-    """Typed attribute columns from the ``<data key="..">..</data>`` elements of each line."""
-    pairs = F.regexp_extract_all(F.col("value"), F.lit('<data key="([^"]*)">'), 1)
-    values = F.regexp_extract_all(F.col("value"), F.lit('<data key="[^"]*">([^<]*)</data>'), 1)
-    kv = F.map_from_arrays(pairs, values)
-    cols = []
-    for key_id, (dom, name, typ) in sorted(keys.items()):
-        if dom != domain:
-            continue
-        raw = _unescape(F.element_at(kv, F.lit(key_id)))
-        cols.append(raw.cast(_SPARK_TYPES.get(typ, "string")).alias(name))
-    return cols
+
+def _attributes(keys: list[tuple[str, str, str, str]], domain: str) -> list[Column]:
+    """Typed attribute columns from the ``<data>`` elements of each record; one that is absent is null, an empty one empty text."""
+    full = r"""(?s)<data\s+key\s*=\s*["']([^"']*)["']\s*(?:/>|>([^<]*)</data>)"""
+    names, values = (F.regexp_extract_all("record", F.lit(full), i) for i in (1, 2))
+    found = F.map_from_arrays(names, values)
+    return [
+        _unescape(F.try_element_at(found, F.lit(key))).try_cast(_SPARK_TYPES.get(kind, "string")).alias(name)
+        for dom, key, name, kind in keys
+        if dom in (domain, "all")
+    ]
 
 
 def read_graphml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Loads (nodes, edges) from a GraphML document written by ``write_graphml``, restoring attribute types.
+    """Loads (nodes, edges) of any GraphML document, indented or not, with the declared attribute types.
 
-    The writer puts every element on its own line, so the files are scanned
-    as text in parallel and each ``<node>`` or ``<edge>`` line is parsed with
-    regular expressions; absent attributes read back as null.
+    Nodes have ``node_id`` and edges ``source`` and ``target``, as written in the
+    file; attributes come under their declared names, whatever their key ids.
     """
-    lines = spark.read.text(path).select(F.trim("value").alias("value"))
-    keys = _keys(lines)
-    edges = lines.filter(F.col("value").startswith("<edge ")).select(
-        _attr("source").cast("long").alias("from_store_id"),
-        _attr("target").cast("long").alias("to_store_id"),
-        *_attributes(keys, "edge"),
-    )
-    nodes = lines.filter(F.col("value").startswith("<node ")).select(
-        _attr("id").cast("long").alias("store_id"), *_attributes(keys, "node")
+    keys = _keys(spark, path)
+    nodes = _records(spark, path, "node").select(_attr(F.col("tag"), "id").alias("node_id"), *_attributes(keys, "node"))
+    edges = _records(spark, path, "edge").select(
+        _attr(F.col("tag"), "source").alias("source"), _attr(F.col("tag"), "target").alias("target"), *_attributes(keys, "edge")
     )
     return nodes, edges

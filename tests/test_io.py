@@ -89,6 +89,34 @@ def test_graphml_is_one_valid_document_and_reads_back(spark, tmp_path):
     assert (row.units_transferred, row.total_transport_cost, row.product_list) == (5, 1234.57, "Tea, Water")
 
 
+def test_graphml_of_other_tools(spark, tmp_path):
+    document = """<?xml version="1.0"?>
+<graphml>
+  <key id="d1" for="node" attr.name="label" attr.type="string"/>
+  <key attr.type="long" attr.name="units" for="node" id="d0"/>
+  <key id="d2" for="edge" attr.name="weight" attr.type="double"></key>
+  <graph edgedefault="directed">
+    <node id="7 Tea &amp; &quot;Co&quot;">
+      <data key="d1"> Tea &amp; &lt;Co&gt;
+second line </data>
+      <data key="d0">5</data>
+    </node>
+    <node id='8'><data key="d1"></data></node>
+    <edge source="7 Tea &amp; &quot;Co&quot;" target="8">
+      <data key="d2">1.5</data>
+    </edge>
+    <edge source="8" target="8"/>
+  </graph>
+</graphml>"""
+    for name, text in {"indented": document, "flat": document.replace("\n  ", "")}.items():
+        (tmp_path / name).write_text(text)
+        nodes, edges = read_graphml(spark, str(tmp_path / name))
+        assert [tuple(r) for r in nodes.select("node_id", "label", "units").collect()] == [
+            ('7 Tea & "Co"', " Tea & <Co>\nsecond line ", 5), ("8", "", None)
+        ]
+        assert sorted(map(tuple, edges.collect())) == [('7 Tea & "Co"', "8", 1.5), ("8", "8", None)]
+
+
 def test_ingest_quarantines_bad_rows(spark, tmp_path):
     sales = spark.createDataFrame(
         [
