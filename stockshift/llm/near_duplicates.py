@@ -8,9 +8,10 @@ similarity of at least ``SIMILARITY_PERCENT``, and linked documents form groups.
    keeps the leading-zero count and ten mantissa bits of the bucket's smallest
    hash. Equal sets collapse into one class, so copies are never paired.
 2. Four registers make a band; classes that agree in a band meet in its bucket.
-   Each bucket compares its members with one centre, a different one per bucket,
-   so a bucket of any size costs one pass. Members that no centre linked to the
-   rest of their bucket are then compared with all of it.
+   Each bucket compares its members with one centre, the member with the most
+   company overall, so a bucket of any size costs one pass. Members that no centre
+   linked to the rest of their bucket are then compared with all of it, except
+   where the shingles that only one of them has rule a link out.
 3. A pair whose estimated similarity, corrected for chance register collisions,
    comes near the threshold is confirmed on the full sets.
 
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockshift.llm.texts import slices, split_words, table, word_codes, written
@@ -119,18 +120,26 @@ def bands(found: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def estimate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Jaccard similarity of each pair of register rows, less the share that agrees by chance."""
-    used = (left != _EMPTY) | (right != _EMPTY)
-    agree = ((left == right) & used).sum(axis=1) / np.maximum(used.sum(axis=1), 1)
-    # Independent minima share their leading-zero count with probability 1/3 and their mantissa with 2^-10.
-    chance = 1 / 3 / (1 << _MANTISSA_BITS)
-    return (agree - chance) / (1 - chance)
+def _marks(found: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Per set, its filled registers as numbers that name bucket and value, and the filled buckets as bits."""
+    filled = found != _EMPTY
+    numbers = (found.astype(np.int32) + (np.arange(REGISTERS, dtype=np.int32) << 16))[filled]
+    ends = np.concatenate(([0], np.cumsum(filled.sum(axis=1)))).astype(np.int32)
+    bits = (filled * (np.uint64(1) << np.arange(REGISTERS, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+    return pa.ListArray.from_arrays(ends, numbers), pa.array(bits.view(np.int64))
 
 
-def _binary_rows(matrix: np.ndarray) -> pa.Array:
-    width = matrix.shape[1] * matrix.itemsize
-    return pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(np.ascontiguousarray(matrix))]).cast(pa.binary())
+def similar(one: str = "", other: str = "other_") -> Column:
+    """Whether the registers of two sketches, columns with these prefixes, let the pair reach the threshold.
+
+    The estimate is the share of registers that agree, less what agrees by chance:
+    independent minima share their leading-zero count with probability 1/3 and
+    their mantissa with 2^-10.
+    """
+    chance = 1 / 3 / (1 << _MANTISSA_BITS)
+    used = F.bit_count(F.col(f"{one}filled").bitwiseOR(F.col(f"{other}filled")))
+    agree = F.size(F.array_intersect(f"{one}marks", f"{other}marks"))
+    return (agree / used - chance) / (1 - chance) >= SIMILARITY_PERCENT / 100 - _MARGIN
 
 
 def sketches(documents: DataFrame) -> DataFrame:
@@ -146,31 +155,21 @@ def sketches(documents: DataFrame) -> DataFrame:
             keys = bands(found)
             key_lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())
             yield pa.record_batch(
-                [part.column("doc_id"), pa.array(sizes), *map(pa.array, prints), _binary_rows(found), key_lists],
-                ["doc_id", "n_shingles", "print_a", "print_b", "registers", "bands"],
+                [part.column("doc_id"), pa.array(sizes), *map(pa.array, prints), *_marks(found), key_lists],
+                ["doc_id", "n_shingles", "print_a", "print_b", "marks", "filled", "bands"],
             )
 
     kept = documents.select("doc_id", "text")
     id_type = kept.schema["doc_id"].dataType.simpleString()
     return kept.mapInArrow(
-        sketch, f"doc_id {id_type}, n_shingles long, print_a long, print_b long, registers binary, bands array<long>"
+        sketch, f"doc_id {id_type}, n_shingles long, print_a long, print_b long, marks array<int>, filled long, bands array<long>"
     )
 
 
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose estimated similarity is near the threshold or above it."""
-    least = SIMILARITY_PERCENT / 100 - _MARGIN
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                left, right = (
-                    np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("left", "right")
-                )
-                yield batch.select(["a", "b"]).filter(pa.array(estimate(left, right) >= least))
-
-    sides = [classes.select(F.col("rep").alias(k), F.col("registers").alias(name)) for k, name in (("a", "left"), ("b", "right"))]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "left", "right").mapInArrow(choose, pairs.schema)
+    sides = [classes.select(F.col("rep").alias(k), F.col("marks").alias(f"{k}_marks"), F.col("filled").alias(f"{k}_filled")) for k in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").filter(similar("a_", "b_")).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -205,39 +204,65 @@ def _ordered(one: str, other: str) -> list:
 def linked_pairs(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between class representatives that join every group of similar classes."""
     members = classes.select("rep", F.explode("bands").alias("band"))
-    # XOR with the band key reorders the ids, so every bucket has a centre of its own.
-    centres = written(
-        members.groupBy("band").agg(F.min(F.col("rep").bitwiseXOR(F.col("band"))).alias("least"), F.count("*").alias("size"))
-        .filter("size > 1").select("band", F.col("least").bitwiseXOR(F.col("band")).alias("centre"), "size"),
-        "centres",
-    )
+    sizes = written(members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "bucket_sizes")
+    crowded = written(members.join(sizes, "band"), "buckets")
+    # The text that others were copied from agrees with most of them in most bands, so it sits in the fullest buckets.
+    fame = written(crowded.groupBy("rep").agg(F.sum("size").alias("fame")), "fame")
+    known = crowded.join(fame, "rep")
+    centres = written(known.groupBy("band").agg(F.max_by("rep", F.struct("fame", -F.col("rep"))).alias("centre")), "centres")
     tested = written(
-        members.join(centres, "band").filter(F.col("rep") != F.col("centre")).select(*_ordered("rep", "centre")).distinct(), "pairs"
+        crowded.join(centres, "band").filter(F.col("rep") != F.col("centre")).select(*_ordered("rep", "centre")).distinct(), "pairs"
     )
     links = written(_confirmed(written(_likely(tested, classes), "likely"), documents), "links")
 
     # Buckets that still hold several groups: whoever is outside the largest one meets everybody else there.
     groups = connected_groups(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    open_members = written(
-        members.join(centres.filter("size > 2"), "band")
-        .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+    grouped = written(
+        crowded.filter("size > 2").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
         .select("band", "rep", F.coalesce("group_id", "rep").alias("group")),
-        "buckets",
+        "grouped",
     )
-    sizes = open_members.groupBy("band", "group").agg(F.count("*").alias("n"))
     largest = written(
-        sizes.groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+        grouped.groupBy("band", "group").agg(F.count("*").alias("n"))
+        .groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
         .filter("groups > 1").select("band", "main"),
         "largest",
     )
-    mixed = open_members.join(largest, "band")
-    outside = written(mixed.filter(F.col("group") != F.col("main")), "outside")
-    others = open_members.select("band", F.col("rep").alias("other"), F.col("group").alias("other_group"))
+    mixed = written(grouped.join(largest, "band"), "mixed")
+    own = own_shingles(documents, mixed.select("rep").distinct())
+    weighed = written(
+        mixed.join(classes.select("rep", "n_shingles", "bands", "marks", "filled"), "rep").join(own, "rep", "left")
+        .select("band", "rep", "bands", "marks", "filled", "group", "main", "n_shingles", (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))).alias("n_shared")),
+        "weighed",
+    )
+    others = weighed.select("band", *[F.col(c).alias(f"other_{c}") for c in ("rep", "bands", "marks", "filled", "group", "main", "n_shingles", "n_shared")])
+    # Shingles that no other open document has can't be common to a pair, which rules out most of a large group of loose copies.
+    common = F.least("n_shared", "other_n_shared")
+    possible = 100 * common >= SIMILARITY_PERCENT * (F.col("n_shingles") + F.col("other_n_shingles") - common)
+    # A pair that meets in several buckets, or from both sides, counts where it meets first.
+    one_side = (F.col("other_group") == F.col("other_main")) | (F.col("rep") < F.col("other_rep"))
+    first_meeting = F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("band")
+    apart = F.col("group") != F.col("other_group")
     more = (
-        outside.join(others, "band").filter(F.col("group") != F.col("other_group"))
-        .select(*_ordered("rep", "other")).distinct().join(tested, ["a", "b"], "left_anti")
+        weighed.filter(F.col("group") != F.col("main")).join(others, "band").filter(apart & possible & one_side & first_meeting & similar())
+        .select(*_ordered("rep", "other_rep")).distinct().join(tested, ["a", "b"], "left_anti")
     )
-    return links.union(_confirmed(written(_likely(more, classes), "likely"), documents))
+    return links.union(_confirmed(written(more, "late_pairs"), documents))
+
+
+def own_shingles(documents: DataFrame, reps: DataFrame) -> DataFrame:
+    """``rep`` and ``n_own``, how many of its shingles no other document of ``reps`` has, where there are any."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            offsets, values = shingle_sets(part.column("text"))
+            row = np.repeat(np.arange(len(part)), np.diff(offsets))
+            yield pa.record_batch([part.column("doc_id").take(pa.array(row)), pa.array(values.view(np.int64))], ["rep", "shingle"])
+
+    texts = documents.select("doc_id", "text").join(reps.withColumnRenamed("rep", "doc_id"), "doc_id")
+    shingles = texts.mapInArrow(spread, f"rep {texts.schema['doc_id'].dataType.simpleString()}, shingle long")
+    alone = shingles.groupBy("shingle").agg(F.min("rep").alias("rep"), F.max("rep").alias("last")).filter("rep = last")
+    return alone.groupBy("rep").agg(F.count("*").alias("n_own"))
 
 
 def duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -246,7 +271,7 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
     key = ["n_shingles", "print_a", "print_b"]
     classes = written(
         found.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-        .groupBy(*key).agg(F.min("doc_id").alias("rep"), F.first("registers").alias("registers"), F.first("bands").alias("bands")),
+        .groupBy(*key).agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("marks", "filled", "bands")]),
         "classes",
     )
     links = linked_pairs(documents, classes)
@@ -265,3 +290,14 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate group and whether it is the one that a deduplicated corpus keeps."""
     return duplicate_groups(table(spark, tables_dir, "documents"))
+
+
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents``, all columns, without near-duplicates: the smallest id of each group stays, once.
+
+    Rows without an id can't be told apart and all stay.
+    """
+    kept = written(duplicate_groups(documents).filter("kept").select("doc_id").distinct(), "kept")
+    # The join leaves equal ids side by side, so dropping repeated ones needs no further shuffle.
+    unique = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return unique.select(documents.columns).union(documents.filter(F.col("doc_id").isNull()))
