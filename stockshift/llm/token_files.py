@@ -21,6 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,8 @@ class TextEncoder:
     space before them, each encoded on its own.
     """
 
-    MOST_WORDS = 300_000
+    MOST_WORDS = 1_200_000
+    AT_ONCE = 200
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -57,21 +59,40 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str], prefix: str) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast([prefix + w for w in words], add_special_tokens=False)
-        return {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(words, found)}
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        # The byte-level alphabet writes a space as this letter.
+        self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Adds the ids of ``words`` behind a space, many in one text; each begins at a token with a space in front."""
+        odd = [w for w in words if " " in w]
+        self.words.update((w, ids.tobytes()) for w, ids in zip(odd, self._ids([" " + w for w in odd])))
+        plain = [w for w in words if " " not in w]
+        groups = [plain[i : i + self.AT_ONCE] for i in range(0, len(plain), self.AT_ONCE)]
+        width = self.dtype.itemsize
+        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
+            cuts = [*(np.flatnonzero(self.begins[ids]) * width).tolist(), len(ids) * width]
+            self.words.update(zip(group, map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:])), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes."""
-        if len(self.words) > self.MOST_WORDS:
-            self.words = {}
         parts = [re.split(r" (?=\S)", t or "") for t in texts]
-        heads = [p.pop(0) for p in parts]
-        self.words |= self._learn(list(set().union(*parts) - self.words.keys()), " ")
-        first = self._learn(list(set(heads)), "")
+        heads = self._ids([p.pop(0) for p in parts])
+        wanted = set().union(*parts)
+        if len(self.words) + len(wanted) > self.MOST_WORDS:
+            self.words = {w: self.words[w] for w in wanted & self.words.keys()}
+        self._learn([w for w in wanted if w not in self.words])
         known = self.words.__getitem__
-        return [first[h] + b"".join(map(known, p)) for h, p in zip(heads, parts)]
+        return [head.tobytes() + b"".join(map(known, p)) for head, p in zip(heads, parts)]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this Python process, which keeps its words from task to task."""
+    return TextEncoder(path)
 
 
 def _seek_table(sizes: list[int], raw_sizes: list[int]) -> bytes:
@@ -93,7 +114,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         packer = zstandard.ZstdCompressor(level=3, write_checksum=True)
         for part in slices(batches):
