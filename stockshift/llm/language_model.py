@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from stockshift.llm.texts import id_remainder, slices, split_words, table, word_codes, written
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BUCKET_TOKENS = 2_000_000
 # Weight of the bigram estimate; the failure arc keeps the rest.
 BIGRAM_WEIGHT = 0.2
