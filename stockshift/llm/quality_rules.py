@@ -12,6 +12,7 @@ Repeated rows are judged one by one, and other columns play no part.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,9 +136,18 @@ def judge(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     )
 
 
+def passes(text: Column, rules: list[Rule] = RULES) -> Column:
+    """Whether a text breaks no rule; one expression, so that a filter measures each text once."""
+
+    def verdict(found: Column) -> Column:
+        return ~reduce(Column.__or__, rule_columns(found, rules).values(), base_failed(found))
+
+    return _bind(measures(text), verdict)
+
+
 def keep_good(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """The rows of ``documents``, with their own columns, that break no rule."""
-    return judge(documents, rules).filter(~F.col("base_failed") & (F.size("broken") == 0)).select("row.*")
+    return documents.filter(passes(documents["text"], rules))
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
