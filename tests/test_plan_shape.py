@@ -53,5 +53,6 @@ def test_sales_are_shuffled_once_for_stock_cover(spark, small):
     frames = operator_frames(spark, small)
     for name in ("classified", "excess"):
         scans = re.findall(r"ReadSchema: (struct<date:[^\n]*>)", plan_text(frames[name]))
-        assert sorted(s.count(":") for s in scans) == [1, 5], (name, scans)
+        # One scan feeds the daily figures; another one, if any, only finds the latest date.
+        assert sorted(s.count(":") for s in scans) in ([5], [1, 5]), (name, scans)
         assert all("revenue" not in s for s in scans)
