@@ -130,8 +130,9 @@ def judge(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """``row`` (all columns of the document), ``found`` (its measures), ``base_failed`` and ``broken`` (names of broken rules)."""
     found = F.col("found")
     broken = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in rule_columns(found, rules).items()]))
+    # Going through explode keeps later filters from being merged with the measures and repeating them.
     return (
-        documents.select(F.struct("*").alias("row"), measures(documents["text"]).alias("found"))
+        documents.select(F.struct("*").alias("row"), F.explode(F.array(measures(documents["text"]))).alias("found"))
         .select("row", "found", base_failed(found).alias("base_failed"), broken.alias("broken"))
     )
 
