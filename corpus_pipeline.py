@@ -14,6 +14,9 @@ from stockshift.llm import near_duplicates, quality_model, quality_rules, senten
 from stockshift.llm.texts import table, tokenizer_path, written
 from stockshift.session import ship_package
 
+# Documents that share this much of their five-word shingles count as copies of one another.
+COPY_PERCENT = 80
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that break a rule on length, symbols, stop words or repetition."""
@@ -30,7 +33,7 @@ def apply_quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
     ship_package(spark)
-    return near_duplicates.keep_one_of_each(docs)
+    return near_duplicates.keep_one_of_each(docs, COPY_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

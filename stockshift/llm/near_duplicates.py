@@ -2,12 +2,12 @@
 
 A text's set is its distinct five-word shingles, in lower case; a text of fewer
 words is one shingle. Two documents are linked when their sets have a Jaccard
-similarity of at least ``SIMILARITY_PERCENT``, and linked documents form groups.
+similarity of at least ``percent``, and linked documents form groups.
 
 1. Each set becomes 64 registers, one per bucket of hash space. A register
    keeps the leading-zero count and ten mantissa bits of the bucket's smallest
    hash. Equal sets collapse into one class, so copies are never paired.
-2. Four registers make a band; classes that agree in a band meet in its bucket.
+2. A few registers make a band; classes that agree in a band meet in its bucket.
    Each bucket compares its members with one centre, the member with the most
    company overall, so a bucket of any size costs one pass. Members that no centre
    linked to the rest of their bucket are then compared with all of it, except
@@ -15,7 +15,8 @@ similarity of at least ``SIMILARITY_PERCENT``, and linked documents form groups.
 3. A pair whose estimated similarity, corrected for chance register collisions,
    comes near the threshold is confirmed on the full sets.
 
-With 16 bands a pair at the threshold is missed with probability 1e-5.
+Bands are as long as they can be while a pair at the threshold is missed with a
+probability of at most 1e-5: four registers for 85 percent, three for 80.
 
 Nulls, empties and repeats: a text without words, or null, has an empty set and
 is linked with nothing. Rows that share an id are one document in the links; the
@@ -24,6 +25,7 @@ result still has a row for each. Rows without an id take part in no link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,11 +40,20 @@ from stockshift.operators.graphs import connected_groups
 SHINGLE = 5
 SIMILARITY_PERCENT = 85
 REGISTERS = 64
-BAND = 4
+MOST_MISSED = 1e-5
 _EMPTY = 0xFFFF
 _MANTISSA_BITS = 10
-# How far below the threshold an estimate may lie: four standard deviations of 64 registers at the threshold.
-_MARGIN = 0.18
+
+
+def band_size(percent: int) -> int:
+    """How many registers a band may have so that pairs at the threshold meet in one of the bands."""
+    missed = lambda size: (1 - (percent / 100) ** size) ** (REGISTERS // size)
+    return max((size for size in range(1, REGISTERS + 1) if missed(size) <= MOST_MISSED), default=1)
+
+
+def least_estimate(percent: int) -> float:
+    """The threshold less four standard deviations of an estimate from 64 registers, in full hundredths."""
+    return (percent - math.ceil(4 * math.sqrt(percent * (100 - percent) / REGISTERS))) / 100
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -98,8 +109,8 @@ def registers(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
     return found
 
 
-def bands(found: np.ndarray) -> np.ndarray:
-    """One row of 16 band keys per set, from registers whose empty buckets borrow a filled one's value.
+def bands(found: np.ndarray, size: int) -> np.ndarray:
+    """One row of band keys per set, each over ``size`` registers whose empty buckets borrow a filled one's value.
 
     An empty bucket asks the others in an order of its own, the same for every
     set, which keeps the chance that two sets agree equal to their similarity.
@@ -114,9 +125,10 @@ def bands(found: np.ndarray) -> np.ndarray:
         source = orders[columns, step]
         value = found[needy[rows], source].astype(np.int64)
         filled[needy[rows], columns] = np.where(value == _EMPTY, _EMPTY, value + ((source + 1) << 16))
-    keys = np.zeros((len(found), REGISTERS // BAND), np.uint64) + np.arange(REGISTERS // BAND, dtype=np.uint64)
-    for k in range(BAND):
-        keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + filled[:, k::BAND].astype(np.uint64))
+    n = REGISTERS // size
+    keys = np.zeros((len(found), n), np.uint64) + np.arange(n, dtype=np.uint64)
+    for k in range(size):
+        keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + filled[:, k : n * size : size].astype(np.uint64))
     return keys.view(np.int64)
 
 
@@ -129,7 +141,7 @@ def _marks(found: np.ndarray) -> tuple[pa.Array, pa.Array]:
     return pa.ListArray.from_arrays(ends, numbers), pa.array(bits.view(np.int64))
 
 
-def similar(one: str = "", other: str = "other_") -> Column:
+def similar(percent: int, one: str = "", other: str = "other_") -> Column:
     """Whether the registers of two sketches, columns with these prefixes, let the pair reach the threshold.
 
     The estimate is the share of registers that agree, less what agrees by chance:
@@ -139,11 +151,12 @@ def similar(one: str = "", other: str = "other_") -> Column:
     chance = 1 / 3 / (1 << _MANTISSA_BITS)
     used = F.bit_count(F.col(f"{one}filled").bitwiseOR(F.col(f"{other}filled")))
     agree = F.size(F.array_intersect(f"{one}marks", f"{other}marks"))
-    return (agree / used - chance) / (1 - chance) >= SIMILARITY_PERCENT / 100 - _MARGIN
+    return (agree / used - chance) / (1 - chance) >= least_estimate(percent)
 
 
-def sketches(documents: DataFrame) -> DataFrame:
+def sketches(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, a 128-bit fingerprint of the set, its registers and its band keys."""
+    size = band_size(percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -152,7 +165,7 @@ def sketches(documents: DataFrame) -> DataFrame:
             sums = [np.concatenate(([np.uint64(0)], np.cumsum(_mix(values ^ np.uint64(salt)), dtype=np.uint64))) for salt in (1, 2)]
             prints = [(s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums]
             found = registers(offsets, values)
-            keys = bands(found)
+            keys = bands(found, size)
             key_lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())
             yield pa.record_batch(
                 [part.column("doc_id"), pa.array(sizes), *map(pa.array, prints), *_marks(found), key_lists],
@@ -166,13 +179,13 @@ def sketches(documents: DataFrame) -> DataFrame:
     )
 
 
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose estimated similarity is near the threshold or above it."""
     sides = [classes.select(F.col("rep").alias(k), F.col("marks").alias(f"{k}_marks"), F.col("filled").alias(f"{k}_filled")) for k in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").filter(similar("a_", "b_")).select("a", "b")
+    return pairs.join(sides[0], "a").join(sides[1], "b").filter(similar(percent, "a_", "b_")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +200,7 @@ def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             for left, right in zip(batch.column("left"), batch.column("right")):
                 x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
                 shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared))
+                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -201,7 +214,7 @@ def _ordered(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def linked_pairs(documents: DataFrame, classes: DataFrame) -> DataFrame:
+def linked_pairs(documents: DataFrame, classes: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Links (``a``, ``b``) between class representatives that join every group of similar classes."""
     members = classes.select("rep", F.explode("bands").alias("band"))
     sizes = written(members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "bucket_sizes")
@@ -213,7 +226,7 @@ def linked_pairs(documents: DataFrame, classes: DataFrame) -> DataFrame:
     tested = written(
         crowded.join(centres, "band").filter(F.col("rep") != F.col("centre")).select(*_ordered("rep", "centre")).distinct(), "pairs"
     )
-    links = written(_confirmed(written(_likely(tested, classes), "likely"), documents), "links")
+    links = written(_confirmed(written(_likely(tested, classes, percent), "likely"), documents, percent), "links")
 
     # Buckets that still hold several groups: whoever is outside the largest one meets everybody else there.
     groups = connected_groups(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -238,16 +251,16 @@ def linked_pairs(documents: DataFrame, classes: DataFrame) -> DataFrame:
     others = weighed.select("band", *[F.col(c).alias(f"other_{c}") for c in ("rep", "bands", "marks", "filled", "group", "main", "n_shingles", "n_shared")])
     # Shingles that no other open document has can't be common to a pair, which rules out most of a large group of loose copies.
     common = F.least("n_shared", "other_n_shared")
-    possible = 100 * common >= SIMILARITY_PERCENT * (F.col("n_shingles") + F.col("other_n_shingles") - common)
+    possible = 100 * common >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - common)
     # A pair that meets in several buckets, or from both sides, counts where it meets first.
     one_side = (F.col("other_group") == F.col("other_main")) | (F.col("rep") < F.col("other_rep"))
     first_meeting = F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("band")
     apart = F.col("group") != F.col("other_group")
     more = (
-        weighed.filter(F.col("group") != F.col("main")).join(others, "band").filter(apart & possible & one_side & first_meeting & similar())
+        weighed.filter(F.col("group") != F.col("main")).join(others, "band").filter(apart & possible & one_side & first_meeting & similar(percent))
         .select(*_ordered("rep", "other_rep")).distinct().join(tested, ["a", "b"], "left_anti")
     )
-    return links.union(_confirmed(written(more, "late_pairs"), documents))
+    return links.union(_confirmed(written(more, "late_pairs"), documents, percent))
 
 
 def own_shingles(documents: DataFrame, reps: DataFrame) -> DataFrame:
@@ -265,16 +278,16 @@ def own_shingles(documents: DataFrame, reps: DataFrame) -> DataFrame:
     return alone.groupBy("rep").agg(F.count("*").alias("n_own"))
 
 
-def duplicate_groups(documents: DataFrame) -> DataFrame:
+def duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id of the document's group) and ``kept`` for every row."""
-    found = written(sketches(documents), "sketches")
+    found = written(sketches(documents, percent), "sketches")
     key = ["n_shingles", "print_a", "print_b"]
     classes = written(
         found.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         .groupBy(*key).agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("marks", "filled", "bands")]),
         "classes",
     )
-    links = linked_pairs(documents, classes)
+    links = linked_pairs(documents, classes, percent)
     groups = connected_groups(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     labels = written(
         classes.select(*key, "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
@@ -292,12 +305,12 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_groups(table(spark, tables_dir, "documents"))
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The rows of ``documents``, all columns, without near-duplicates: the smallest id of each group stays, once.
 
     Rows without an id can't be told apart and all stay.
     """
-    kept = written(duplicate_groups(documents).filter("kept").select("doc_id").distinct(), "kept")
+    kept = written(duplicate_groups(documents, percent).filter("kept").select("doc_id").distinct(), "kept")
     # The join leaves equal ids side by side, so dropping repeated ones needs no further shuffle.
     unique = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return unique.select(documents.columns).union(documents.filter(F.col("doc_id").isNull()))

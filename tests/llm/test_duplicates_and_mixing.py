@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockshift.llm import near_duplicates, source_mixing
 from tests.llm.rows import WORD, documents, none_of, odd_documents, sentence
 
@@ -16,7 +17,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def groups_by_all_pairs(rows):
+def groups_by_all_pairs(rows, percent=85):
     sets = [(i, shingles(t)) for i, t in rows if i is not None]
     parent = {i: i for i, _ in sets}
 
@@ -27,7 +28,7 @@ def groups_by_all_pairs(rows):
 
     for i, x in sets:
         for j, y in sets:
-            if x and y and 100 * len(x & y) >= 85 * len(x | y):
+            if x and y and 100 * len(x & y) >= percent * len(x | y):
                 low, high = sorted((root(i), root(j)))
                 parent[high] = low
     return {i: root(i) for i in parent}
@@ -58,6 +59,23 @@ def test_groups_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == want[r.doc_id]) and r.n_shingles == len(shingles(texts[r.doc_id])) for r in got)
 
 
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(60):
+        # Each changed word takes five shingles from both texts: similarities from 0.74 to 0.9.
+        words = sentence(rng, 204, words=10**6).split()
+        texts.append(" ".join(words))
+        for at in range(10, 10 + 8 * rng.randrange(2, 7), 8):
+            words[at] = "changed"
+        texts.append(" ".join(words))
+    between = [100 * len(x & y) / len(x | y) for x, y in zip(map(shingles, texts[::2]), map(shingles, texts[1::2]))]
+    assert any(80 <= s < 85 for s in between) and any(s < 80 for s in between)
+    df = documents(spark, texts)
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert {r.doc_id for r in kept.collect()} == set(groups_by_all_pairs(enumerate(texts), 80).values())
+
+
 def test_duplicates_among_odd_rows(spark):
     df = odd_documents(spark)
     rows = near_duplicates.duplicate_groups(df).collect()
