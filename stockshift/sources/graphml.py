@@ -4,13 +4,14 @@ The document is written by the executors: every node and edge becomes one
 line of XML, the lines are range-partitioned in document order and each task
 writes its part file. The part files of the output folder, concatenated in
 name order, form one GraphML document (``cat part-* > network.graphml``).
-Reading takes any GraphML document: files are split at closing tags and parsed
-in parallel, and attributes get their names and types from the key elements.
+Reading takes any GraphML document: files are cut at every ``>``, so that no task
+holds more than its part of them, and the pieces of each node and edge are put
+together again. Attributes get their names and types from the key elements.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Node and edge attributes: (name, GraphML type).
@@ -131,11 +132,26 @@ def _attr(tag: Column, name: str) -> Column:
 
 
 def _records(spark: SparkSession, path: str, element: str) -> DataFrame:
-    """``tag`` and ``body`` of every ``element``, split at its closing tags, so large files are read in parallel."""
-    text = spark.read.option("lineSep", f"</{element}>").text(path)
-    pattern = rf"(?s)<{element}\s[^>]*/>|<{element}\s(?:(?!<{element}\s).)*"
-    found = text.select(F.explode(F.regexp_extract_all("value", F.lit(pattern), 0)).alias("record"))
-    return found.select(F.regexp_extract("record", "(?s)^<[^>]*>", 0).alias("tag"), "record")
+    """``tag`` and ``record`` (the text up to the next node or edge) of every ``element``, in document order.
+
+    A record's number in its file is that of the nodes and edges begun so far:
+    those of earlier blocks of the file, and those of its own block.
+    """
+    pieces = spark.read.option("lineSep", ">").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), "value", F.col("value").rlike(r"<(node|edge)\s").cast("long").alias("begins"),
+    )
+    begun = F.sum("begins").over(Window.partitionBy("file", "block").orderBy("at"))
+    earlier = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")
+    blocks = pieces.groupBy("file", "block").agg(F.sum("begins").alias("n")).select("file", "block", earlier.alias("earlier"))
+    numbered = pieces.withColumn("begun", begun).join(F.broadcast(blocks), ["file", "block"]).withColumn("number", F.col("begun") + F.col("earlier"))
+    parts = F.sort_array(F.collect_list(F.struct("block", "at", "value")))
+    text = F.concat(F.array_join(F.transform(parts, lambda part: part["value"]), ">"), F.lit(">"))
+    found = (
+        numbered.filter("number > 0").groupBy("file", "number").agg(text.alias("text"))
+        .select("file", "number", F.regexp_extract("text", rf"(?s)<{element}\s.*", 0).alias("record")).filter("record != ''")
+    )
+    return found.orderBy("file", "number").select(F.regexp_extract("record", "(?s)^<[^>]*>", 0).alias("tag"), "record")
 
 
 def _keys(spark: SparkSession, path: str) -> list[tuple[str, str, str, str]]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockshift.operators import analysis
 from stockshift.plans.ingest_queries import snapshot_upsert
-from stockshift.sources.graphml import read_graphml, write_graphml
+from stockshift.sources.graphml import _records, read_graphml, write_graphml
 from stockshift.sources.ingest import inventory_ingest, quarantined, sales_ingest
 from stockshift.sources.matrix import read_lane_matrices, write_matrix
 from stockshift.sources.tables import MissingColumnError, read_table, write_table
@@ -117,6 +117,27 @@ second line </data>
         assert sorted(map(tuple, edges.collect())) == [('7 Tea & "Co"', "8", 1.5), ("8", "8", None)]
 
 
+def test_graphml_is_read_in_small_pieces(spark, tmp_path):
+    node = lambda i: f'<node id="{i}"><data key="a">{"tea > milk " * (i % 5)}</data></node>'
+    edges = "".join(f'<edge source="{i}" target="{i + 1}"/>' for i in range(400))
+    keys = '<key id="a" for="node" attr.name="label" attr.type="string"/>'
+    path = tmp_path / "one_line.graphml"
+    path.write_text(f"<graphml>{keys}<graph>{''.join(map(node, range(401)))}{edges}</graph></graphml>")
+    # Blocks of 1,000 bytes cut through many elements, and none may be lost or repeated.
+    small = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        assert _records(spark, str(path), "edge").select(F.spark_partition_id()).distinct().count() > 1
+        nodes, links = read_graphml(spark, str(path))
+        assert [tuple(r) for r in nodes.collect()] == [(str(i), "tea > milk " * (i % 5)) for i in range(401)]
+        assert [tuple(r) for r in links.collect()] == [(str(i), str(i + 1)) for i in range(400)]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_ingest_quarantines_bad_rows(spark, tmp_path):
     sales = spark.createDataFrame(
         [
