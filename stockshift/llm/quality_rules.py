@@ -25,30 +25,37 @@ SYMBOL_PATTERN = "[#*$%&|<>]"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-# Frequent function words of English, German, French and Spanish, matched in lower case:
-# a text set in capitals has none.
+# Frequent function words of English, German, French and Spanish. They count with a capital
+# first letter and with punctuation around them; a text set in capitals has none.
 STOP_WORDS = (
     "the of and to in is that for it with as was on be at by this are or from an not have has but "
     "der die das und zu den von mit ist im ein eine nicht auf sich des dem für als auch "
     "le la les des du et un une en est que qui dans pour pas par sur au avec ce "
     "el los las de y que una por con para del se no su es al lo como más"
 ).split()
+STOP_WORD_FORMS = [*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS if len(w) > 1)]
+PUNCTUATION = ".,;:!?\"'()[]{}«»„“”‘’…¿¡"
 
 
 class Rule(NamedTuple):
-    """``measure / per`` must lie between ``least`` and ``most``; None leaves that side open."""
+    """``measure / per`` must lie between ``least`` and ``most``; None leaves that side open.
+
+    The rule holds only for documents with at least ``from_per`` of ``per``.
+    """
 
     name: str
     measure: str
     per: str | None
     least: float | None
     most: float | None
+    from_per: int = 0
 
 
 RULES = [
     Rule("word_length", "word_chars", "n_words", 2.0, 12.0),
     Rule("symbols", "n_symbols", "n_words", None, 0.2),
-    Rule("stop_words", "n_stop_words", "n_words", 0.02, None),
+    # In fewer than 50 words, 2 percent is less than one word, and clean texts may well have none.
+    Rule("stop_words", "n_stop_words", "n_words", 0.02, None, from_per=50),
     Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.5),
 ]
 
@@ -98,7 +105,7 @@ def measures(text: Column) -> Column:
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated_words(words).alias("n_repeat_words"),
-        F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter(words, lambda w: F.btrim(w, F.lit(PUNCTUATION)).isin(STOP_WORD_FORMS))).cast("long").alias("n_stop_words"),
     )
     words = F.filter(F.split(text, GAP_PATTERN), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
@@ -117,6 +124,8 @@ def rule_columns(found: Column, rules: list[Rule] = RULES) -> dict[str, Column]:
             broken = broken | (ratio < rule.least)
         if rule.most is not None:
             broken = broken | (ratio > rule.most)
+        if rule.from_per:
+            broken = broken & (found[rule.per] >= rule.from_per)
         columns[rule.name] = F.coalesce(broken, F.lit(False))
     return columns
 

@@ -40,6 +40,15 @@ def test_rules_keep_prose_and_drop_junk(spark):
     assert quality_rules.keep_good(none_of(df)).count() == 0
 
 
+def test_stop_words_count_however_they_are_written(spark):
+    rng = random.Random(13)
+    # Made-up words around the few function words.
+    filler = sentence(rng, 70, words=10**6)
+    clean = [f"The {filler} pas.", f"(des) {filler} «und»,", "Ou thention eron thetic er ontionea, erti ndern haha lor."]
+    df = documents(spark, [*clean, filler, f"{filler} THE AND OF Y"])
+    assert sorted(r.doc_id for r in quality_rules.keep_good(df).collect()) == [0, 1, 2]
+
+
 def labelled(spark):
     rng = random.Random(2)
     good = [f"{sentence(rng, rng.randrange(30, 90))}. And so on, he said." for _ in range(150)]
