@@ -24,10 +24,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def apply_quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that a classifier, fitted on the labels of what is left, scores as poor."""
+    """Drops documents that a classifier, fitted on all labelled documents of ``tables_dir``, scores as poor.
+
+    Without labelled documents of both classes nothing tells good from poor, and all stay.
+    """
     labels = quality_model.training_labels(table(spark, tables_dir, "labels"))
-    model = quality_model.fit(quality_model.document_statistics(docs), labels)
-    return quality_model.keep_good(docs, model)
+    model = quality_model.fit(quality_model.document_statistics(table(spark, tables_dir, "documents")), labels)
+    return quality_model.keep_good(docs, model) if len(model.means) else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

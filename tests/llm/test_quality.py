@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from stockshift.llm import quality_model, quality_rules
 from tests.llm.rows import PROSE, WORD, documents, none_of, odd_documents, sentence
 
@@ -68,6 +69,22 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert kept.columns == df.columns and kept.count() == sum(s >= quality_model.GOOD_SCORE for s in scores.values())
 
 
+def test_pipeline_learns_from_documents_that_earlier_stages_dropped(spark, tmp_path):
+    df, labels = labelled(spark)
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.filter("doc_id < 290").write.parquet(str(tmp_path / "labels.parquet"))
+    left = df.filter("doc_id < 150 or doc_id >= 290")
+    kept = [r.doc_id for r in corpus_pipeline.apply_quality_model(spark, left, str(tmp_path)).collect()]
+    assert len(kept) > 140 and max(kept) < 150
+
+
+def test_pipeline_without_labels_keeps_all(spark, tmp_path):
+    df, labels = labelled(spark)
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    none_of(labels).write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.apply_quality_model(spark, df, str(tmp_path)).count() == 300
+
+
 def test_classifier_scores_every_odd_row(spark):
     df, labels = labelled(spark)
     odd = quality_model.document_statistics(odd_documents(spark))
