@@ -3,9 +3,9 @@
 Transfers never cross products, lanes have no shared capacity and cost is
 linear in units, so every plan decomposes by product. Lanes never join stores
 of different regions either, so a product's work splits further by
-lane-connected store group; the sequential capacity scans run as grouped
-pandas kernels over one (product, group) at a time and a hot product spreads
-over as many tasks as it has groups.
+lane-connected store group. The capacity scans run as grouped pandas kernels over
+one such group at a time; ``allocation.share_out`` spreads a group that is too
+large for one task over many.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from stockshift.functions.columns import FALLBACK_UNIT_PRICE, fallback_unit_price
 from stockshift.operators import kernels
-from stockshift.operators.graphs import connected_groups
+from stockshift.operators.allocation import MOST_CLAIMS, share_out
 from stockshift.operators.lanes import LANE_KEY, clean_lanes, lane_groups
 from stockshift.session import cut_lineage
 
@@ -165,12 +165,13 @@ def greedy_plan(
     max_distance_km: float | None = None,
     groups: DataFrame | None = None,
     most_worth: DataFrame | None = None,
+    most_claims: int = MOST_CLAIMS,
 ) -> DataFrame:
     """Greedy plan: largest needs first, nearest donors first, partial fills allowed.
 
     Each candidate in the greedy order ships min(remaining need, remaining
-    excess). The walk runs per (product, lane group) in a grouped kernel, which
-    sorts its own group; ``seq`` is then the shipment's position in the same
+    excess). The walk runs per (product, lane group) in a grouped kernel; a group
+    with over ``most_claims`` candidates is shared out by many tasks. ``seq`` is then the shipment's position in the same
     order within its product, numbered receiver by receiver. ``groups`` maps stores to lane groups
     (``lane_groups(lanes)`` when not given). ``most_worth`` (``product_id``,
     ``buying_cost``) leaves out lanes that cost as much per unit or more.
@@ -181,16 +182,20 @@ def greedy_plan(
     if most_worth is not None:
         cheaper = F.coalesce(F.col("unit_cost") < F.col("buying_cost"), F.lit(True))
         pairs = pairs.join(most_worth, "product_id", "left").filter(cheaper)
-    shipments = pairs.select(
-        "product_id",
-        "group_id",
-        "from_store_id",
-        "to_store_id",
-        "excess_units",
-        "needed_units",
-        "distance_km",
-        "unit_cost",
-    ).groupBy("product_id", "group_id").applyInPandas(kernels.greedy_scan, _GREEDY_SCHEMA)
+    keys = ["product_id", "group_id"]
+    pairs = pairs.select(
+        *keys, "from_store_id", "to_store_id", "excess_units", "needed_units", "distance_km", "unit_cost"
+    )
+    sizes = None
+    # A group of n stores has fewer than n * n candidates, so counting them is seldom needed.
+    widest = groups.groupBy("group_id").count().agg(F.max("count")).first()[0] or 0
+    if widest * widest > most_claims:
+        pairs = cut_lineage(pairs)
+        sizes = pairs.groupBy(*keys).agg(F.count("*").alias("n"))
+    shipments = share_out(
+        pairs, keys, greedy_order(), F.col("needed_units"), "excess_units", "needed_units",
+        kernels.greedy_scan, _GREEDY_SCHEMA, sizes, most_claims,
+    )
     return _rank_candidates(cut_lineage(shipments)).select(
         "product_id",
         F.col("candidate_rank").alias("seq"),
@@ -313,16 +318,15 @@ _REPAIR_SCHEMA = T.StructType(
 )
 
 
-def repair_plan(requests: DataFrame, excess: DataFrame, needed: DataFrame) -> DataFrame:
+def repair_plan(requests: DataFrame, excess: DataFrame, needed: DataFrame, most_claims: int = MOST_CLAIMS) -> DataFrame:
     """Makes each proposed plan feasible, plan by plan and product by product in ``seq`` order.
 
     Self-transfers are dropped; units are capped by the donor's remaining
     excess and the receiver's remaining need (unknown or non-positive is 0);
     rows left without units are dropped. Repairing the output again changes nothing.
 
-    Requests of one plan and product interact only through the stores they
-    share, so each connected group of their request graph is walked by its own
-    kernel call: a plan that asks for one product everywhere spreads over many tasks.
+    Requests of one plan and product are walked in one task; a plan that asks for
+    one product over ``most_claims`` times is shared out by many.
     """
     donor = excess.select(
         F.col("store_id").alias("from_store_id"),
@@ -335,20 +339,17 @@ def repair_plan(requests: DataFrame, excess: DataFrame, needed: DataFrame) -> Da
         F.greatest(F.col("needed_units"), F.lit(0)).alias("receiver_need"),
     )
     keys = ["plan_name", "product_id"]
-    reqs = clean_requests(requests).select(
-        "request_id", "plan_name", "product_id", "seq", "from_store_id", "to_store_id", "units"
-    )
-    groups = connected_groups(
-        reqs.select(*keys, F.col("from_store_id").alias("src"), F.col("to_store_id").alias("dst")), keys
-    ).withColumnRenamed("node", "from_store_id")
-    reqs = reqs.join(groups, [*keys, "from_store_id"])
+    reqs = clean_requests(requests).select("request_id", *keys, "seq", "from_store_id", "to_store_id", "units")
+    # A request without excess at its donor or need at its receiver ships nothing and takes nothing from others.
     rows = (
-        reqs.join(donor, ["from_store_id", "product_id"], "left")
-        .join(receiver, ["to_store_id", "product_id"], "left")
-        .fillna(0, subset=["donor_excess", "receiver_need"])
+        reqs.filter((F.col("units") > 0) & (F.col("from_store_id") != F.col("to_store_id")))
+        .join(donor.filter("donor_excess > 0"), ["from_store_id", "product_id"])
+        .join(receiver.filter("receiver_need > 0"), ["to_store_id", "product_id"])
     )
-    return rows.groupBy("plan_name", "product_id", "group_id").applyInPandas(
-        kernels.capacity_repair, _REPAIR_SCHEMA
+    sizes = reqs.groupBy(*keys).agg(F.count("*").alias("n"))
+    order = [F.col("seq"), F.col("request_id")]
+    return share_out(
+        rows, keys, order, F.col("units"), "donor_excess", "receiver_need", kernels.capacity_repair, _REPAIR_SCHEMA, sizes, most_claims
     )
 
 
