@@ -406,6 +406,16 @@ def best_plan_cheapest(summary: DataFrame) -> DataFrame:
     )
 
 
+def plan_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Per product, origin and destination: the units in both plans and whether the transfer is new, dropped, changed or the same."""
+    keys = ["product_id", "from_store_id", "to_store_id"]
+    units = lambda plan, name: plan.groupBy(*keys).agg(F.sum("units").alias(name))
+    both = units(previous, "previous_units").join(units(current, "current_units"), keys, "full_outer")
+    before, now = F.col("previous_units"), F.col("current_units")
+    change = F.when(before.isNull(), "added").when(now.isNull(), "dropped").when(before != now, "changed").otherwise("same")
+    return both.withColumn("change", change).fillna(0, ["previous_units", "current_units"])
+
+
 def global_rank(df: DataFrame, order: list[Column], name: str = "priority", partitions: int | None = None) -> DataFrame:
     """Numbers all rows 1..n by ``order`` without moving them into one task.
 

@@ -33,7 +33,11 @@ def result_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 
 
 def new_run(name: str) -> str:
-    """A folder of its own for what one run of ``name`` writes; earlier results stay as they are."""
+    """A folder of its own for what one query writes; earlier results stay as they are.
+
+    Jobs take the id of their run from the caller instead, who finds their outputs
+    under it (``read_output``); running a job again under the same id replaces them.
+    """
     return f"{name}/{uuid.uuid4().hex[:12]}"
 
 
@@ -49,6 +53,11 @@ def publish(tables_dir: str, df: DataFrame, run: str, *parts: str, format: str =
     return spark.read.format(format).load(path)
 
 
+def read_output(spark: SparkSession, tables_dir: str, run_id: str, *parts: str) -> DataFrame:
+    """A table that the run ``run_id`` over ``tables_dir`` wrote, such as ``"plans"`` or ``"impact", "greedy"``."""
+    return spark.read.parquet(result_path(spark, tables_dir, run_id, *parts))
+
+
 def classified(t: Tables, min_days: float = analysis.MIN_DAYS, max_days: float = analysis.MAX_DAYS) -> DataFrame:
     """The classified analysis table of the folder's inventory and sales."""
     return analysis.analyze(t.inventory, t.sales, min_days, max_days)

@@ -1,8 +1,9 @@
 """End-to-end rebalancing runs: load and validate, analyse, plan, evaluate and publish.
 
-Every table a run writes goes into the run's own folder under ``<output
-root>/<folder tag>/<run name>/``, so a rerun never appends to earlier results or
-takes them away.
+The caller names a run by its ``run_id``. Everything it writes goes into
+``<output root>/<folder tag>/<run_id>/`` and is read back with
+``common.read_output``. Running a job again under its id, also after a stop
+halfway, replaces its outputs; runs under other ids stay as they are.
 Large intermediate tables are written once and read back, which both cuts
 lineage and lets later steps start from them if an executor is lost.
 """
@@ -12,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockshift.operators import analysis, evaluation, genetic, planning
+from stockshift.operators import analysis, evaluation, planning
 from stockshift.operators.lanes import lane_groups
-from stockshift.plans.common import load, new_run, publish, result_path
-from stockshift.plans.evaluation_queries import PRIORITIZED_COLUMNS, priority_order
+from stockshift.plans.common import load, publish, read_output, result_path
+from stockshift.plans.evaluation_queries import PRIORITIZED_COLUMNS
+from stockshift.plans.rebalance import rebalance, write_run_record
 from stockshift.plans.transfer_queries import _greedy_ctes
 from stockshift.sources.ingest import inventory_ingest, sales_ingest
 from stockshift.sources.tables import Tables
@@ -46,13 +48,6 @@ def run_summary(plan: DataFrame, classified: DataFrame, method: str) -> DataFram
     )
 
 
-def write_run_record(summary: DataFrame, path: str) -> DataFrame:
-    """Writes the one-row summary as a JSON document stamped with the run time; returns it."""
-    stamped = summary.withColumn("run_at", F.current_timestamp())
-    stamped.coalesce(1).write.mode("overwrite").json(path)
-    return summary
-
-
 RUN_SUMMARY_RECORD_SQL = _greedy_ctes() + """
 SELECT 'greedy' AS best_method, coalesce((SELECT sum(transport_cost) FROM plan), 0.0) AS total_cost,
        (SELECT count(*) FROM plan) AS transfers, CAST(coalesce((SELECT sum(units) FROM plan), 0) AS BIGINT) AS units,
@@ -62,14 +57,13 @@ SELECT 'greedy' AS best_method, coalesce((SELECT sum(transport_cost) FROM plan),
        CAST(coalesce((SELECT sum(needed_units) FROM classified WHERE inventory_status = 'Needed'), 0) AS BIGINT) AS needed_units"""
 
 
-def run_summary_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_summary_record(spark: SparkSession, tables_dir: str, run_id: str = "run_summary") -> DataFrame:
     """Greedy rebalancing summarised as one JSON record with its run time."""
     t = load(spark, tables_dir)
-    run = new_run("run_summary")
-    c = publish(tables_dir, analysis.analyze(t.inventory, t.sales), run, "analysis")
+    c = publish(tables_dir, analysis.analyze(t.inventory, t.sales), run_id, "analysis")
     excess, needed = analysis.excess_inventory(c), analysis.needed_inventory(c)
     plan = planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes))
-    return write_run_record(run_summary(plan, c, "greedy"), result_path(spark, tables_dir, run, "record"))
+    return write_run_record(run_summary(plan, c, "greedy"), result_path(spark, tables_dir, run_id, "record"))
 
 
 def _validated(spark: SparkSession, tables_dir: str, run: str) -> tuple[Tables, DataFrame, DataFrame]:
@@ -104,65 +98,53 @@ GREEDY_JOB_COLUMNS = [
 ]
 
 
-def rebalance_greedy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _greedy_run(t: Tables, tables_dir: str, run_id: str, inventory: DataFrame, sales: DataFrame) -> DataFrame:
+    """Analyses and rebalances with the greedy planner; returns the prioritised plan that it wrote."""
+    c = publish(tables_dir, analysis.analyze(inventory, sales), run_id, "analysis")
+    excess = publish(tables_dir, analysis.excess_inventory(c), run_id, "excess")
+    needed = publish(tables_dir, analysis.needed_inventory(c), run_id, "needed")
+    rebalance(t, tables_dir, run_id, c, excess, needed, lane_groups(t.lanes), methods=("greedy",), rules=("cheapest",))
+    plan = read_output(t.spark, tables_dir, run_id, "plans")
+    write_run_record(run_summary(plan, c, "greedy"), result_path(t.spark, tables_dir, run_id, "run_record"))
+    return read_output(t.spark, tables_dir, run_id, "prioritized_plan")
+
+
+def rebalance_greedy_job(spark: SparkSession, tables_dir: str, run_id: str = "rebalance_greedy") -> DataFrame:
     """Greedy rebalancing end to end; returns the prioritised plan for the stores.
 
-    Writes, into its run folder: the validated inputs and quarantine,
-    the analysis, excess and needed tables, the plan, the post-transfer
-    analysis and impact, the run record and the prioritised plan.
+    Writes, under ``run_id``: the validated inputs and quarantine, the analysis,
+    excess and needed tables, the outputs of ``rebalance`` and the run record.
     """
-    run = new_run("rebalance_greedy")
-    t, sales, inventory = _validated(spark, tables_dir, run)
-    c = publish(tables_dir, analysis.analyze(inventory, sales), run, "analysis")
-    excess = publish(tables_dir, analysis.excess_inventory(c), run, "excess")
-    needed = publish(tables_dir, analysis.needed_inventory(c), run, "needed")
-    plan = publish(tables_dir, planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes)), run, "plan")
-    post = publish(tables_dir, evaluation.post_transfer_status(c, plan), run, "post_transfer_analysis")
-    publish(tables_dir, evaluation.plan_impact(post, plan, t.products), run, "impact")
-    write_run_record(run_summary(plan, c, "greedy"), result_path(spark, tables_dir, run, "run_record"))
-    named = planning.name_plan(plan, t.stores, t.products)
-    order = [F.col("transport_cost").desc(), F.col("product_id").asc(), F.col("seq").asc()]
-    prioritized = evaluation.global_rank(named, order).select(*GREEDY_JOB_COLUMNS)
-    return publish(tables_dir, prioritized, run, "prioritized_plan")
+    t, sales, inventory = _validated(spark, tables_dir, run_id)
+    return _greedy_run(t, tables_dir, run_id, inventory, sales).select(*GREEDY_JOB_COLUMNS)
 
 
 def rebalance_all_methods_job(
-    spark: SparkSession, tables_dir: str, population: int = 50, generations: int = 50
+    spark: SparkSession, tables_dir: str, population: int = 50, generations: int = 50, run_id: str = "rebalance_all"
 ) -> DataFrame:
     """Greedy and evolutionary planning end to end, weighted winner, prioritised winning plan.
 
-    Each plan's impact is written under ``impact/<method>`` in the run folder;
-    the weighted scores, the plans and the prioritised winner are written too.
+    Writes, under ``run_id``, the same tables as the greedy job, for both plans.
     """
-    run = new_run("rebalance_all")
-    t, sales, inventory = _validated(spark, tables_dir, run)
-    c = publish(tables_dir, analysis.analyze(inventory, sales), run, "analysis")
-    excess = publish(tables_dir, analysis.excess_inventory(c), run, "excess")
-    needed = publish(tables_dir, analysis.needed_inventory(c), run, "needed")
-    groups = lane_groups(t.lanes)
-    greedy_plan = planning.greedy_plan(excess, needed, t.lanes, groups=groups)
-    ga_plan = genetic.genetic_plan(
-        excess, needed, t.lanes, groups=groups, population=population, generations=generations
-    )
-    plans = publish(tables_dir, 
-        greedy_plan.withColumn("plan_name", F.lit("greedy"))
-        .unionByName(ga_plan.withColumn("plan_name", F.lit("genetic")))
-        .withColumn("request_id", F.lit(None).cast("long")),
-        run,
-        "plans",
-    )
-    for method in ("greedy", "genetic"):
-        one = plans.filter(F.col("plan_name") == method)
-        post = evaluation.post_transfer_status(c, one)
-        publish(tables_dir, evaluation.plan_impact(post, one, t.products), run, "impact", method)
-    names = spark.createDataFrame([("greedy",), ("genetic",)], "plan_name string")
-    weighted = publish(tables_dir, 
-        evaluation.best_plan_weighted(evaluation.plan_summary(plans), evaluation.balance_gain(c, plans), names),
-        run,
-        "scores",
-    )
-    winner = plans.join(weighted.filter("is_best").select("plan_name"), "plan_name", "left_semi")
-    named = planning.name_plan(winner, t.stores, t.products)
-    prioritized = evaluation.global_rank(named, priority_order()).select(*PRIORITIZED_COLUMNS)
-    return publish(tables_dir, prioritized, run, "prioritized_plan")
+    t, sales, inventory = _validated(spark, tables_dir, run_id)
+    c = publish(tables_dir, analysis.analyze(inventory, sales), run_id, "analysis")
+    excess = publish(tables_dir, analysis.excess_inventory(c), run_id, "excess")
+    needed = publish(tables_dir, analysis.needed_inventory(c), run_id, "needed")
+    search = {"population": population, "generations": generations}
+    rebalance(t, tables_dir, run_id, c, excess, needed, lane_groups(t.lanes), methods=("greedy", "genetic"), search=search)
+    return read_output(spark, tables_dir, run_id, "prioritized_plan").select(*PRIORITIZED_COLUMNS)
+
+
+def weekly_replan_job(
+    spark: SparkSession, tables_dir: str, previous_id: str = "weekly_previous", current_id: str = "weekly_current"
+) -> DataFrame:
+    """Plans as of a week ago and as of now, each a run of its own, and what changed between them.
 
+    The previous run doesn't know the last seven days of sales.
+    """
+    t = load(spark, tables_dir)
+    last = t.sales.agg(F.max("date").alias("last"))
+    earlier = t.sales.join(F.broadcast(last), F.col("date") <= F.date_sub("last", 7), "left_semi")
+    _greedy_run(t, tables_dir, previous_id, t.inventory, earlier)
+    _greedy_run(t, tables_dir, current_id, t.inventory, t.sales)
+    return evaluation.plan_changes(*[read_output(spark, tables_dir, run, "plans") for run in (previous_id, current_id)])

@@ -287,15 +287,14 @@ def graphml_reload(spark: SparkSession, tables_dir: str, plan_name: str = "legac
 TRANSFER_NETWORK_JOB_SQL = NETWORK_CTES + SUMMARY_CTE + "\nSELECT * FROM summary"
 
 
-def transfer_network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transfer_network_job(spark: SparkSession, tables_dir: str, run_id: str = "network") -> DataFrame:
     """Builds the chosen (greedy) plan's network, writes nodes, edges, GraphML, summary and rankings."""
     t = load(spark, tables_dir)
-    run = new_run("network")
-    named = publish(tables_dir, named_plan(t), run, "named_plan")
-    nodes = publish(tables_dir, network.network_nodes(named, t.stores), run, "nodes")
-    edges = publish(tables_dir, network.network_edges(named), run, "edges")
-    write_graphml(nodes, edges, result_path(spark, tables_dir, run, "graphml"))
-    summary = publish(tables_dir, network.network_summary(nodes, edges), run, "summary")
-    write_table(network.top_network_stores(nodes, 10), result_path(spark, tables_dir, run, "top_stores"))
-    write_table(network.top_routes(edges, 15), result_path(spark, tables_dir, run, "top_routes"))
+    named = publish(tables_dir, named_plan(t), run_id, "named_plan")
+    nodes = publish(tables_dir, network.network_nodes(named, t.stores), run_id, "nodes")
+    edges = publish(tables_dir, network.network_edges(named), run_id, "edges")
+    write_graphml(nodes, edges, result_path(spark, tables_dir, run_id, "graphml"))
+    summary = publish(tables_dir, network.network_summary(nodes, edges), run_id, "summary")
+    write_table(network.top_network_stores(nodes, 10), result_path(spark, tables_dir, run_id, "top_stores"))
+    write_table(network.top_routes(edges, 15), result_path(spark, tables_dir, run_id, "top_routes"))
     return summary

@@ -340,12 +340,11 @@ WHERE n.needed_units > 0"""
 )
 
 
-def ship_or_buy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ship_or_buy_job(spark: SparkSession, tables_dir: str, run_id: str = "ship_or_buy") -> DataFrame:
     """Covers every need by transfers that cost less than buying, and by purchases for the rest; writes both lists."""
     t = load(spark, tables_dir)
-    run = new_run("ship_or_buy")
     excess, needed = gaps(t)
     prices = planning.buying_costs(t.products)
-    plan = publish(tables_dir, planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes), most_worth=prices), run, "plan")
+    plan = publish(tables_dir, planning.greedy_plan(excess, needed, t.lanes, groups=lane_groups(t.lanes), most_worth=prices), run_id, "plan")
     covered = planning.purchases(needed, plan, prices)
-    return publish(tables_dir, covered, run, "purchases")
+    return publish(tables_dir, covered, run_id, "purchases")
