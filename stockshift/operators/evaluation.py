@@ -406,6 +406,61 @@ def best_plan_cheapest(summary: DataFrame) -> DataFrame:
     )
 
 
+def executive_summary(classified: DataFrame, composite: DataFrame) -> DataFrame:
+    """One row: size of the network, items per status, how severe the imbalance is, and the composite winner, if any."""
+    counts = classified.agg(
+        F.count_distinct("store_id").alias("stores"),
+        F.count_distinct("product_id").alias("products"),
+        F.count_if(F.col("inventory_status") == "Excess").alias("excess_items"),
+        F.count_if(F.col("inventory_status") == "Needed").alias("needed_items"),
+        F.count_if(F.col("inventory_status") == "Balanced").alias("balanced_items"),
+        F.count(F.lit(1)).alias("items"),
+    )
+    # Without items there is no share, and nothing is out of balance.
+    share = F.try_divide(F.col("excess_items") + F.col("needed_items"), "items")
+    best = composite.filter("is_best").select(
+        F.col("plan_name").alias("best_plan"),
+        F.col("transfers").alias("best_transfers"),
+        F.col("total_cost").alias("best_cost"),
+        F.col("delta_balanced").alias("best_delta_balanced"),
+    )
+    return counts.join(best, how="left").select(
+        "stores",
+        "products",
+        "excess_items",
+        "needed_items",
+        "balanced_items",
+        F.round(F.try_divide(F.lit(100.0) * F.col("excess_items"), "items"), 1).alias("excess_pct"),
+        severity(share).alias("severity"),
+        "best_plan",
+        "best_transfers",
+        "best_cost",
+        "best_delta_balanced",
+    )
+
+
+def lost_sales(demand: DataFrame, stock: DataFrame, products: DataFrame, horizon: int = 14) -> DataFrame:
+    """Items that run out within ``horizon`` days, before or after a plan ships, and what the plan saves.
+
+    ``demand`` has the ``forecast_units_horizon`` of each item and ``stock`` its
+    ``current_stock`` and ``new_stock`` (see ``apply_plan``); negative stock is
+    none. ``saved_revenue`` is negative where a donor gives away what it would
+    have sold, and null for an unknown product.
+    """
+    prices = products.select("product_id", "price").dropDuplicates(["product_id"])
+    items = stock.join(demand.filter("forecast_units_horizon > 0"), ["store_id", "product_id"]).join(prices, "product_id", "left")
+    wanted = F.col("forecast_units_horizon")
+    for column, suffix in (("current_stock", ""), ("new_stock", "_after")):
+        on_hand = F.greatest(F.col(column), F.lit(0.0))
+        missing = wanted - on_hand
+        items = items.withColumn(f"lost_units{suffix}", F.when(missing < 1e-6, 0.0).otherwise(missing))
+        items = items.withColumn(f"days_left{suffix}", on_hand / (wanted / horizon))
+    return items.filter("lost_units > 0 OR lost_units_after > 0").select(
+        "store_id", "product_id", "days_left", "days_left_after", "lost_units", "lost_units_after",
+        ((F.col("lost_units") - F.col("lost_units_after")) * F.col("price")).alias("saved_revenue"),
+    )
+
+
 def plan_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Per product, origin and destination: the units in both plans and whether the transfer is new, dropped, changed or the same."""
     keys = ["product_id", "from_store_id", "to_store_id"]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockshift.functions.columns import haversine_km, nan_to_null, tariff_unit_cost
+from stockshift.functions.columns import EARTH_RADIUS_KM, haversine_km, nan_to_null, tariff_unit_cost
 from stockshift.operators.graphs import connected_groups
+from stockshift.session import cut_lineage
 
 LANE_KEY = ["from_store_id", "to_store_id"]
 
@@ -76,6 +79,70 @@ def tariff_lanes(stores: DataFrame) -> DataFrame:
     )
 
 
+# Longest lane that carriers serve by road.
+MOST_KM = 500.0
+
+
+def _located(stores: DataFrame) -> DataFrame:
+    """Stores with known coordinates, each once."""
+    known = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+    return stores.select("store_id", "latitude", "longitude", "city").filter(known("latitude") & known("longitude")).distinct()
+
+
+def _cells(prefix: str, side_km: float) -> Column:
+    """The cube of ``side_km`` that a store lies in, with the globe's centre as origin.
+
+    A straight line through the globe is shorter than the way around it, so
+    stores within ``side_km`` of each other are in the same or touching cubes,
+    also across the date line and at the poles.
+    """
+    lat, lon = F.radians(f"{prefix}_lat"), F.radians(f"{prefix}_lon")
+    place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    # The tiny margin makes up for rounding.
+    return F.struct(*[F.floor(v * EARTH_RADIUS_KM / (side_km * 1.000001)).alias(k) for k, v in place.items()])
+
+
+def _pairs_within(origins: DataFrame, stores: DataFrame, most_km: float) -> DataFrame:
+    """Ordered pairs of different stores up to ``most_km`` apart, priced by the tariff; both inputs come from ``_located``."""
+    steps = F.array(*map(F.lit, (-1, 0, 1)))
+    around = lambda axis: F.transform(steps, lambda d: F.col(f"cell.{axis}") + d)
+    left = _stores_side(origins, "from").withColumn("cell", _cells("from", most_km))
+    for axis in "xyz":
+        left = left.withColumn(f"_{axis}", F.explode(around(axis)))
+    right = _stores_side(stores, "to").withColumn("cell", _cells("to", most_km)).select("*", *[F.col(f"cell.{a}").alias(f"_{a}") for a in "xyz"])
+    met = left.drop("cell").join(right.drop("cell"), ["_x", "_y", "_z"]).filter("from_store_id <> to_store_id")
+    apart = met.withColumn("distance_km", haversine_km("from_lat", "from_lon", "to_lat", "to_lon")).filter(F.col("distance_km") <= most_km)
+    return lane_costs(apart).select(*LANE_KEY, "distance_km", "unit_cost")
+
+
+def nearby_lanes(stores: DataFrame, most_km: float = MOST_KM) -> DataFrame:
+    """The tariff's lanes between different stores up to ``most_km`` apart, found by grid cell instead of by comparing all stores."""
+    located = _located(stores)
+    return _pairs_within(located, located, most_km)
+
+
+def nearest_unquoted(stores: DataFrame, lanes: DataFrame, most: int = 10, most_km: float = MOST_KM) -> DataFrame:
+    """Each store's ``most`` nearest stores within ``most_km`` without a usable quote, with the tariff's ``expected_cost``.
+
+    The search widens from a few kilometres: a store that has found enough is
+    done, because nobody further away can be nearer. Only stores with few
+    neighbours are compared with everybody in reach.
+    """
+    located = _located(stores)
+    quoted = lanes.filter((F.col("unit_cost") > 0) & ~F.isnan("unit_cost")).select(*LANE_KEY).distinct()
+    nearest = Window.partitionBy("from_store_id").orderBy("distance_km", "to_store_id")
+    waiting, done = located, []
+    for reach in (most_km / 64, most_km / 8, most_km):
+        found = _pairs_within(waiting, located, reach).join(quoted, LANE_KEY, "left_anti").withColumn("rank", F.row_number().over(nearest))
+        found = cut_lineage(found.filter(F.col("rank") <= most))
+        full = found.filter(F.col("rank") == most).select("from_store_id")
+        done.append(found if reach == most_km else found.join(full, "from_store_id", "left_semi"))
+        waiting = waiting.join(full, waiting["store_id"] == full["from_store_id"], "left_anti")
+    return reduce(DataFrame.union, done).select(
+        "from_store_id", F.col("rank").cast("long").alias("rank"), "to_store_id", "distance_km", F.col("unit_cost").alias("expected_cost")
+    )
+
+
 def road_lane_costs(lanes: DataFrame, stores: DataFrame) -> DataFrame:
     """Tariff price of each quoted lane's road distance beside the carrier's quote."""
     quoted = clean_lanes(lanes).withColumnRenamed("unit_cost", "quoted_cost")

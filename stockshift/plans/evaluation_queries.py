@@ -391,31 +391,4 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row management summary with the composite winner."""
     t = load(spark, tables_dir)
     composite, c = composite_choice(t)
-    counts = c.agg(
-        F.count_distinct("store_id").alias("stores"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_if(F.col("inventory_status") == "Excess").alias("excess_items"),
-        F.count_if(F.col("inventory_status") == "Needed").alias("needed_items"),
-        F.count_if(F.col("inventory_status") == "Balanced").alias("balanced_items"),
-        F.count(F.lit(1)).alias("items"),
-    )
-    share = (F.col("excess_items") + F.col("needed_items")) / F.col("items")
-    best = composite.filter("is_best").select(
-        F.col("plan_name").alias("best_plan"),
-        F.col("transfers").alias("best_transfers"),
-        F.col("total_cost").alias("best_cost"),
-        F.col("delta_balanced").alias("best_delta_balanced"),
-    )
-    return counts.join(best, how="left").select(
-        "stores",
-        "products",
-        "excess_items",
-        "needed_items",
-        "balanced_items",
-        F.round(F.lit(100.0) * F.col("excess_items") / F.col("items"), 1).alias("excess_pct"),
-        evaluation.severity(share).alias("severity"),
-        "best_plan",
-        "best_transfers",
-        "best_cost",
-        "best_delta_balanced",
-    )
+    return evaluation.executive_summary(c, composite)

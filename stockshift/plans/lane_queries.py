@@ -150,11 +150,11 @@ def uncovered_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lane_matrix_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes distance and cost matrices of the lanes; returns the cost matrix as written."""
+    """Writes distance and cost matrices of the lanes; returns the lines of the cost matrix."""
     lanes = load(spark, tables_dir).lanes
     write_matrix(lanes, "distance_km", result_path(spark, tables_dir, new_run("matrices"), "distance"))
     cost_path = write_matrix(lanes, "unit_cost", result_path(spark, tables_dir, new_run("matrices"), "cost"))
-    return spark.read.option("header", True).csv(cost_path)
+    return spark.read.text(cost_path)
 
 
 LANE_MATRIX_IMPORT_SQL = """
@@ -210,3 +210,27 @@ def store_city_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = cleaned.select("store_id", F.col("clean_city").alias("city"))
     publish(tables_dir, stores.drop("city").join(clean, "store_id"), new_run("clean_stores"))
     return cleaned
+
+
+NEARBY_LANE_COSTS_SQL = f"""
+SELECT * FROM ({TARIFF_LANE_COSTS_SQL}) WHERE from_store_id <> to_store_id AND distance_km <= 500"""
+
+
+def nearby_lane_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of stores within 500 km of each other, priced by the tariff."""
+    return lane_ops.nearby_lanes(load(spark, tables_dir).stores)
+
+
+LANE_QUOTE_REQUESTS_SQL = f"""
+WITH near AS ({NEARBY_LANE_COSTS_SQL}),
+quoted AS (SELECT DISTINCT from_store_id, to_store_id FROM lanes WHERE unit_cost > 0 AND NOT isnan(unit_cost))
+SELECT from_store_id, row_number() OVER (PARTITION BY from_store_id ORDER BY distance_km, to_store_id) AS rank,
+       to_store_id, distance_km, unit_cost AS expected_cost
+FROM near ANTI JOIN quoted USING (from_store_id, to_store_id)
+QUALIFY rank <= 10"""
+
+
+def lane_quote_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest stores of each store that no carrier has quoted a usable price for, with the tariff price."""
+    t = load(spark, tables_dir)
+    return lane_ops.nearest_unquoted(t.stores, t.lanes)

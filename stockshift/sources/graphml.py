@@ -117,13 +117,24 @@ def write_graphml(nodes: DataFrame, edges: DataFrame, path: str, partitions: int
     return path
 
 
+_NAMED = {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "amp": "&"}
+
+
+def _resolved(part: Column) -> Column:
+    """The character that an entity or a decimal or hexadecimal reference stands for; other text as it is."""
+    hexadecimal = F.regexp_extract(part, "^&#[xX]([0-9A-Fa-f]{1,8});$", 1)
+    decimal = F.regexp_extract(part, "^&#([0-9]{1,10});$", 1)
+    code = F.when(hexadecimal != "", F.conv(hexadecimal, 16, 10)).when(decimal != "", decimal).cast("long")
+    is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    named = F.coalesce(*[F.when(part == f"&{name};", F.lit(text)) for name, text in _NAMED.items()])
+    return F.coalesce(named, F.when(is_character, character), part)
+
+
 def _unescape(c: Column) -> Column:
-    """Text with its entities resolved; ``&amp;`` last, so that an escaped entity stays text."""
-    for code in (9, 10, 13):
-        c = F.regexp_replace(c, F.lit(f"&#(0*{code}|[xX]0*{code:X});"), F.lit(chr(code)))
-    for raw, entity in [("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;"), ("&", "&amp;")]:
-        c = F.replace(c, F.lit(entity), F.lit(raw))
-    return c
+    """Text with its entities and character references resolved, each once: an escaped entity stays text."""
+    parts = F.regexp_extract_all(c, F.lit("(&[^;&]{1,12};|[^&]+|&)"), 1)
+    return F.when(F.contains(c, F.lit("&")), F.array_join(F.transform(parts, _resolved), "")).otherwise(c)
 
 
 def _attr(tag: Column, name: str) -> Column:

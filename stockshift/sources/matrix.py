@@ -1,81 +1,66 @@
 """Square store x store matrices (distances or costs) as CSV, to and from the long ``lanes`` table.
 
 A matrix has one row per origin store and one column per destination store;
-the header's first cell is empty and the others are destination ids. Rows are
-written by the executors (one part file per slice of origins, each with the
-header line); reading unpivots every part back into ``(from, to, value)``
-rows, keeping empty cells as null.
+the header's first cell is empty and the others are destination ids. A row is
+one array for Spark, so neither the plan nor the driver knows how many stores
+there are. The part files of a written matrix, joined in name order, are one CSV
+file with a single header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockshift.functions.columns import nan_to_null
+from stockshift.functions.columns import as_id, nan_to_null
 
-ORIGIN_COLUMN = "_origin"
 
+def _matrix_lines(lanes: DataFrame, value: str) -> DataFrame:
+    """``at`` (0 for the header, else the row's number) and ``line`` of the matrix of ``value``.
 
-def _store_ids(lanes: DataFrame) -> DataFrame:
-    return (
-        lanes.select(F.col("from_store_id").alias("store_id"))
-        .union(lanes.select(F.col("to_store_id").alias("store_id")))
-        .distinct()
+    A row lists only the cells that have a value; the commas between two of them
+    follow from their columns.
+    """
+    stores = lanes.select(F.explode(F.array("from_store_id", "to_store_id")).alias("store_id")).distinct()
+    columns = stores.select("store_id", F.row_number().over(Window.orderBy("store_id")).alias("at"))
+    cells = (
+        lanes.distinct().select("from_store_id", F.col("to_store_id").alias("store_id"), nan_to_null(value).alias("value"))
+        .filter(F.col("value").isNotNull()).join(columns, "store_id")
+        .groupBy("from_store_id").agg(F.sort_array(F.collect_list(F.struct("at", F.col("value").cast("string").alias("value")))).alias("cells"))
+    )
+    header = columns.agg(F.sort_array(F.collect_list("store_id")).alias("ids"), F.count("*").alias("width"))
+    before = lambda i: F.coalesce(F.when(i > 0, F.get("cells", i - 1)["at"]), F.lit(0))
+    filled = F.array_join(F.transform("cells", lambda c, i: F.concat(F.repeat(F.lit(","), (c["at"] - before(i)).cast("int")), c["value"])), "")
+    last = F.coalesce(F.try_element_at("cells", F.lit(-1))["at"], F.lit(0))
+    rows = columns.join(cells, columns["store_id"] == cells["from_store_id"], "left").crossJoin(F.broadcast(header.select("width"))).select(
+        "at", F.concat(F.col("store_id").cast("string"), F.coalesce(filled, F.lit("")), F.repeat(F.lit(","), (F.col("width") - last).cast("int"))).alias("line")
     )
+    return header.select(F.lit(0).alias("at"), F.concat(F.lit(","), F.array_join("ids", ",")).alias("line")).union(rows)
 
 
-def matrix_frame(lanes: DataFrame, value: str, ids: list[int] | None = None) -> DataFrame:
-    """The square matrix of ``value`` as a DataFrame: origin column, then one column per destination id.
+def write_matrix(lanes: DataFrame, value: str, path: str) -> str:
+    """Writes the ``value`` matrix as CSV part files under ``path``, rows ordered by origin id.
 
-    ``ids`` (the matrix's store ids) is the list of destination columns; it is
-    the matrix width, collected from the lanes when not given. Cells without a
-    lane row or with a null or NaN value are null.
+    A cell is empty where the lanes have no row or a null or NaN value.
     """
-    clean = lanes.distinct().select("from_store_id", "to_store_id", nan_to_null(value).alias("v"))
-    if ids is None:
-        ids = sorted(r["store_id"] for r in _store_ids(lanes).collect())
-    wide = clean.groupBy("from_store_id").pivot("to_store_id", ids).agg(F.first("v"))
-    origins = lanes.sparkSession.createDataFrame([(i,) for i in ids], "from_store_id bigint")
-    full = origins.join(wide, "from_store_id", "left")
-    return full.select(
-        F.col("from_store_id").cast("string").alias(ORIGIN_COLUMN),
-        *[F.col(str(i)).cast("double").alias(str(i)) for i in ids],
-    )
-
-
-def write_matrix(lanes: DataFrame, value: str, path: str, ids: list[int] | None = None) -> str:
-    """Writes the ``value`` matrix as CSV part files under ``path``, rows ordered by origin id."""
-    frame = matrix_frame(lanes, value, ids)
-    header_fix = frame.withColumnRenamed(ORIGIN_COLUMN, " ")
-    (
-        header_fix.orderBy(F.col(" ").cast("long"))
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .csv(path)
-    )
+    _matrix_lines(lanes, value).orderBy("at").select("line").write.mode("overwrite").text(path)
     return path
 
 
 def read_matrix(spark: SparkSession, path: str, value: str) -> DataFrame:
     """Reads a square matrix into ``(from_store_id, to_store_id, value)``, one row per cell.
 
-    The first column holds origin ids whatever its header; empty cells become null.
+    The first column holds origin ids whatever its header, so a line that starts
+    with anything else is a header; empty cells become null.
     """
-    text = spark.read.option("header", True).csv(path)
-    origin, *dests = text.columns
-    long = text.unpivot(
-        ids=[F.col(f"`{origin}`").alias("_from")],
-        values=[F.col(f"`{d}`").alias(d) for d in dests],
-        variableColumnName="_to",
-        valueColumnName="_v",
-    )
-    return long.select(
-        F.expr("try_cast(trim(_from) AS DOUBLE)").cast("long").alias("from_store_id"),
-        F.expr("try_cast(trim(_to) AS DOUBLE)").cast("long").alias("to_store_id"),
-        F.expr("try_cast(_v AS DOUBLE)").alias(value),
+    cells = F.transform(F.split("value", ","), lambda c: F.btrim(c, F.lit(' "\r')))
+    lines = spark.read.text(path).filter(F.trim("value") != "").select(cells.alias("cells"))
+    origin = as_id(F.get("cells", F.lit(0)))
+    header = lines.filter(origin.isNull()).limit(1).select(F.slice("cells", 2, F.size("cells")).alias("ids"))
+    rows = lines.filter(origin.isNotNull()).select(origin.alias("from_store_id"), F.slice("cells", 2, F.size("cells")).alias("cells"))
+    # One line of the matrix goes to every task; each task holds lines of that length anyway.
+    return rows.crossJoin(F.broadcast(header)).select("from_store_id", F.inline(F.arrays_zip("ids", "cells"))).select(
+        "from_store_id", as_id(F.col("ids")).alias("to_store_id"), F.col("cells").try_cast("double").alias(value)
     )
 
 

@@ -262,3 +262,22 @@ def test_plan_breakdown_by_lane_group(spark):
 def test_severity_thresholds(spark, share, label):
     row = spark.createDataFrame([(share,)], "s double").select(evaluation.severity(F.col("s")).alias("x")).first()
     assert row.x == label
+
+
+def test_lost_sales_of_a_donor_and_of_an_unknown_product(spark):
+    # Store 1 gives away 12 of its 20 units of product 5, although it will sell 14; store 2 gets them.
+    stock = spark.createDataFrame(
+        [(1, 5, 20.0, 8.0), (2, 5, -3.0, 12.0), (3, 6, 7.0, 7.0), (4, 5, 14.0, 14.0)],
+        "store_id long, product_id long, current_stock double, new_stock double",
+    )
+    demand = spark.createDataFrame([(1, 5, 14.0), (2, 5, 28.0), (3, 6, 28.0), (4, 5, 14.0)], "store_id long, product_id long, forecast_units_horizon double")
+    products = spark.createDataFrame([(5, 10.0)], "product_id long, price double")
+    rows = {r.store_id: tuple(r)[2:] for r in evaluation.lost_sales(demand, stock, products).collect()}
+    assert rows == {1: (20.0, 8.0, 0.0, 6.0, -60.0), 2: (0.0, 6.0, 28.0, 16.0, 120.0), 3: (3.5, 3.5, 21.0, 21.0, None)}
+
+
+def test_summary_of_an_empty_stock_table(spark):
+    items = spark.createDataFrame([], "store_id long, product_id long, inventory_status string")
+    plans = spark.createDataFrame([], "plan_name string, transfers long, total_cost double, delta_balanced long, is_best boolean")
+    row = evaluation.executive_summary(items, plans).first()
+    assert (row.stores, row.excess_pct, row.severity, row.best_plan) == (0, None, "LOW", None)

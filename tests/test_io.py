@@ -291,3 +291,15 @@ def test_lanes_without_cost_fail(spark, tmp_path):
     spark.createDataFrame([(1, 2, 3.0)], "from_store_id long, to_store_id long, distance_km double").write.parquet(str(tmp_path / "l"))
     with pytest.raises(MissingColumnError):
         read_table(spark, str(tmp_path / "l"), "lanes")
+
+
+def test_graphml_character_references(spark, tmp_path):
+    text = "C&#7917;a h&#xE0;ng &#128722;&#X1F6D2; &amp;#233; &#38;lt; &lt;b&gt; a&b; &#0; &#x110000; café"
+    (tmp_path / "net.graphml").write_text(
+        '<graphml><key id="d0" for="node" attr.name="name" attr.type="string"/><graph edgedefault="directed">'
+        f'<node id="&#49;"><data key="d0">{text}</data></node><edge source="1" target="1"/></graph></graphml>',
+        encoding="utf-8",
+    )
+    row = read_graphml(spark, str(tmp_path / "net.graphml"))[0].first()
+    assert row.node_id == "1"
+    assert row.name == "Cửa hàng 🛒🛒 &#233; &lt; <b> a&b; &#0; &#x110000; café"
