@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockshift.operators import evaluation, genetic, planning
+from stockshift.operators import evaluation, genetic, least_cost, planning
 from stockshift.operators.lanes import lane_groups
 from stockshift.plans.common import all_priced_plans, gaps, greedy, load, new_run, publish, repaired_requests
 from stockshift.plans.sql import CLASSIFIED_CTES
@@ -308,6 +308,16 @@ def genetic_fitness_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genetic.genetic_history(excess, needed, t.lanes, groups=lane_groups(t.lanes))
 
 
+def least_cost_transfer_job(spark: SparkSession, tables_dir: str, run_id: str = "least_cost") -> DataFrame:
+    """Per product, the cheapest way to ship as much as possible, beside the greedy plan; writes both plans."""
+    t = load(spark, tables_dir)
+    excess, needed = gaps(t)
+    groups = cut_lineage(lane_groups(t.lanes))
+    plan = publish(tables_dir, least_cost.least_cost_plan(excess, needed, t.lanes, groups), run_id, "plan")
+    usual = publish(tables_dir, planning.greedy_plan(excess, needed, t.lanes, groups=groups), run_id, "greedy_plan")
+    return least_cost.savings(plan, usual)
+
+
 def plan_region_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The greedy plan per lane-connected store group: need, units shipped, unmet need and cost.
 
