@@ -10,7 +10,8 @@ The forward state of a prefix is its best path's last piece. For a unigram model
 that is the piece with the highest sum of scores. A byte-pair model has no such
 sum; there, a path is the model's encoding exactly when every two neighbours
 would stay apart if they were merged on their own, and each prefix has one such
-last piece. Both give the ids that the library gives.
+last piece. Whether two pieces stay apart shows when their merges are undone one
+by one. Both give the ids that the library gives.
 
 Nulls, empties and repeats: a null or empty text has no pieces and decodes to an
 empty text; characters without a piece become byte pieces where the model has
@@ -22,8 +23,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +37,14 @@ _NORMAL, _BYTE = 1, 6
 
 
 class PieceCodec:
-    """Encodes and decodes with the vocabulary of a SentencePiece model file; remembers the words it has met."""
+    """Encodes and decodes with the vocabulary of a SentencePiece model file; remembers the words it has met.
+
+    A word or pair of pieces takes up to about 200 bytes, so both memories together stay below 150 MB.
+    """
 
     MOST_WORDS = 400_000
+    LONGEST_WORD = 40
+    MOST_PAIRS = 300_000
 
     def __init__(self, path: str):
         from sentencepiece import sentencepiece_model_pb2 as proto
@@ -60,37 +66,60 @@ class PieceCodec:
         for byte, i in enumerate(self.byte_ids):
             if i is not None:
                 self.texts[i] = bytes([byte])
-        # The longest piece that ends in the same two characters bounds how far back a piece can begin.
-        self.reach: dict[str, int] = {}
-        for piece in self.scores:
-            self.reach[piece[-2:]] = max(self.reach.get(piece[-2:], 1), len(piece))
+        # How long the pieces are that end in the same three characters, longest first.
+        self.lengths: dict[str, list[int]] = {}
+        for size, end in sorted({(len(p), p[-3:]) for p in self.scores if len(p) > 2}, reverse=True):
+            self.lengths.setdefault(end, []).append(size)
+        for sizes in self.lengths.values():
+            sizes += 2, 1
         self.unknown_score = min(self.scores.values(), default=0.0) - 10
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.halves: dict[str, tuple[str, str] | None] = {}
+        self.apart: dict[str, bool] = {}
+        self.words: dict[str, bytes] = {}
 
     @staticmethod
     def ids_of_byte(model, byte: int) -> int | None:
         name = f"<0x{byte:02X}>"
         return next((i for i, p in enumerate(model.pieces[:1000]) if p.type == _BYTE and p.piece == name), None)
 
-    def _merged(self, text: str) -> list[str]:
-        """``text`` by merging neighbours, best score first and leftmost among equals; for short texts."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -float("inf")) for a, b in zip(parts, parts[1:])]
-            best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-            if scores[best] == -float("inf"):
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces that ``piece`` is merged from last; None if merging its characters doesn't lead to it."""
+        if piece not in self.halves:
+            parts, last = list(piece), None
+            while len(parts) > 1:
+                scores = [self.scores.get(a + b, -float("inf")) for a, b in zip(parts, parts[1:])]
+                best = max(range(len(scores)), key=lambda i: (scores[i], -i))
+                if scores[best] == -float("inf"):
+                    break
+                last = (parts[best], parts[best + 1])
+                parts[best : best + 2] = ["".join(last)]
+            self.halves[piece] = last if len(parts) == 1 else None
+        return self.halves[piece]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        if pair not in self.apart:
-            if len(self.apart) > 500_000:
-                self.apart.clear()
-            self.apart[pair] = self._merged(left + right) == ([left, right] if left else [right])
-        return self.apart[pair]
+        """Whether merging the characters of ``left + right`` ends with these two pieces.
+
+        Merges happen from the best score down, leftmost first. Undoing the later
+        one of the two pieces' last merges gives the neighbours before it; they must
+        not have had a better merge across the boundary.
+        """
+        if len(right) > 1 and not self._halves(right):
+            return False
+        if not left:
+            return True
+        limit, first_wins = -float("inf"), False
+        while True:
+            across = self.scores.get(left + right)
+            if across is not None and (across > limit or first_wins and across == limit):
+                return False
+            if len(left) == 1 and len(right) == 1:
+                return True
+            left_score = self.scores[left] if len(left) > 1 else float("inf")
+            right_score = self.scores[right] if len(right) > 1 else float("inf")
+            if left_score < right_score:
+                limit, first_wins, left = left_score, False, self._halves(left)[1]
+            else:
+                limit, first_wins, right = right_score, True, self._halves(right)[0]
 
     def paths(self, words: list[str]) -> Iterator[list[str]]:
         """The pieces of each of the sorted ``words``."""
@@ -114,16 +143,24 @@ class PieceCodec:
 
     def _last_piece(self, word: str, end: int, last: list[str], total: list[float]) -> tuple[str, float]:
         best, best_score = word[end - 1], -float("inf")
-        for start in range(max(0, end - self.reach.get(word[max(0, end - 2) : end], 1)), end):
+        for size in self.lengths.get(word[max(0, end - 3) : end], (2, 1)):
+            start = end - size
+            if start < 0:
+                continue
             piece = word[start:end]
-            if piece in self.scores:
-                score = self.scores[piece]
-            elif end - start == 1:
+            score = self.scores.get(piece)
+            if score is None:
+                if size > 1:
+                    continue
                 score = self.unknown_score
-            else:
-                continue
             if self.by_merges:
-                if self._stay_apart(last[start], piece):
+                pair = f"{last[start]} {piece}"
+                apart = self.apart.get(pair)
+                if apart is None:
+                    if len(self.apart) >= self.MOST_PAIRS:
+                        self.apart.clear()
+                    apart = self.apart[pair] = self._stay_apart(last[start], piece)
+                if apart:
                     return piece, 0.0
             elif total[start] + score > best_score:
                 best, best_score = piece, total[start] + score
@@ -139,8 +176,8 @@ class PieceCodec:
                 ids += own if None not in own else [self.unknown]
         return ids
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """The piece ids of each text."""
+    def encode_packed(self, texts: list[str | None]) -> list[bytes]:
+        """The piece ids of each text, four bytes each."""
         split = [re.findall(" *[^ ]+| +", " " + t.replace(MARK, " ")) if t else [] for t in texts]
         wanted = set().union(*split)
         if len(self.words) + len(wanted) > self.MOST_WORDS:
@@ -148,9 +185,18 @@ class PieceCodec:
         words = sorted(w for w in wanted if w not in self.words)
         # The mark sorts unlike the space, but keeps shared beginnings together.
         paths = self.paths([w.replace(" ", MARK) for w in words])
-        self.words.update((w, self._ids(path)) for w, path in zip(words, paths))
+        new = {w: np.array(self._ids(path), np.int32).tobytes() for w, path in zip(words, paths)}
+        self.words |= new
         known = self.words.__getitem__
-        return [list(chain.from_iterable(map(known, parts))) for parts in split]
+        packed = [b"".join(map(known, parts)) for parts in split]
+        for word in new:
+            if len(word) > self.LONGEST_WORD or len(self.words) > self.MOST_WORDS:
+                del self.words[word]
+        return packed
+
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        """The piece ids of each text."""
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.encode_packed(texts)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that form no character become replacement characters."""
@@ -169,9 +215,13 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
         for part in slices(batches):
-            ids = codec.encode(part.column("text").to_pylist())
+            packed = codec.encode_packed(part.column("text").to_pylist())
+            ids = np.frombuffer(b"".join(packed), np.int32)
+            ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
+            texts = (codec.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:]))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
             yield pa.record_batch(
-                [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())],
+                [part.column("doc_id"), lists, pa.array(texts, pa.string())],
                 ["doc_id", "piece_ids", "decoded"],
             )
 

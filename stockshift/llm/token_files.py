@@ -36,6 +36,8 @@ from stockshift.session import run_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 END_ID = 2
+# Text that goes into one file on average; more files are written where there are more shuffle partitions.
+FILE_TEXT_BYTES = 1 << 30
 # Numbers of the zstandard format: skippable frame, its variant for seek tables, and the seek table's last word.
 _SKIPPABLE, _SEEK_FRAME, _SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _NO_ID = -(1 << 63)
@@ -46,7 +48,8 @@ class TextEncoder:
 
     A byte-level tokenizer never joins text across a space that precedes a
     visible character, so a text is its first word followed by words with a
-    space before them, each encoded on its own.
+    space before them, each encoded on its own. Texts with one of the tokenizer's
+    added tokens, such as an end-of-text mark, are encoded whole.
     """
 
     MOST_WORDS = 1_200_000
@@ -56,7 +59,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
         self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -79,7 +83,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes."""
-        parts = [re.split(r" (?=\S)", t or "") for t in texts]
+        parts = [[t] if self.added.search(t) else re.split(r" (?=\S)", t) for t in (t or "" for t in texts)]
         heads = self._ids([p.pop(0) for p in parts])
         wanted = set().union(*parts)
         if len(self.words) + len(wanted) > self.MOST_WORDS:
@@ -107,8 +111,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     shuffled. A file is written under a name of its own and renamed at the end,
     so a task that runs again replaces its file by an equal one.
     """
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    n_bytes = kept.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // FILE_TEXT_BYTES))
     cuts = kept.select(F.percentile_approx("doc_id", [i / shards for i in range(1, shards)] or [0.5])).first()[0] or []
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,6 @@ SPACES = ["a   b", " a  b ", "  \n\n  b c", "x \t y", "don't  we'll", "\n", "a \
 
 def library_ids(texts):
     tokenizer = Tokenizer.from_file(tokenizer_path(token_files.BYTE_BPE_FILE))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
