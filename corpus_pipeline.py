@@ -28,7 +28,7 @@ def apply_quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     Without labelled documents of both classes nothing tells good from poor, and all stay.
     """
-    labels = quality_model.training_labels(table(spark, tables_dir, "labels"))
+    labels = table(spark, tables_dir, "labels")
     model = quality_model.fit(quality_model.document_statistics(table(spark, tables_dir, "documents")), labels)
     return quality_model.keep_good(docs, model) if len(model.means) else docs
 
