@@ -198,6 +198,10 @@ class PieceCodec:
         """The piece ids of each text."""
         return [np.frombuffer(ids, np.int32).tolist() for ids in self.encode_packed(texts)]
 
+    def forget(self) -> None:
+        """Drops the remembered words and pairs."""
+        self.words, self.apart = {}, {}
+
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that form no character become replacement characters."""
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")[1:]
@@ -205,7 +209,7 @@ class PieceCodec:
 
 @lru_cache(maxsize=1)
 def piece_codec(path: str) -> PieceCodec:
-    """The codec of this Python process, which keeps its words from task to task."""
+    """The codec of this Python process, loaded once for all its tasks."""
     return PieceCodec(path)
 
 
@@ -224,6 +228,8 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
                 [part.column("doc_id"), lists, pa.array(texts, pa.string())],
                 ["doc_id", "piece_ids", "decoded"],
             )
+        # The process stays for other work, which needs the room more than the next task needs old words.
+        codec.forget()
 
     kept = documents.select("doc_id", "text")
     return kept.mapInArrow(code, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, piece_ids array<int>, decoded string")

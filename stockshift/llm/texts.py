@@ -20,7 +20,7 @@ from stockshift.session import run_path, ship_package
 GAP_PATTERN = r"[\x20\x09-\x0D]+"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Text bytes handled at once in a Python worker; one longer text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
