@@ -9,11 +9,12 @@ similarity of at least ``percent``, and linked documents form groups.
    hash. Equal sets collapse into one class, so copies are never paired.
 2. A few registers make a band; classes that agree in a band meet in its bucket.
    Each bucket compares its members with one centre, the member with the most
-   company overall, so a bucket of any size costs one pass. Members that no centre
-   linked to the rest of their bucket are then compared with all of it, except
-   where the shingles that only one of them has rule a link out.
+   company overall, so a bucket of any size costs one pass.
 3. A pair whose estimated similarity, corrected for chance register collisions,
    comes near the threshold is confirmed on the full sets.
+4. Members that no centre linked to the rest are described by how they differ from
+   their centre. Two of them can only be linked if they share about half of these
+   differences, so they meet on the rarest ones (see ``late_pairs``).
 
 Bands are as long as they can be while a pair at the threshold is missed with a
 probability of at most 1e-5: four registers for 85 percent, three for 80.
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockshift.llm.texts import slices, split_words, table, word_codes, written
@@ -185,8 +186,8 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").filter(similar(percent, "a_", "b_")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
+def _shingles(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b`` and more) with the sorted shingle hashes of both, as ``left`` and ``right``."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -194,20 +195,30 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
             data = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(offsets * 8), pa.py_buffer(values)])
             yield pa.record_batch([part.column("doc_id"), data.cast(pa.binary())], ["doc_id", "hashes"])
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id")
+    sets = written(texts.mapInArrow(full_sets, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, hashes binary"), "shingles")
+    sides = [sets.select(F.col("doc_id").alias(k), F.col("hashes").alias(name)) for k, name in (("a", "left"), ("b", "right"))]
+    return pairs.join(sides[0], "a").join(sides[1], "b").select(*pairs.columns, "left", "right")
+
+
+def _hashes(side: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(side.as_buffer(), np.uint64)
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
+                x, y = _hashes(left), _hashes(right)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id")
-    sets = written(texts.mapInArrow(full_sets, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, hashes binary"), "shingles")
-    sides = [sets.select(F.col("doc_id").alias(k), F.col("hashes").alias(name)) for k, name in (("a", "left"), ("b", "right"))]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "left", "right").mapInArrow(compare, pairs.schema)
+    return _shingles(pairs, documents).mapInArrow(compare, pairs.schema)
 
 
 def _ordered(one: str, other: str) -> list:
@@ -223,59 +234,92 @@ def linked_pairs(documents: DataFrame, classes: DataFrame, percent: int = SIMILA
     fame = written(crowded.groupBy("rep").agg(F.sum("size").alias("fame")), "fame")
     known = crowded.join(fame, "rep")
     centres = written(known.groupBy("band").agg(F.max_by("rep", F.struct("fame", -F.col("rep"))).alias("centre")), "centres")
-    tested = written(
-        crowded.join(centres, "band").filter(F.col("rep") != F.col("centre")).select(*_ordered("rep", "centre")).distinct(), "pairs"
-    )
+    met = written(crowded.join(centres, "band").filter(F.col("rep") != F.col("centre")).select("rep", "centre").distinct(), "met")
+    tested = written(met.select(*_ordered("rep", "centre")).distinct(), "pairs")
     links = written(_confirmed(written(_likely(tested, classes, percent), "likely"), documents, percent), "links")
 
-    # Buckets that still hold several groups: whoever is outside the largest one meets everybody else there.
     groups = connected_groups(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    grouped = written(
-        crowded.filter("size > 2").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("band", "rep", F.coalesce("group_id", "rep").alias("group")),
-        "grouped",
+    return links.union(_confirmed(written(late_pairs(met, groups, documents, percent), "late_pairs"), documents, percent))
+
+
+def late_pairs(met: DataFrame, groups: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different ``groups`` that may be linked, among documents that ``met`` the same centre.
+
+    Let x lack r shingles of the centre C and have a others: w(x) = 100 r + percent a.
+    Then x and C are linked if w(x) <= (100 - percent) |C|, and x and y are linked
+    if they share at least (w(x) + w(y) - (100 - percent) |C|) / (100 + percent)
+    differences from C. One of two documents in different groups isn't linked with C,
+    so the other shares more than w / (100 + percent) of its differences, about half.
+    With differences in one order, the rarest first, the first one that both share
+    must leave enough of them behind it. Frequent differences seldom do.
+    """
+    named = groups.select(F.col("node").alias("rep"), F.col("group_id").alias("group"))
+    known = met.join(named, "rep", "left").join(named.select(F.col("rep").alias("centre"), F.col("group").alias("centre_group")), "centre", "left")
+    known = written(
+        known.select("rep", "centre", F.coalesce("group", "rep").alias("group"), F.coalesce("centre_group", "centre").alias("centre_group")), "grouped"
     )
-    largest = written(
-        grouped.groupBy("band", "group").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-        .filter("groups > 1").select("band", "main"),
-        "largest",
+    unsettled = known.groupBy("centre").agg(F.count("*").alias("n"), F.bool_or(F.col("group") != F.col("centre_group")).alias("apart")).filter("apart and n > 1")
+    members = written(
+        known.join(unsettled, "centre", "left_semi").select(F.col("rep").alias("a"), F.col("centre").alias("b"), "group", (F.col("group") != F.col("centre_group")).alias("apart")),
+        "unsettled",
     )
-    mixed = written(grouped.join(largest, "band"), "mixed")
-    own = own_shingles(documents, mixed.select("rep").distinct())
-    weighed = written(
-        mixed.join(classes.select("rep", "n_shingles", "bands", "marks", "filled"), "rep").join(own, "rep", "left")
-        .select("band", "rep", "bands", "marks", "filled", "group", "main", "n_shingles", (F.col("n_shingles") - F.coalesce("n_own", F.lit(0))).alias("n_shared")),
-        "weighed",
+    found = written(differences(members, documents, percent), "differences")
+
+    key = ["centre", "shingle"]
+    holders = (
+        found.groupBy(*key, "group").agg(F.count("*").alias("n"))
+        .groupBy(*key).agg(F.sum("n").alias("holders"), F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("n_groups"))
+    )
+    rarest_first = Window.partitionBy("centre", "rep").orderBy("holders", "shingle")
+    # How many differences a pair can share if this is its first common one.
+    left = F.col("n_differences") - F.row_number().over(rarest_first) + 1
+    ranked = found.join(holders, key).select("*", left.alias("left")).filter("n_groups > 1")
+    gain = 100 + percent
+    ranked = written(
+        ranked.select(
+            *key, "rep", "group", "weight", "slack", "left", (F.col("group") == F.col("main")).alias("in_main"),
+            (gain * F.col("left") > F.col("weight")).alias("shares_half"),
+            (F.col("apart") & (gain * F.col("left") >= F.col("weight") - F.col("slack"))).alias("open"),
+        ).filter("shares_half or open"),
+        "ranked",
     )
-    others = weighed.select("band", *[F.col(c).alias(f"other_{c}") for c in ("rep", "bands", "marks", "filled", "group", "main", "n_shingles", "n_shared")])
-    # Shingles that no other open document has can't be common to a pair, which rules out most of a large group of loose copies.
-    common = F.least("n_shared", "other_n_shared")
-    possible = 100 * common >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - common)
-    # A pair that meets in several buckets, or from both sides, counts where it meets first.
-    one_side = (F.col("other_group") == F.col("other_main")) | (F.col("rep") < F.col("other_rep"))
-    first_meeting = F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("band")
-    apart = F.col("group") != F.col("other_group")
-    more = (
-        weighed.filter(F.col("group") != F.col("main")).join(others, "band").filter(apart & possible & one_side & first_meeting & similar(percent))
-        .select(*_ordered("rep", "other_rep")).distinct().join(tested, ["a", "b"], "left_anti")
+    # Most holders of a difference may be one group already; its members needn't meet each other.
+    one = ranked.filter("shares_half").withColumn("turn", F.when(F.col("in_main"), 2).otherwise(1))
+    turns = F.when(F.col("in_main"), F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(2)))
+    other = ranked.filter("open").select(
+        *key, F.explode(turns).alias("turn"), *[F.col(c).alias(f"other_{c}") for c in ("rep", "group", "weight", "left", "shares_half")]
     )
-    return links.union(_confirmed(written(more, "late_pairs"), documents, percent))
+    enough = gain * F.least("left", "other_left") >= F.col("weight") + F.col("other_weight") - F.col("slack")
+    twice = F.col("open") & F.col("other_shares_half") & (F.col("rep") > F.col("other_rep"))
+    return one.join(other, [*key, "turn"]).filter((F.col("group") != F.col("other_group")) & enough & ~twice).select(*_ordered("rep", "other_rep")).distinct()
 
 
-def own_shingles(documents: DataFrame, reps: DataFrame) -> DataFrame:
-    """``rep`` and ``n_own``, how many of its shingles no other document of ``reps`` has, where there are any."""
+def differences(members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """A row per ``shingle`` that only one of a document (``a``) and its centre (``b``) has.
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            offsets, values = shingle_sets(part.column("text"))
-            row = np.repeat(np.arange(len(part)), np.diff(offsets))
-            yield pa.record_batch([part.column("doc_id").take(pa.array(row)), pa.array(values.view(np.int64))], ["rep", "shingle"])
+    ``weight`` is the document's w and ``slack`` what a document linked with the
+    centre may weigh at most (see ``late_pairs``).
+    """
 
-    texts = documents.select("doc_id", "text").join(reps.withColumnRenamed("rep", "doc_id"), "doc_id")
-    shingles = texts.mapInArrow(spread, f"rep {texts.schema['doc_id'].dataType.simpleString()}, shingle long")
-    alone = shingles.groupBy("shingle").agg(F.min("rep").alias("rep"), F.max("rep").alias("last")).filter("rep = last")
-    return alone.groupBy("rep").agg(F.count("*").alias("n_own"))
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices([batch], "left"):
+                lists, weights, slacks = [], [], []
+                for x, centre in zip(map(_hashes, part.column("left")), map(_hashes, part.column("right"))):
+                    lists.append(np.setxor1d(x, centre, assume_unique=True))
+                    added = (len(lists[-1]) + len(x) - len(centre)) // 2
+                    weights.append(100 * (len(lists[-1]) - added) + percent * added)
+                    slacks.append((100 - percent) * len(centre))
+                sizes = np.array([len(x) for x in lists])
+                row = pa.array(np.repeat(np.arange(len(lists)), sizes))
+                facts = [part.column("b"), part.column("a"), part.column("group"), part.column("apart"), *map(pa.array, (sizes, weights, slacks))]
+                yield pa.record_batch([*[c.take(row) for c in facts], pa.array(np.concatenate(lists).view(np.int64))], names)
+
+    names = ["centre", "rep", "group", "apart", "n_differences", "weight", "slack", "shingle"]
+    id_type = members.schema["a"].dataType.simpleString()
+    return _shingles(members, documents).mapInArrow(
+        differ, f"centre {id_type}, rep {id_type}, group {id_type}, apart boolean, n_differences long, weight long, slack long, shingle long"
+    )
 
 
 def duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
