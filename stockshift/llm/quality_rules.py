@@ -25,15 +25,20 @@ SYMBOL_PATTERN = "[#*$%&|<>]"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-# Frequent function words of English, German, French and Spanish. They count with a capital
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch,
+# Polish, Swedish and Turkish. They count with a capital
 # first letter and with punctuation around them; a text set in capitals has none.
 STOP_WORDS = (
     "the of and to in is that for it with as was on be at by this are or from an not have has but "
     "der die das und zu den von mit ist im ein eine nicht auf sich des dem für als auch "
     "le la les des du et un une en est que qui dans pour pas par sur au avec ce "
-    "el los las de y que una por con para del se no su es al lo como más"
+    "el los las de y que una por con para del se no su es al lo como más "
+    "il di che è per non sono della gli si o em um uma não os ao het een van dat niet zijn "
+    "w i na nie jest że do to och att det som är på bir ve bu için ile"
 ).split()
 STOP_WORD_FORMS = [*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS if len(w) > 1)]
+# Text in another script takes more bytes a character; the list has no words for it.
+MOST_LATIN_BYTES = 1.4
 PUNCTUATION = ".,;:!?\"'()[]{}«»„“”‘’…¿¡"
 
 
@@ -55,7 +60,7 @@ RULES = [
     Rule("word_length", "word_chars", "n_words", 2.0, 12.0),
     Rule("symbols", "n_symbols", "n_words", None, 0.2),
     # In fewer than 50 words, 2 percent is less than one word, and clean texts may well have none.
-    Rule("stop_words", "n_stop_words", "n_words", 0.02, None, from_per=50),
+    Rule("stop_words", "n_stop_words", "n_latin_words", 0.02, None, from_per=50),
     Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.5),
 ]
 
@@ -106,6 +111,7 @@ def measures(text: Column) -> Column:
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated_words(words).alias("n_repeat_words"),
         F.size(F.filter(words, lambda w: F.btrim(w, F.lit(PUNCTUATION)).isin(STOP_WORD_FORMS))).cast("long").alias("n_stop_words"),
+        F.when(F.octet_length(text) <= MOST_LATIN_BYTES * F.length(text), F.size(words)).otherwise(0).cast("long").alias("n_latin_words"),
     )
     words = F.filter(F.split(text, GAP_PATTERN), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))

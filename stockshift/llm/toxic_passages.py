@@ -12,7 +12,9 @@ document's score places its best passage on that law against a fitted bar.
 
 Words without a clearly toxic beginning share one slightly negative score, so the
 model is a short list. It is fitted on at most ``FIT_DOCUMENTS`` labelled rows per
-class, picked by a checksum of their id; everything is scored.
+class, picked by a checksum of their id, which also bounds the list; everything is
+scored. Where a class has more labelled rows, each one picked stands for several when
+the bar is set, so the bar doesn't depend on that limit.
 
 Nulls, empties and repeats: a text without words, or null, has no passage and
 scores low; repeated rows are scored one by one; a document with several labels
@@ -33,7 +35,6 @@ from pyspark.sql import functions as F
 from stockshift.llm.texts import id_remainder, slices, split_words, table, word_codes, written
 
 FIT_DOCUMENTS = 20_000
-MOST_TOKENS = 10_000
 TOKEN_LETTERS = range(3, 11)
 PRIOR_TEXTS = 2.0
 LEAST_Z = 4.0
@@ -127,9 +128,9 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     return documents.select("doc_id", "text").join(F.broadcast(parts[0].union(parts[1])), "doc_id").select("text", "label").distinct()
 
 
-def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", most: int = FIT_DOCUMENTS) -> ToxicityModel:
     """Word scores, and the extreme-value scale and bar, from the labelled part of ``documents``."""
-    sample = written(training_sample(documents, labels, label), "toxic_sample")
+    sample = written(training_sample(documents, labels, label, most), "toxic_sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -156,15 +157,35 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> Toxici
     listed = (
         counts.select("*", odds.alias("odds"), F.sqrt(1 / in_toxic + 1 / in_clean).alias("error"))
         .filter((F.col("odds") >= LEAST_Z * F.col("error")) & (F.col("odds") >= LEAST_ODDS))
-        .orderBy(F.desc(F.col("odds") - 2 * F.col("error")), "token").limit(MOST_TOKENS).collect()
+        .orderBy(F.desc(F.col("odds") - 2 * F.col("error")), "token").collect()
     )
     # Beginnings of one word overlap; the most common one stands for how much of a text the list covers.
     rest = [1 - max((r[c] for r in listed), default=0) / n for c, n in (("toxic", toxic), ("clean", clean))]
     other = min(float(np.log(rest[0] / rest[1])), LEAST_DRIFT)
-    return calibrate(ToxicityModel([r["token"] for r in listed], np.array([r["odds"] for r in listed]), other), sample)
+    return calibrate(ToxicityModel([r["token"] for r in listed], np.array([r["odds"] for r in listed]), other), sample, class_weights(labels, label, most))
 
 
-def calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+def class_weights(labels: DataFrame, label: str, most: int) -> tuple[float, float]:
+    """How many labelled documents each one picked stands for, clean and toxic."""
+    sizes = dict(labels.filter("doc_id is not null").groupBy("doc_id").agg(F.max(label).alias("label")).groupBy("label").count().collect())
+    return tuple(max(sizes.get(k, 0) / most, 1.0) for k in (0, 1))
+
+
+def best_bar(evidence: np.ndarray, toxic: np.ndarray, weights: tuple[float, float]) -> float:
+    """The bar between clean and toxic texts that errs least, each error counted with the weight of its class."""
+    order = np.argsort(evidence, kind="stable")
+    values, toxic = evidence[order], toxic[order]
+    # Errors when the first k texts count as clean; ties can't be split.
+    missed = np.concatenate(([0], np.cumsum(toxic * weights[1])))
+    flagged = np.concatenate((np.cumsum((~toxic * weights[0])[::-1])[::-1], [0]))
+    errors = missed + flagged
+    errors[1:-1] = np.where(values[1:] == values[:-1], np.inf, errors[1:-1])
+    best = int(np.argmin(errors))
+    edges = np.concatenate(([values[0] - 2], values, [values[-1] + 2]))
+    return float((edges[best] + edges[best + 1]) / 2)
+
+
+def calibrate(model: ToxicityModel, sample: DataFrame, weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
     """The model with the scale of its clean passages and the bar that splits the labelled ``sample`` best."""
     rated = sample.mapInArrow(_rater(model, "label"), "label int, n_words long, best double, n_passages int").toPandas()
     clean = rated[rated.label == 0]
@@ -172,14 +193,7 @@ def calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     scale = len(clean) / float((np.maximum(clean.n_words, 1) * np.exp(-clean.best)).sum())
     fitted = ToxicityModel(model.tokens, model.scores, model.other, scale)
     evidence = fitted.evidence(rated.n_words.to_numpy(), rated.best.to_numpy())
-    order = np.argsort(evidence, kind="stable")
-    values, toxic = evidence[order], (rated.label == 1).to_numpy()[order]
-    # Errors when the first k texts count as clean; ties can't be split.
-    errors = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(~toxic[::-1])[::-1], [0]))
-    errors[1:-1] = np.where(values[1:] == values[:-1], len(values), errors[1:-1])
-    best = int(np.argmin(errors))
-    edges = np.concatenate(([values[0] - 2], values, [values[-1] + 2]))
-    return ToxicityModel(model.tokens, model.scores, model.other, scale, float((edges[best] + edges[best + 1]) / 2))
+    return ToxicityModel(model.tokens, model.scores, model.other, scale, best_bar(evidence, (rated.label == 1).to_numpy(), weights))
 
 
 def _rater(model: ToxicityModel, kept: str):

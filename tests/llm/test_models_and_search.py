@@ -15,27 +15,57 @@ from pyspark.sql import functions as F
 
 def plain_scores(rows):
     texts = [(i, [*WORD.findall((t or "").lower()), None], train) for i, t, train in rows]
-    words, pairs = Counter(), Counter()
+    grams, histories = Counter(), Counter()
+
+    def steps(tokens):
+        padded = ["start", "start", *tokens]
+        return [[(w,), (v, w), (u, v, w)] for u, v, w in zip(padded, padded[1:], tokens)]
+
     for _, tokens, train in texts:
-        if train:
-            words.update(tokens)
-            pairs.update(zip(["start", *tokens], tokens))
+        for found in steps(tokens) if train else []:
+            grams.update(found)
+            histories.update(g[:-1] for g in found)
+    words = {g: c for g, c in grams.items() if len(g) == 1}
     n, types = sum(words.values()), len(words)
     once, twice = (sum(c == k for c in words.values()) for k in (1, 2))
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    visits = words | Counter({"start": words[None]})
-
-    def step(state, token):
-        root = (words[token] - discount) / n if words[token] else discount * types / n
-        weight = language_model.BIGRAM_WEIGHT
-        return math.log10(weight * pairs[state, token] / visits[state] + (1 - weight) * root if visits[state] else root)
+    shares = {}
+
+    def probability(found, left_out=0):
+        p = (grams[found[0]] - left_out - discount) / n if grams[found[0]] > left_out else discount * types / n
+        for gram in found[1:]:
+            seen = histories[gram[:-1]] - left_out
+            fall = shares.get((len(gram), seen.bit_length()), 0.99)
+            if seen:
+                p = (1 - fall) * (grams[gram] - left_out) / seen + fall * p
+        return p
+
+    # The share of shorter histories for each history length and power of two of its visits.
+    for length in (2, 3):
+        gains = Counter()
+        for found in [f for _, t, train in texts if train for f in steps(t)]:
+            gram = found[length - 1]
+            seen = histories[gram[:-1]] - 1
+            for share in language_model.SHARES:
+                gains[seen.bit_length(), share] += math.log10((1 - share) * (grams[gram] - 1) / max(seen, 1) + share * probability(found[: length - 1], 1))
+        best = {k: max((g, s) for (at, s), g in gains.items() if at == k)[1] for k, _ in gains}
+        shares |= {(length, k): s for k, s in best.items()}
+    step = lambda found: math.log10(probability(found))
 
     return sorted(
-        (-1 if i is None else i, len(t), sum(words[x] > 0 for x in t), n, sum(math.log10((words[x] + 1) / (n + types + 1)) for x in t), sum(map(step, ["start", *t], t)))
+        (-1 if i is None else i, len(t), sum((x,) in words for x in t), n, sum(math.log10((words.get((x,), 0) + 1) / (n + types + 1)) for x in t), sum(map(step, steps(t))))
         for i, t, _ in texts
     )
 
 
+def test_probabilities_after_any_history_add_up_to_one():
+    automaton = language_model.BackoffAutomaton(n_tokens=10, n_types=4, n_once=1, n_twice=1)
+    automaton.failures = [np.full(64, 0.3), np.full(64, 0.6)]
+    # Four known words and, last, all unseen ones together, after a history seen 5 times and a longer one seen twice.
+    found = [np.array(c) for c in ([4, 3, 2, 1, 0], [3, 0, 2, 0, 0], [1, 0, 1, 0, 0])]
+    assert math.isclose(automaton.steps(found, [np.full(5, 5), np.full(5, 2)]).sum(), 1)
+
+
 def test_language_model_matches_a_plain_one(spark):
     rng = random.Random(8)
     texts = [" ".join(f"V{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(60))) for _ in range(200)]
@@ -96,6 +126,17 @@ def test_toxicity_of_unseen_and_odd_texts(spark):
         assert len(rows) == odd_documents(spark).count() and all(0 <= r.score < 0.5 for r in rows)
 
 
+def test_bar_counts_errors_by_the_size_of_their_class(spark):
+    rng = np.random.default_rng(14)
+    for weights in ((1.0, 1.0), (8.0, 1.0), (1.0, 3.5)):
+        evidence, toxic = rng.integers(0, 30, 60).astype(float), rng.random(60) < 0.4
+        errors = lambda bar: sum(weights[int(t)] for e, t in zip(evidence, toxic) if (e >= bar) != t)
+        assert math.isclose(errors(toxic_passages.best_bar(evidence, toxic, weights)), min(errors(b + 0.5) for b in range(-2, 31)))
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1000)] + [(None, 1), (0, 0)], "doc_id long, toxic int")
+    assert toxic_passages.class_weights(labels, "toxic", 50) == (18.0, 2.0)
+    assert toxic_passages.class_weights(none_of(labels), "toxic", 50) == (1.0, 1.0)
+
+
 def test_search_matches_all_products(spark):
     rng = np.random.default_rng(11)
     vectors = rng.normal(size=(1500, 8)).astype(np.float32)

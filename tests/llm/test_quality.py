@@ -93,3 +93,12 @@ def test_classifier_scores_every_odd_row(spark):
         rows = quality_model.score(odd, model).collect()
         assert len(rows) == odd_documents(spark).count() and all(0 <= r.score <= 1 for r in rows)
     assert quality_model.score(quality_model.document_statistics(none_of(df)), model).count() == 0
+
+
+def test_clean_texts_in_languages_without_listed_words_stay(spark):
+    russian = "Утром корабль вышел из гавани, и команда махала всем нам с палубы, пока он поворачивал к открытому морю. "
+    polish = "Rano statek wypłynął z portu, a załoga machała do nas z pokładu, gdy skręcał na otwarte morze i nie było już widać lądu. "
+    made_up = " ".join(f"zorp{i} quix{i}" for i in range(40))
+    texts = ["".join(f"{text}{i} " for i, text in enumerate([sentence] * 4)) for sentence in (russian, polish)]
+    lists = quality_rules.judge(documents(spark, [*texts, made_up])).orderBy("row.doc_id").select("broken").collect()
+    assert ["stop_words" in r.broken for r in lists] == [False, False, True]
