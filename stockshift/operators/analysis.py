@@ -123,7 +123,7 @@ def sales_recency(sales: DataFrame) -> DataFrame:
     )
 
 
-def _rate(mean: Column) -> Column:
+def daily_rate(mean: Column) -> Column:
     m = F.coalesce(mean, F.lit(0.0))
     return F.when(m == 0, F.lit(ZERO_RATE)).otherwise(m)
 
@@ -146,7 +146,7 @@ def stock_cover(items: DataFrame, sales: DataFrame) -> DataFrame:
         .join(stats, PAIR, "left")
         .crossJoin(F.broadcast(_latest_date(sales)))
     )
-    rate = _rate(F.col("quantity_mean"))
+    rate = daily_rate(F.col("quantity_mean"))
     return joined.select(
         *PAIR,
         "current_stock",

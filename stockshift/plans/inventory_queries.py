@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockshift.operators import analysis, profiling, readiness
+from stockshift.operators import analysis, backtest, profiling, readiness
 from stockshift.plans.common import classified, classified_once, load, new_run, publish
 from stockshift.plans.sql import with_classified, with_daily
+from stockshift.session import cut_lineage
 
 # --- daily sales -------------------------------------------------------------
 
@@ -384,3 +385,36 @@ def run_readiness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven checks of the inputs before a run: ids, lanes, uncovered stores and products that can be transferred."""
     t = load(spark, tables_dir)
     return readiness.report(classified_once(t), t.sales, t.stores, t.products, t.lanes)
+
+
+# --- checks on past sales ----------------------------------------------------
+
+STOCK_RULE_BACKTEST_SQL = with_classified(
+    """,
+latest AS (SELECT max(date) AS day FROM daily),
+history AS (SELECT d.* FROM daily d, latest WHERE d.date <= latest.day - 21),
+rates AS (
+  SELECT store_id, product_id, avg(quantity) AS sales_day, sum(quantity) AS quantity FROM history GROUP BY store_id, product_id),
+held AS (
+  SELECT store_id, product_id, sum(quantity) AS sold, sum(CASE WHEN d.date <= latest.day - 14 THEN quantity ELSE 0 END) AS first_sold
+  FROM daily d, latest WHERE d.date > latest.day - 21 GROUP BY store_id, product_id),
+rated AS (
+  SELECT i.current_stock AS stock, b.rate_basis, coalesce(h.sold, 0) AS sold, coalesce(h.first_sold, 0) AS first_sold,
+         coalesce(nullif(CASE b.rate_basis WHEN 'sales_day' THEN r.sales_day
+           ELSE r.quantity / (SELECT date_diff('day', min(date), max(date)) + 1 FROM history) END, 0), 0.01) AS rate
+  FROM items i LEFT JOIN rates r USING (store_id, product_id) LEFT JOIN held h USING (store_id, product_id)
+  CROSS JOIN (VALUES ('sales_day'), ('calendar_day')) b(rate_basis))
+SELECT rate_basis,
+       CASE WHEN stock / rate < 7 - 1e-6 THEN 'Needed' WHEN stock / rate > 21 + 1e-6 AND stock > 0 THEN 'Excess' ELSE 'Balanced' END AS inventory_status,
+       count(*) AS items,
+       count(*) FILTER (first_sold - greatest(stock, 0) >= 1e-6) AS ran_out,
+       count(*) FILTER (stock >= 1e-6 AND stock - sold >= 1e-6) AS left_over
+FROM rated GROUP BY ALL"""
+)
+
+
+def stock_rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether items called Needed ran out in the last three weeks and items called Excess stayed overstocked."""
+    t = load(spark, tables_dir)
+    daily = cut_lineage(analysis.daily_sales(t.sales, money=False))
+    return backtest.rule_backtest(analysis.current_stock(t.inventory), daily)

@@ -10,15 +10,18 @@ lineage and lets later steps start from them if an executor is lost.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockshift.operators import analysis, evaluation, planning
+from stockshift.operators import analysis, backtest, evaluation, planning
 from stockshift.operators.lanes import lane_groups
 from stockshift.plans.common import load, publish, read_output, result_path
 from stockshift.plans.evaluation_queries import PRIORITIZED_COLUMNS
 from stockshift.plans.rebalance import rebalance, write_run_record
 from stockshift.plans.transfer_queries import _greedy_ctes
+from stockshift.session import cut_lineage
 from stockshift.sources.ingest import inventory_ingest, sales_ingest
 from stockshift.sources.tables import Tables
 
@@ -148,3 +151,32 @@ def weekly_replan_job(
     _greedy_run(t, tables_dir, previous_id, t.inventory, earlier)
     _greedy_run(t, tables_dir, current_id, t.inventory, t.sales)
     return evaluation.plan_changes(*[read_output(spark, tables_dir, run, "plans") for run in (previous_id, current_id)])
+
+
+def weekly_rebalance_replay(spark: SparkSession, tables_dir: str, weeks: int = 4, run_id: str = "weekly_replay") -> DataFrame:
+    """What a greedy rebalancing before each of the last ``weeks`` weeks would have cost, and the lost sales it would have prevented.
+
+    Nothing is delivered in between. Writes, under ``run_id``, each week's plan and the stock after it.
+    """
+    t = load(spark, tables_dir)
+    lanes, groups = t.lanes, lane_groups(t.lanes)
+    latest = F.lit(t.sales.agg(F.max("date")).first()[0]).cast("date")
+    starts = [F.date_sub(latest, 7 * (weeks - i) - 1) for i in range(weeks)]
+    sales = publish(tables_dir, backtest.weekly_sales(analysis.daily_sales(t.sales, money=False), starts), run_id, "weekly_sales")
+    today = F.greatest("current_stock", F.lit(0.0))
+    stock = analysis.current_stock(t.inventory).select(*analysis.PAIR, today.alias("current_stock"), today.alias("unaided_stock"))
+    stock = publish(tables_dir, stock, run_id, "stock", "before")
+    records = []
+    for i, start in enumerate(starts):
+        c = cut_lineage(analysis.classify_inventory(backtest.cover_before(stock, sales, i)))
+        plan = planning.greedy_plan(analysis.excess_inventory(c), analysis.needed_inventory(c), lanes, groups=groups)
+        plan = publish(tables_dir, plan, run_id, "plans", f"week_{i + 1}")
+        stock = publish(tables_dir, backtest.sell_week(stock, plan, sales, i), run_id, "stock", f"week_{i + 1}")
+        lost = stock.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("lost_units", "lost_units_without")])
+        records.append(
+            evaluation.plan_totals(plan).crossJoin(lost).select(
+                F.lit(i + 1).cast("long").alias("week"), start.alias("week_start"), "transfers", "units",
+                F.col("total_cost").alias("transport_cost"), "lost_units", "lost_units_without",
+            )
+        )
+    return reduce(DataFrame.unionByName, records)
