@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from stockshift.plans import inventory_queries
 
 
@@ -56,3 +58,18 @@ def test_sales_are_shuffled_once_for_stock_cover(spark, small):
         # One scan feeds the daily figures; another one, if any, only finds the latest date.
         assert sorted(s.count(":") for s in scans) in ([5], [1, 5]), (name, scans)
         assert all("revenue" not in s for s in scans)
+
+
+def test_more_sales_lines_are_dealt_to_more_tasks(spark):
+    from stockshift.operators import analysis
+
+    lines = spark.range(95).select((F.col("id") % 7).alias("store_id"), (F.col("id") % 5).alias("product_id"))
+    assert analysis.by_pair(lines, task_lines=10).rdd.getNumPartitions() == 10
+
+
+def test_forecast_calendar_reads_the_sales_once(spark, small):
+    from stockshift.plans import forecast_queries
+
+    for query in (forecast_queries.forecast_calendar,):
+        scans = re.findall(r"Location: [^\n]*store_sales", plan_text(query(spark, small)))
+        assert len(scans) == 1, query.__name__
