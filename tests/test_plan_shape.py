@@ -70,6 +70,6 @@ def test_more_sales_lines_are_dealt_to_more_tasks(spark):
 def test_forecast_calendar_reads_the_sales_once(spark, small):
     from stockshift.plans import forecast_queries
 
-    for query in (forecast_queries.forecast_calendar,):
+    for query in (forecast_queries.forecast_calendar, forecast_queries.series_regressors):
         scans = re.findall(r"Location: [^\n]*store_sales", plan_text(query(spark, small)))
         assert len(scans) == 1, query.__name__
