@@ -60,6 +60,12 @@ def _network(t: Tables) -> tuple[DataFrame, DataFrame]:
     return network.network_nodes(named, t.stores), network.network_edges(named)
 
 
+def written_network(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """(nodes, edges) of the greedy plan's network, checkpointed for readers that go over them several times."""
+    nodes, edges = _network(t)
+    return cut_lineage(nodes), cut_lineage(edges)
+
+
 NETWORK_EDGES_SQL = NETWORK_CTES + "\nSELECT * FROM edges"
 
 
