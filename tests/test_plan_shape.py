@@ -73,3 +73,16 @@ def test_forecast_calendar_reads_the_sales_once(spark, small):
     for query in (forecast_queries.forecast_calendar, forecast_queries.series_regressors):
         scans = re.findall(r"Location: [^\n]*store_sales", plan_text(query(spark, small)))
         assert len(scans) == 1, query.__name__
+
+
+def test_searches_are_spread_over_tasks_however_small_their_tables(spark):
+    from stockshift.operators import genetic, least_cost
+
+    stores = spark.range(1, 7).select(F.col("id").alias("store_id"))
+    items = stores.crossJoin(spark.range(40).select(F.col("id").alias("product_id")))
+    excess = items.filter("store_id <= 3").withColumn("excess_units", F.col("store_id") + 2)
+    needed = items.filter("store_id > 3").withColumn("needed_units", F.col("store_id") - 1)
+    lanes = stores.toDF("from_store_id").crossJoin(stores.toDF("to_store_id")).selectExpr("*", "10D AS distance_km", "from_store_id * 7D AS unit_cost")
+    history = genetic.genetic_history(excess, needed, lanes, population=4, generations=2)
+    for found in (history, least_cost.least_cost_plan(excess, needed, lanes)):
+        assert found.select(F.spark_partition_id().alias("task")).distinct().count() > 1
