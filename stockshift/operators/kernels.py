@@ -58,6 +58,55 @@ def greedy_scan(pdf: pd.DataFrame) -> pd.DataFrame:
     return out[out["units"] > 0][GREEDY_OUT]
 
 
+def greedy_walk(items: pd.DataFrame, lanes: pd.DataFrame) -> pd.DataFrame:
+    """``greedy_scan`` for many products of one store group, from their items and the group's lanes.
+
+    An item is a store's ``excess_units`` or ``needed_units`` of a product. A lane
+    serves a product unless it costs its ``buying_cost`` or more.
+    """
+    origins, targets = lanes["from_store_id"].to_numpy(), lanes["to_store_id"].to_numpy()
+    stores = np.unique(np.concatenate([origins, targets]))
+    order = np.argsort(targets, kind="stable")
+    origin = np.searchsorted(stores, origins[order])
+    starts = np.searchsorted(targets[order], stores, "left")
+    ends = np.searchsorted(targets[order], stores, "right")
+    distance = lanes["distance_km"].to_numpy(dtype=float)[order]
+    far = np.where(np.isnan(distance), np.inf, distance)
+    cost = lanes["unit_cost"].to_numpy(dtype=float)[order]
+    found = []
+    for product, rows in items[items["store_id"].isin(stores)].groupby("product_id"):
+        at = np.searchsorted(stores, rows["store_id"].to_numpy())
+        given, wanted = rows["excess_units"].to_numpy(dtype=np.int64), rows["needed_units"].to_numpy(dtype=np.int64)
+        excess = np.zeros(len(stores), dtype=np.int64)
+        excess[at[given > 0]] = given[given > 0]
+        left, supply = excess.copy(), int(excess.sum())
+        limit = float(rows["buying_cost"].iloc[0])
+        needs, receivers = wanted[wanted > 0], at[wanted > 0]
+        for i in np.lexsort((receivers, -needs)):
+            if supply == 0:
+                break
+            incoming = slice(starts[receivers[i]], ends[receivers[i]])
+            open_lanes = left[origin[incoming]] > 0
+            if not np.isnan(limit):
+                open_lanes &= cost[incoming] < limit
+            lane = np.flatnonzero(open_lanes) + incoming.start
+            donor = origin[lane]
+            nearest = np.lexsort((donor, -excess[donor], far[lane]))
+            lane, donor = lane[nearest], donor[nearest]
+            reached = np.cumsum(left[donor])
+            # The donor that crosses the need ships the rest of it.
+            last = np.searchsorted(reached, needs[i]) + 1
+            lane, donor = lane[:last], donor[:last]
+            units = np.minimum(left[donor], needs[i] - (reached[:last] - left[donor]))
+            left[donor] -= units
+            supply -= int(units.sum())
+            found.append((np.full(len(lane), product), stores[donor], np.full(len(lane), stores[receivers[i]]), excess[donor],
+                          np.full(len(lane), needs[i]), distance[lane], cost[lane], units))
+    if not found:
+        return pd.DataFrame(columns=GREEDY_OUT)
+    return pd.DataFrame(dict(zip(GREEDY_OUT, map(np.concatenate, zip(*found)))))
+
+
 REPAIR_OUT = ["request_id", "plan_name", "product_id", "seq", "from_store_id", "to_store_id", "units"]
 
 

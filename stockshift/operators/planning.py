@@ -20,6 +20,9 @@ from stockshift.operators.allocation import MOST_CLAIMS, share_out
 from stockshift.operators.lanes import LANE_KEY, clean_lanes, lane_groups
 from stockshift.session import cut_lineage
 
+# Stores' needs and surpluses, give or take a product's, that one task settles beside a copy of their lanes.
+TASK_ITEMS = 200_000
+
 CANDIDATE_COLUMNS = [
     "product_id",
     "from_store_id",
@@ -185,6 +188,52 @@ def _with_groups(df: DataFrame, groups: DataFrame, store_col: str) -> DataFrame:
     )
 
 
+def _walk_beside_lanes(
+    excess: DataFrame, needed: DataFrame, lanes: DataFrame, groups: DataFrame, members: DataFrame, most_worth: DataFrame | None
+) -> DataFrame:
+    """Greedy shipments of the stores in ``groups``; a group's products are dealt out to tasks, each with a copy of its lanes."""
+    none = F.lit(0).cast("long")
+    items = excess.filter("excess_units > 0").select("store_id", "product_id", "excess_units", none.alias("needed_units")).unionByName(
+        needed.filter("needed_units > 0").select("store_id", "product_id", none.alias("excess_units"), "needed_units")
+    )
+    items = items.filter(F.col("product_id").isNotNull()).join(groups, "store_id")
+    # Copies of lanes stay in proportion to the items, however wide the group.
+    share = F.greatest(F.lit(TASK_ITEMS), F.col("members") * F.col("members") / 4)
+    parts = F.broadcast(
+        items.groupBy("group_id").agg(F.count("*").alias("n")).join(members, "group_id").select("group_id", F.ceil(F.col("n") / share).alias("parts"))
+    )
+    if most_worth is None:
+        items = items.withColumn("buying_cost", F.lit(None).cast("double"))
+    else:
+        items = items.join(most_worth, "product_id", "left")
+    items = items.join(parts, "group_id").withColumn("part", F.expr("pmod(xxhash64(product_id), parts)")).drop("parts")
+    between = lanes.filter(F.col("from_store_id") != F.col("to_store_id"))
+    copies = between.join(groups.withColumnRenamed("store_id", "from_store_id"), "from_store_id").join(parts, "group_id")
+    copies = copies.select(F.col("group_id").alias("lane_group"), F.explode(F.expr("sequence(0, parts - 1)")).alias("lane_part"), *lanes.columns)
+    beside = items.groupBy("group_id", "part").cogroup(copies.groupBy("lane_group", "lane_part"))
+    return beside.applyInPandas(kernels.greedy_walk, _GREEDY_SCHEMA)
+
+
+def _walk_candidates(
+    excess: DataFrame, needed: DataFrame, lanes: DataFrame, groups: DataFrame, most_worth: DataFrame | None, most_claims: int
+) -> DataFrame:
+    """Greedy shipments found by listing every candidate, for groups of any width."""
+    # What a lane is worth differs by product, so then a donor's reach isn't known beforehand.
+    pairs = candidate_pairs(excess, needed, lanes, groups, largest_first=most_worth is None)
+    if most_worth is not None:
+        cheaper = F.coalesce(F.col("unit_cost") < F.col("buying_cost"), F.lit(True))
+        pairs = pairs.join(most_worth, "product_id", "left").filter(cheaper)
+    keys = ["product_id", "group_id"]
+    pairs = cut_lineage(pairs.select(
+        *keys, "from_store_id", "to_store_id", "excess_units", "needed_units", "distance_km", "unit_cost"
+    ))
+    sizes = pairs.groupBy(*keys).agg(F.count("*").alias("n"))
+    return share_out(
+        pairs, keys, greedy_order(), F.col("needed_units"), "excess_units", "needed_units",
+        kernels.greedy_scan, _GREEDY_SCHEMA, sizes, most_claims,
+    )
+
+
 def greedy_plan(
     excess: DataFrame,
     needed: DataFrame,
@@ -197,33 +246,29 @@ def greedy_plan(
     """Greedy plan: largest needs first, nearest donors first, partial fills allowed.
 
     Each candidate in the greedy order ships min(remaining need, remaining
-    excess). The walk runs per (product, lane group) in a grouped kernel; a group
-    with over ``most_claims`` candidates is shared out by many tasks. ``seq`` is then the shipment's position in the same
+    excess). Products are walked beside the lanes of their lane group, so that
+    candidates, of which there are far more than stores or lanes, never move between tasks.
+    Groups so wide that a product may have over ``most_claims`` candidates are
+    walked candidate by candidate, and where it has, shared out by many tasks. ``seq`` is then the shipment's position in the same
     order within its product, numbered receiver by receiver. ``groups`` maps stores to lane groups
     (``lane_groups(lanes)`` when not given). ``most_worth`` (``product_id``,
     ``buying_cost``) leaves out lanes that cost as much per unit or more.
     """
     if groups is None:
         groups = lane_groups(lanes)
-    # What a lane is worth differs by product, so then a donor's reach isn't known beforehand.
-    pairs = candidate_pairs(excess, needed, usable_lanes(lanes, max_distance_km), groups, largest_first=most_worth is None)
-    if most_worth is not None:
-        cheaper = F.coalesce(F.col("unit_cost") < F.col("buying_cost"), F.lit(True))
-        pairs = pairs.join(most_worth, "product_id", "left").filter(cheaper)
-    keys = ["product_id", "group_id"]
-    pairs = pairs.select(
-        *keys, "from_store_id", "to_store_id", "excess_units", "needed_units", "distance_km", "unit_cost"
-    )
-    sizes = None
-    # A group of n stores has fewer than n * n candidates, so counting them is seldom needed.
-    widest = groups.groupBy("group_id").count().agg(F.max("count")).first()[0] or 0
-    if widest * widest > most_claims:
-        pairs = cut_lineage(pairs)
-        sizes = pairs.groupBy(*keys).agg(F.count("*").alias("n"))
-    shipments = share_out(
-        pairs, keys, greedy_order(), F.col("needed_units"), "excess_units", "needed_units",
-        kernels.greedy_scan, _GREEDY_SCHEMA, sizes, most_claims,
-    )
+    usable = usable_lanes(lanes, max_distance_km)
+    # A group of n stores has fewer than n * n candidates of a product.
+    members = groups.groupBy("group_id").agg(F.count("*").alias("members"))
+    wide = F.col("members") * F.col("members") > most_claims
+    widest = members.agg(F.max("members")).first()[0] or 0
+    if widest * widest <= most_claims:
+        shipments = _walk_beside_lanes(excess, needed, usable, groups, members, most_worth)
+    else:
+        narrow = groups.join(members.filter(~wide), "group_id", "left_semi")
+        shipments = _walk_beside_lanes(excess, needed, usable, narrow, members, most_worth)
+        far = groups.join(members.filter(wide), "group_id", "left_semi")
+        excess, needed = [side.join(far, "store_id", "left_semi") for side in (excess, needed)]
+        shipments = shipments.unionByName(_walk_candidates(excess, needed, usable, far, most_worth, most_claims))
     return _rank_candidates(cut_lineage(shipments)).select(
         "product_id",
         F.col("candidate_rank").alias("seq"),

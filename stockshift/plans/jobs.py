@@ -101,12 +101,12 @@ GREEDY_JOB_COLUMNS = [
 ]
 
 
-def _greedy_run(t: Tables, tables_dir: str, run_id: str, inventory: DataFrame, sales: DataFrame) -> DataFrame:
+def _greedy_run(t: Tables, tables_dir: str, run_id: str, inventory: DataFrame, sales: DataFrame, groups: DataFrame) -> DataFrame:
     """Analyses and rebalances with the greedy planner; returns the prioritised plan that it wrote."""
     c = publish(tables_dir, analysis.analyze(inventory, sales), run_id, "analysis")
     excess = publish(tables_dir, analysis.excess_inventory(c), run_id, "excess")
     needed = publish(tables_dir, analysis.needed_inventory(c), run_id, "needed")
-    rebalance(t, tables_dir, run_id, c, excess, needed, lane_groups(t.lanes), methods=("greedy",), rules=("cheapest",))
+    rebalance(t, tables_dir, run_id, c, excess, needed, groups, methods=("greedy",), rules=("cheapest",))
     plan = read_output(t.spark, tables_dir, run_id, "plans")
     write_run_record(run_summary(plan, c, "greedy"), result_path(t.spark, tables_dir, run_id, "run_record"))
     return read_output(t.spark, tables_dir, run_id, "prioritized_plan")
@@ -119,7 +119,7 @@ def rebalance_greedy_job(spark: SparkSession, tables_dir: str, run_id: str = "re
     excess and needed tables, the outputs of ``rebalance`` and the run record.
     """
     t, sales, inventory = _validated(spark, tables_dir, run_id)
-    return _greedy_run(t, tables_dir, run_id, inventory, sales).select(*GREEDY_JOB_COLUMNS)
+    return _greedy_run(t, tables_dir, run_id, inventory, sales, lane_groups(t.lanes)).select(*GREEDY_JOB_COLUMNS)
 
 
 def rebalance_all_methods_job(
@@ -148,8 +148,9 @@ def weekly_replan_job(
     t = load(spark, tables_dir)
     last = t.sales.agg(F.max("date").alias("last"))
     earlier = t.sales.join(F.broadcast(last), F.col("date") <= F.date_sub("last", 7), "left_semi")
-    _greedy_run(t, tables_dir, previous_id, t.inventory, earlier)
-    _greedy_run(t, tables_dir, current_id, t.inventory, t.sales)
+    groups = lane_groups(t.lanes)
+    _greedy_run(t, tables_dir, previous_id, t.inventory, earlier, groups)
+    _greedy_run(t, tables_dir, current_id, t.inventory, t.sales, groups)
     return evaluation.plan_changes(*[read_output(spark, tables_dir, run, "plans") for run in (previous_id, current_id)])
 
 

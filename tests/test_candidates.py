@@ -44,6 +44,33 @@ def test_greedy_plan_from_few_pairs_equals_a_walk_through_all(spark):
         assert few < 0.8 * len(pairs)
 
 
+def test_greedy_plan_lists_no_candidates_for_groups_of_usual_width(spark, monkeypatch):
+    """Listed candidates, far more than stores or lanes, would all move between tasks. Only wide groups need them."""
+    excess, needed, lanes = market(spark, 6)
+    mixed = planning.greedy_plan(excess, needed, lanes, most_claims=1000).collect()
+    monkeypatch.setattr(planning, "candidate_pairs", None)
+    assert sorted(planning.greedy_plan(excess, needed, lanes).collect()) == sorted(mixed)
+
+
+def test_products_walked_beside_their_lanes_ship_as_listed_candidates_do():
+    rng = np.random.default_rng(7)
+    ids = rng.permutation(np.arange(100, 130))
+    lanes = pd.DataFrame([(a, b) for a in ids for b in ids if a != b and rng.random() < 0.7], columns=["from_store_id", "to_store_id"])
+    lanes["distance_km"] = rng.choice([5.0, 9.0, 20.0, np.nan], len(lanes))
+    lanes["unit_cost"] = rng.integers(1, 9, len(lanes)).astype(float)
+    items = pd.DataFrame([(s, p, *rng.permutation([0, rng.integers(1, 20)])) for p in range(8) for s in range(100, 133)])
+    items.columns = ["store_id", "product_id", "excess_units", "needed_units"]
+    items["buying_cost"] = items["product_id"].map(lambda p: 5.0 if p % 2 else np.nan)
+    donors = items[items["excess_units"] > 0].drop(columns="needed_units").rename(columns={"store_id": "from_store_id"})
+    receivers = items[items["needed_units"] > 0][["store_id", "product_id", "needed_units"]].rename(columns={"store_id": "to_store_id"})
+    pairs = donors.merge(receivers, on="product_id").merge(lanes, on=["from_store_id", "to_store_id"])
+    pairs = pairs[~(pairs["unit_cost"] >= pairs["buying_cost"])]
+    listed = pd.concat([kernels.greedy_scan(rows) for _, rows in pairs.groupby("product_id")], ignore_index=True)
+    walked = kernels.greedy_walk(items, lanes)
+    assert len(listed) > 50
+    pd.testing.assert_frame_equal(walked, listed, check_dtype=False)
+
+
 def test_search_ships_as_a_walk_through_all_pairs_does():
     rng = np.random.default_rng(4)
     pairs = pd.DataFrame([(d, 100 + r) for d in range(12) for r in range(30)], columns=["from_store_id", "to_store_id"])
